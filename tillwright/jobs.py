@@ -19,7 +19,7 @@ from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
 from tillwright.plans.models import Warehouse
 from tillwright.sources.readers import read_source
-from tillwright.sources.schemas import SOURCE_NAMES
+from tillwright.sources.schemas import REPLICATION_COLUMNS, SOURCE_NAMES
 
 # The item whose stock is checked against plan by default: the best seller.
 BEST_SELLING_PRODUCT_ID = 20000000000000
@@ -36,6 +36,11 @@ def read_source_typed(spark: SparkSession, source_dir: str, name: str = "ret_ord
     return read_source(spark, name, source_dir)
 
 
+def source_replication_columns(spark: SparkSession, source_dir: str, name: str = "ret_orders") -> DataFrame:
+    """Every row of one raw source, typed, shown by the columns all sources share."""
+    return read_source_typed(spark, source_dir, name).select(*REPLICATION_COLUMNS)
+
+
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).stg_customers
 
@@ -362,3 +367,8 @@ def replicated_source_snapshot(spark: SparkSession, source_dir: str, name: str =
 
     path = write_snapshot(read_source(spark, name, source_dir), snapshot_dir or shared_scratch(spark), name)
     return spark.read.parquet(path)
+
+
+def snapshot_keys(spark: SparkSession, source_dir: str, name: str = "ret_orders") -> DataFrame:
+    """The current-state snapshot of a replicated table, shown by its row key, id and load time."""
+    return replicated_source_snapshot(spark, source_dir, name).select("ctid_fivetran_id", "id", "_fivetran_synced")

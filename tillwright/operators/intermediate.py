@@ -31,6 +31,12 @@ from tillwright.functions.expressions import (
 )
 
 
+# Types of revenue totals: a sum of money lines, and a sum of exact
+# discounted line amounts.  Totals of totals keep these types.
+REVENUE_SUM = "decimal(20,2)"
+NET_REVENUE_SUM = "decimal(37,6)"
+
+
 def fixed_dimension(df: DataFrame) -> DataFrame:
     """Mark a table of fixed, known size (taxonomy, stores, promotions) for broadcast."""
     return F.broadcast(df)
@@ -157,8 +163,8 @@ def int_customer_order_summary(int_orders_enriched: DataFrame, int_order_items_e
         F.countDistinct("order_id").alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.sum("order_revenue").alias("lifetime_revenue"),
-        F.sum("order_revenue_after_discount").alias("lifetime_revenue_after_discount"),
+        F.sum("order_revenue").cast(REVENUE_SUM).alias("lifetime_revenue"),
+        F.sum("order_revenue_after_discount").cast(NET_REVENUE_SUM).alias("lifetime_revenue_after_discount"),
         F.count("order_revenue").alias("_orders_with_lines"),
         F.sum("item_count").alias("total_items_purchased"),
         F.countDistinct(returned_id).alias("returned_order_count"),
@@ -226,8 +232,8 @@ def int_daily_revenue(int_orders_enriched: DataFrame, int_order_items_enriched:
     daily = joined.groupBy("order_date", "order_month").agg(
         F.countDistinct("order_id").alias("order_count"),
         F.countDistinct("customer_id").alias("unique_customers"),
-        F.sum("order_revenue").alias("daily_revenue"),
-        F.sum("order_revenue_after_discount").alias("daily_revenue_after_discount"),
+        F.sum("order_revenue").cast(REVENUE_SUM).alias("daily_revenue"),
+        F.sum("order_revenue_after_discount").cast(NET_REVENUE_SUM).alias("daily_revenue_after_discount"),
         F.sum("total_amount").alias("daily_total_billed"),
         F.countDistinct("shipping_state").alias("distinct_states"),
     )

@@ -270,15 +270,16 @@ def agg_product_performance(int_product_sales_summary: DataFrame, int_product_re
         F.coalesce("positive_review_rate", F.lit(0.0)).alias("positive_review_rate"),
         F.coalesce("avg_rating", F.lit(0.0)).alias("_rating_key"),
     )
-    grand_total = s.agg(F.sum("total_revenue").alias("t")).scalar()
+    # One-row grand total, broadcast to every row (no driver round trip).
+    grand_total = F.broadcast(s.agg(F.sum("total_revenue").alias("_grand_total")))
     ranked = distributed_rank(joined, "total_revenue", "revenue_rank")
     ranked = distributed_rank(ranked, "total_units_sold", "volume_rank")
     ranked = distributed_rank(ranked, "_rating_key", "rating_rank")
     ranked = distributed_rank(ranked, "total_revenue", "revenue_rank_in_category", partition_by=["category_id"])
-    return ranked.select(
+    return ranked.crossJoin(grand_total).select(
         *s.columns, "total_reviews", "avg_rating", "positive_review_rate",
         "revenue_rank", "volume_rank", "rating_rank", "revenue_rank_in_category",
-        safe_divide(F.col("total_revenue"), grand_total).alias("pct_of_total_revenue"),
+        safe_divide(F.col("total_revenue"), F.col("_grand_total")).alias("pct_of_total_revenue"),
     ).orderBy("revenue_rank")
 
 
@@ -451,10 +452,11 @@ def agg_promotion_performance(
             F.col("order_id").alias("_o_key"), F.to_date("order_date").alias("_order_day"),
         )
         dated = lines.join(orders, lines["order_id"] == orders["_o_key"], "inner")
+        # Distinct, so a promotion listed twice does not count its lines twice.
         p = fixed_dimension(promos.select(
             F.col("promotion_id").alias("_promo"), F.col("applicable_category_id").alias("_pcat"),
             F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
-        ))
+        ).distinct())
         in_window = dated.join(
             p,
             (dated["category_id"] == p["_pcat"]) & F.col("_order_day").between(F.col("_start"), F.col("_end")),
