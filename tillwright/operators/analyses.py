@@ -53,15 +53,18 @@ def store_orders(raw_orders: DataFrame) -> DataFrame:
 def trailing_window(orders: DataFrame, days: int = 180, anchor: datetime | date | None = None) -> DataFrame:
     """Orders dated after ``anchor - days`` and at most ``anchor``.
 
-    Without an anchor the latest order date of ``orders`` is used, computed
-    once as a scalar subquery rather than collected.
+    Without an anchor the latest order date of ``orders`` is used: a
+    one-row aggregate broadcast to every task, so nothing is collected.
     """
     if anchor is None:
-        end: Column = orders.agg(F.max("order_date")).scalar()
+        latest = F.broadcast(orders.agg(F.max("order_date").alias("_anchor")))
+        orders = orders.crossJoin(latest)
+        end: Column = F.col("_anchor")
     else:
         end = F.lit(anchor).cast("timestamp_ntz")
     start = end - F.make_dt_interval(days=F.lit(days))
-    return orders.where((F.col("order_date") > start) & (F.col("order_date") <= end))
+    kept = orders.where((F.col("order_date") > start) & (F.col("order_date") <= end))
+    return kept.drop("_anchor") if anchor is None else kept
 
 
 def customer_store_activity(windowed_orders: DataFrame) -> DataFrame:
@@ -201,12 +204,13 @@ def orders_with_ticket_context(int_orders_enriched: DataFrame, stg_tickets: Data
     Tickets are rolled up per order first (tickets without an order are
     ignored), then left-joined, so the order grain is kept.  The latest
     ticket is the one with the greatest ``(created_at, ticket_id)``, nulls
-    counting as least.
+    counting as least; two versions of one ticket with the same creation
+    time are told apart by the greater status, so the result is determined.
     """
     per_order = stg_tickets.where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("_t_order_id")).agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.bool_or(F.coalesce(F.col("ticket_status") == "open", F.lit(False))).alias("has_open_ticket_flag"),
-        F.max_by("ticket_status", F.struct("created_at", "ticket_id")).alias("last_ticket_status"),
+        F.max_by("ticket_status", F.struct("created_at", "ticket_id", "ticket_status")).alias("last_ticket_status"),
     )
     o = int_orders_enriched
     joined = o.join(per_order, o["order_id"] == per_order["_t_order_id"], "left")
@@ -282,14 +286,18 @@ def revenue_totals_by_model(
             F.lit(model).alias("model"), "revenue_total"
         )
 
-    daily_total = int_daily_revenue.agg(F.coalesce(F.sum("daily_revenue"), F.lit(0)).cast("decimal(20,2)")).scalar()
+    daily_total = F.broadcast(int_daily_revenue.agg(
+        F.coalesce(F.sum("daily_revenue"), F.lit(0)).cast("decimal(20,2)").alias("_daily_total")
+    ))
     rows = (
         total(int_customer_order_summary, "lifetime_revenue", "int_customer_order_summary")
         .unionByName(total(int_daily_revenue, "daily_revenue", "int_daily_revenue"))
         .unionByName(total(int_product_sales_summary, "total_revenue", "int_product_sales_summary"))
         .unionByName(total(fct_orders.where(F.col("is_completed")), "order_revenue", "fct_orders"))
     )
-    return rows.select("model", "revenue_total", (F.col("revenue_total") - daily_total).cast("decimal(20,2)").alias("gap_to_daily"))
+    return rows.crossJoin(daily_total).select(
+        "model", "revenue_total", (F.col("revenue_total") - F.col("_daily_total")).cast("decimal(20,2)").alias("gap_to_daily")
+    )
 
 
 def approx_daily_unique_customers(int_orders_enriched: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -206,7 +206,7 @@ def agg_daily_revenue(int_daily_revenue: DataFrame) -> DataFrame:
     number of distinct order dates, which follows the calendar rather than
     the data volume.
     """
-    by_date = Window.orderBy(F.col("order_date").asc_nulls_first())
+    by_date = Window.orderBy(F.col("order_date").asc_nulls_last())
     trailing = by_date.rowsBetween(-6, Window.currentRow)
     running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rev = F.col("daily_revenue")
@@ -214,7 +214,7 @@ def agg_daily_revenue(int_daily_revenue: DataFrame) -> DataFrame:
         "*",
         (F.sum(rev).over(trailing).cast("double") / F.count(rev).over(trailing).cast("double")).alias("revenue_7d_avg"),
         F.sum(rev).over(running).cast("decimal(20,2)").alias("cumulative_revenue"),
-    ).orderBy(F.col("order_date").asc_nulls_first())
+    ).orderBy(F.col("order_date").asc_nulls_last())
 
 
 def agg_monthly_revenue(int_daily_revenue: DataFrame, semantics: str = AS_WRITTEN) -> DataFrame:
@@ -233,7 +233,7 @@ def agg_monthly_revenue(int_daily_revenue: DataFrame, semantics: str = AS_WRITTE
         F.sum("daily_revenue_after_discount").alias("monthly_revenue_after_discount"),
         F.sum("daily_total_billed").alias("monthly_total_billed"),
     )
-    by_month = Window.orderBy(F.col("order_month").asc_nulls_first())
+    by_month = Window.orderBy(F.col("order_month").asc_nulls_last())
     rev = F.col("monthly_revenue")
     prev = F.lag(rev).over(by_month)
     if semantics == AS_WRITTEN:
@@ -248,7 +248,7 @@ def agg_monthly_revenue(int_daily_revenue: DataFrame, semantics: str = AS_WRITTE
         safe_divide(rev, F.col("active_days")).alias("avg_daily_revenue"),
         prev.cast("decimal(20,2)").alias("prev_month_revenue"),
         growth.alias("mom_revenue_growth_pct"),
-    ).orderBy(F.col("order_month").asc_nulls_first())
+    ).orderBy(F.col("order_month").asc_nulls_last())
 
 
 def agg_product_performance(int_product_sales_summary: DataFrame, int_product_reviews_summary: DataFrame) -> DataFrame:
