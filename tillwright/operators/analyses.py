@@ -226,7 +226,7 @@ def product_defect_rates(
     returns: DataFrame,
     fct_order_items: DataFrame,
     raw_products: DataFrame,
-    vendors: DataFrame,
+    vendors: DataFrame | None,
     as_of: date,
     days: int = 365,
     high_rate: float = 0.2,
@@ -235,7 +235,7 @@ def product_defect_rates(
 
     Both sides cover the trailing ``days`` up to ``as_of``; sales leave out
     pending and cancelled orders.  A product is flagged when its rate is
-    above ``high_rate``.  Each side is aggregated per product before the two
+    above ``high_rate``.  ``vendors`` may be None, leaving vendor names null.  Each side is aggregated per product before the two
     are joined.
     """
     end = F.lit(as_of)
@@ -253,6 +253,11 @@ def product_defect_rates(
     products = raw_products.where(not_deleted("_fivetran_deleted")).select(
         F.col("id").alias("_p_id"), F.col("name").alias("product_name"), "vendor_id",
     )
+    if vendors is None:
+        # Without a vendor table only the vendor id is known.
+        vendors = raw_products.sparkSession.createDataFrame(
+            [], "id bigint, name string, _fivetran_deleted boolean"
+        )
     v = vendors.where(not_deleted("_fivetran_deleted")).select(F.col("id").alias("_v_id"), F.col("name").alias("vendor_name"))
     rates = sold.join(defective, sold["product_id"] == defective["_r_pid"], "full_outer").select(
         F.coalesce("product_id", "_r_pid").alias("product_id"),

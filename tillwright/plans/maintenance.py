@@ -5,10 +5,14 @@ a tagged load, and merging newly synced rows into a stored fact.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.sources.readers import source_path
+from tillwright.sources.schemas import BATCH_TAGGED_SOURCES
+
 
 def current_state(raw: DataFrame) -> DataFrame:
     """The current version of each business id of a replicated table.
@@ -36,3 +40,35 @@ def write_snapshot(raw: DataFrame, location: str, name: str) -> str:
     path = os.path.join(location, f"{name}_current")
     current_state(raw).write.mode("overwrite").parquet(path)
     return path
+
+
+ROLLBACK_SCHEMA = "table_name string, rows_removed bigint, rows_left bigint"
+
+
+def rollback_batch(spark: SparkSession, source_dir: str, batch_id: str, target_dir: str,
+                   tables: tuple[str, ...] = BATCH_TAGGED_SOURCES) -> DataFrame:
+    """Write each tagged source without the rows of one load, and count what went.
+
+    Rows whose ``demo_batch_id`` equals ``batch_id`` exactly are dropped;
+    every other row, untagged rows included, is kept as it is.  The cleaned
+    tables are written to ``target_dir`` (one Parquet folder per table, the
+    new current version of the sources); the originals are left untouched.
+    Rolling back the same batch again on the output removes nothing.
+    Returns one row per table with the rows removed and the rows left, read
+    back from the written tables.
+    """
+    counts = []
+    for name in tables:
+        raw = spark.read.parquet(source_path(source_dir, name))
+        tag = F.col("demo_batch_id")
+        kept = raw.where(~tag.eqNullSafe(F.lit(batch_id)))
+        out = source_path(target_dir, name)
+        kept.write.mode("errorifexists").parquet(out)
+        before = raw.agg(F.count(F.lit(1)).alias("_before"))
+        after = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("rows_left"))
+        counts.append(before.crossJoin(after).select(
+            F.lit(name).alias("table_name"),
+            (F.col("_before") - F.col("rows_left")).alias("rows_removed"),
+            "rows_left",
+        ))
+    return reduce(DataFrame.unionByName, counts)

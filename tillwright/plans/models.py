@@ -258,3 +258,47 @@ INTERMEDIATE_MODEL_NAMES = (
     "int_daily_revenue", "int_inventory_status", "int_product_reviews_summary",
     "int_product_sales_summary",
 )
+
+# Each model and the models (or raw sources) it reads.
+MODEL_PARENTS: dict[str, tuple[str, ...]] = {
+    **{f"stg_{s}": (f"ret_{s}",) for s in (
+        "customers", "orders", "order_items", "products", "product_categories", "product_subcategories",
+        "product_reviews", "inventory", "inventory_transactions", "promotions", "tickets", "warehouses",
+    )},
+    "int_orders_enriched": ("stg_orders",),
+    "int_order_items_enriched": ("stg_order_items", "stg_products", "stg_product_subcategories", "stg_product_categories"),
+    "int_products_enriched": ("stg_products", "stg_product_subcategories", "stg_product_categories"),
+    "int_customer_order_summary": ("int_orders_enriched", "int_order_items_enriched"),
+    "int_customer_cohorts": ("stg_customers", "int_customer_order_summary"),
+    "int_customer_support_summary": ("stg_tickets",),
+    "int_daily_revenue": ("int_orders_enriched", "int_order_items_enriched"),
+    "int_inventory_status": ("stg_inventory", "stg_products", "stg_warehouses"),
+    "int_product_reviews_summary": ("stg_product_reviews",),
+    "int_product_sales_summary": ("int_order_items_enriched", "int_orders_enriched", "int_products_enriched"),
+    "fct_orders": ("int_orders_enriched", "int_order_items_enriched"),
+    "fct_order_items": ("int_order_items_enriched", "int_orders_enriched"),
+    "fct_tickets": ("stg_tickets", "stg_customers", "stg_orders"),
+    "fct_inventory_transactions": ("stg_inventory_transactions", "stg_products", "stg_warehouses"),
+    "dim_customers": ("stg_customers", "int_customer_order_summary", "int_customer_support_summary"),
+    "dim_products": ("int_products_enriched", "int_product_sales_summary", "int_product_reviews_summary"),
+    "agg_daily_revenue": ("int_daily_revenue",),
+    "agg_monthly_revenue": ("int_daily_revenue",),
+    "agg_product_performance": ("int_product_sales_summary", "int_product_reviews_summary"),
+    "customer_lifetime_value": ("dim_customers",),
+    "order_margin_analysis": ("fct_orders",),
+    "agg_customer_cohorts": ("int_customer_cohorts",),
+    "agg_promotion_performance": ("stg_promotions", "int_order_items_enriched", "int_orders_enriched"),
+}
+
+
+def descendants(model: str) -> tuple[str, ...]:
+    """Every model that reads ``model`` directly or through others, in build order."""
+    below: set[str] = set()
+    changed = True
+    while changed:
+        changed = False
+        for name, parents in MODEL_PARENTS.items():
+            if name not in below and any(p == model or p in below for p in parents):
+                below.add(name)
+                changed = True
+    return tuple(n for n in MODEL_PARENTS if n in below)

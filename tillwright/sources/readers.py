@@ -92,3 +92,26 @@ def load_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
     csv_schema = StructType([f.__class__(f.name.upper(), f.dataType, True) for f in schema.fields])
     df = spark.read.options(**CSV_EXTRACT_OPTIONS).schema(csv_schema).csv(path)
     return conform_source(df, schema, COLUMN_ALIASES.get(name), table=name)
+
+
+def load_extracts(spark: SparkSession, extract_dir: str, target_dir: str, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Load each source's delimited extract ``<extract_dir>/<name>.csv`` and store it as Parquet.
+
+    Each table is written to ``<target_dir>/<name>.parquet`` under its
+    declared schema.  Returns one row per table with the rows loaded, counted
+    from the stored copy.
+    """
+    from functools import reduce
+
+    from tillwright.sources.schemas import SOURCE_NAMES
+
+    counts = []
+    for name in names or SOURCE_NAMES:
+        out = source_path(target_dir, name)
+        load_csv(spark, name, os.path.join(extract_dir, f"{name}.csv")).write.mode("errorifexists").parquet(out)
+        counts.append(
+            spark.read.parquet(out).agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+                F.lit(name).alias("table_name"), "rows_loaded"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)

@@ -53,6 +53,26 @@ def read_table(spark: SparkSession, warehouse: str, name: str, target: str = "de
     return spark.read.parquet(table_path(warehouse, target, name, layer))
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set from ``spark.checkpoint.dir`` when unset.
+
+    In local mode with neither set, a local temporary folder is used; on a
+    cluster an unset checkpoint folder is an error, since executors cannot
+    share a machine-local path.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="tillwright-checkpoints-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
 def shared_scratch(spark: SparkSession) -> str:
     """A fresh folder for this run below the cluster's shared checkpoint folder.
 
@@ -62,12 +82,4 @@ def shared_scratch(spark: SparkSession) -> str:
     on a cluster an unset checkpoint folder is an error, since executors
     cannot share a machine-local path.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="tillwright-checkpoints-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return os.path.join(base, "tillwright", uuid.uuid4().hex)
+    return os.path.join(ensure_checkpoint_dir(spark), "tillwright", uuid.uuid4().hex)
