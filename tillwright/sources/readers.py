@@ -79,6 +79,9 @@ CSV_EXTRACT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS Z",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    # Blanks are data (labels arrive with stray spaces), never trimmed.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
