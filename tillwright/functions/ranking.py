@@ -27,22 +27,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distributed_rank(
+# Distinct (group, value) pairs one task may rank by itself.
+SINGLE_TASK_LIMIT = 2_000_000
+
+
+def rank_values(
     df: DataFrame,
     value: str,
     name: str,
     partition_by: Sequence[str] = (),
     descending: bool = True,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
-    """Append ``name``: the SQL rank of ``value`` within ``partition_by``.
+    """The SQL rank of every distinct ``value`` within ``partition_by``.
 
-    Descending order puts nulls first and ascending order puts them last,
-    as SQL does by default.  Null group keys form their own group.
+    Returns one row per distinct (group, value): the group columns, the
+    value and ``name``.  Descending order puts nulls first and ascending
+    order puts them last, as SQL does by default.  Null group keys form their
+    own group.  When there are at most ``single_task_limit`` distinct
+    (group, value) pairs they are ranked by one window over their counts;
+    beyond that (or with a limit of 0) the range-partitioned plan is used.
     """
     keys = list(partition_by)
     v = F.col(value)
     order = v.desc_nulls_first() if descending else v.asc_nulls_last()
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rank_n"))
+    if single_task_limit and counts.count() <= single_task_limit:
+        # Few distinct values: one sorted pass over the value counts (not the
+        # rows) is cheaper than range partitioning, and its size is checked.
+        rows_before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            *keys, value,
+            (F.lit(1) + F.coalesce(F.sum("_rank_n").over(rows_before), F.lit(0))).cast("int").alias(name),
+        )
     ranged = counts.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], order).withColumn(
         "_rank_part", F.spark_partition_id()
     )
@@ -56,10 +73,27 @@ def distributed_rank(
         F.coalesce(F.sum("_rank_part_n").over(earlier), F.lit(0)).alias("_rank_offset"),
     )
     on_part = [local["_rank_part"] == offsets["_off_part"]] + [local[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys]
-    ranks = local.join(F.broadcast(offsets), reduce(lambda a, b: a & b, on_part), "inner").select(
-        *[F.col(k).alias(f"_rk_{k}") for k in keys],
-        F.col(value).alias("_rk_value"),
-        (F.lit(1) + F.col("_rank_before") + F.col("_rank_offset")).cast("int").alias(name),
+    return local.join(F.broadcast(offsets), reduce(lambda a, b: a & b, on_part), "inner").select(
+        *keys, value, (F.lit(1) + F.col("_rank_before") + F.col("_rank_offset")).cast("int").alias(name),
+    )
+
+
+def distributed_rank(
+    df: DataFrame,
+    value: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    descending: bool = True,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+) -> DataFrame:
+    """Append ``name``: the SQL rank of ``value`` within ``partition_by``.
+
+    The rank of each distinct value is computed by ``rank_values`` and
+    joined back to the rows on the group and the value, null-safe.
+    """
+    keys = list(partition_by)
+    ranks = rank_values(df, value, name, keys, descending, single_task_limit).select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], F.col(value).alias("_rk_value"), name,
     )
     on_row = [df[k].eqNullSafe(ranks[f"_rk_{k}"]) for k in keys] + [df[value].eqNullSafe(ranks["_rk_value"])]
     joined = df.join(ranks, reduce(lambda a, b: a & b, on_row), "left")

@@ -338,12 +338,14 @@ def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataF
     return A.approx_daily_unique_customers(_wh(spark, source_dir).int_orders_enriched)
 
 
-def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build every model once into shared scratch storage, then run every declared rule."""
-    from tillwright.plans.build import materialize_models
+def data_quality_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build every model once (marts into ``warehouse_dir``, by default a fresh
+    folder below the cluster's checkpoint folder), then run every declared rule."""
+    from tillwright.plans.build import full_mart_build as build
+    from tillwright.sources.sinks import shared_scratch
 
-    models = materialize_models(_wh(spark, source_dir))
-    return Q.quality_report(models)
+    _summary, report = build(_wh(spark, source_dir), warehouse_dir or shared_scratch(spark))
+    return report
 
 
 

@@ -32,8 +32,10 @@ from tillwright.functions.expressions import (
     round_half_away,
     safe_divide,
 )
-from tillwright.functions.ranking import distributed_rank
+from tillwright.functions.ranking import SINGLE_TASK_LIMIT, rank_values
+from tillwright.functions.windows import running_and_trailing
 from tillwright.operators.intermediate import fixed_dimension, order_line_totals
+from tillwright.sources.sinks import ensure_checkpoint_dir
 
 AS_WRITTEN = "as_written"
 INTENDED = "intended"
@@ -199,22 +201,21 @@ def dim_products(
     )
 
 
-def agg_daily_revenue(int_daily_revenue: DataFrame) -> DataFrame:
+def agg_daily_revenue(int_daily_revenue: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Daily revenue with a trailing seven-row mean and a running total, by date.
 
-    The window has no partition key, so it runs in one task; its size is the
-    number of distinct order dates, which follows the calendar rather than
-    the data volume.
+    The daily table is keyed by the raw order timestamp, so it grows with
+    the orders that carry a time of day.  It is stored once in the
+    checkpoint folder, counted, and given its running figures by one window
+    when small or by ``running_and_trailing``'s range-partitioned plan when
+    large.
     """
-    by_date = Window.orderBy(F.col("order_date").asc_nulls_last())
-    trailing = by_date.rowsBetween(-6, Window.currentRow)
-    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rev = F.col("daily_revenue")
-    return int_daily_revenue.select(
-        "*",
-        (F.sum(rev).over(trailing).cast("double") / F.count(rev).over(trailing).cast("double")).alias("revenue_7d_avg"),
-        F.sum(rev).over(running).cast("decimal(20,2)").alias("cumulative_revenue"),
-    ).orderBy(F.col("order_date").asc_nulls_last())
+    ensure_checkpoint_dir(int_daily_revenue.sparkSession)
+    daily = int_daily_revenue.checkpoint()
+    out = running_and_trailing(
+        daily, "order_date", "daily_revenue", 6, "revenue_7d_avg", "cumulative_revenue", single_task_limit
+    )
+    return out.orderBy(F.col("order_date").asc_nulls_last())
 
 
 def agg_monthly_revenue(int_daily_revenue: DataFrame, semantics: str = AS_WRITTEN) -> DataFrame:
@@ -270,12 +271,27 @@ def agg_product_performance(int_product_sales_summary: DataFrame, int_product_re
         F.coalesce("positive_review_rate", F.lit(0.0)).alias("positive_review_rate"),
         F.coalesce("avg_rating", F.lit(0.0)).alias("_rating_key"),
     )
+    # The product rows are read by each rank and the total: store them once
+    # in the checkpoint folder so the sales rollup behind them runs once.
+    ensure_checkpoint_dir(joined.sparkSession)
+    joined = joined.checkpoint()
     # One-row grand total, broadcast to every row (no driver round trip).
-    grand_total = F.broadcast(s.agg(F.sum("total_revenue").alias("_grand_total")))
-    ranked = distributed_rank(joined, "total_revenue", "revenue_rank")
-    ranked = distributed_rank(ranked, "total_units_sold", "volume_rank")
-    ranked = distributed_rank(ranked, "_rating_key", "rating_rank")
-    ranked = distributed_rank(ranked, "total_revenue", "revenue_rank_in_category", partition_by=["category_id"])
+    grand_total = F.broadcast(joined.agg(F.sum("total_revenue").alias("_grand_total")))
+    # Each rank is a table over the distinct values, joined back null-safe.
+    ranked = joined
+    for value, name, groups in (
+        ("total_revenue", "revenue_rank", []),
+        ("total_units_sold", "volume_rank", []),
+        ("_rating_key", "rating_rank", []),
+        ("total_revenue", "revenue_rank_in_category", ["category_id"]),
+    ):
+        ranks = rank_values(joined, value, name, groups).select(
+            *[F.col(k).alias(f"_rk_{k}") for k in groups], F.col(value).alias("_rk_value"), name,
+        )
+        same = ranked[value].eqNullSafe(ranks["_rk_value"])
+        for k in groups:
+            same = same & ranked[k].eqNullSafe(ranks[f"_rk_{k}"])
+        ranked = ranked.join(ranks, same, "left").drop("_rk_value", *[f"_rk_{k}" for k in groups])
     return ranked.crossJoin(grand_total).select(
         *s.columns, "total_reviews", "avg_rating", "positive_review_rate",
         "revenue_rank", "volume_rank", "rating_rank", "revenue_rank_in_category",

@@ -218,31 +218,68 @@ def _rule_row(failures: DataFrame, model: str, column: str | None, check: str, s
     )
 
 
-def _not_null_rows(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
-    """All not-null rules of one model from a single pass over it."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_nn_{i}") for i, c in enumerate(columns)])
-    stack_args = ", ".join(f"'{c}', `_nn_{i}`" for i, c in enumerate(columns))
-    return counts.selectExpr(f"stack({len(columns)}, {stack_args}) as (column_name, failures)").select(
+def _stacked(counts: DataFrame, model: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Turn a one-row DataFrame with columns ``_r0, _r1, ...`` into one report row per rule."""
+    args = ", ".join(f"'{column}', '{check}', `_r{i}`" for i, (column, check) in enumerate(rules))
+    return counts.selectExpr(f"stack({len(rules)}, {args}) as (column_name, check, failures)").select(
         F.lit(model).alias("model"),
         F.col("column_name").cast("string"),
-        F.lit("not_null").alias("check"),
+        "check",
         F.lit("error").alias("severity"),
         F.col("failures").cast("long"),
     )
 
 
+def _row_rules(df: DataFrame, r: ModelRules) -> DataFrame | None:
+    """Not-null and accepted-value rules of one model from a single pass over it.
+
+    Not-null failures count rows; accepted-value failures count the distinct
+    non-null values outside the list, as ``check_accepted_values`` reports them.
+    """
+    nn = list(r.keys) + [c for c in r.not_null if c not in r.keys]
+    measures, rules = [], []
+    for c in nn:
+        measures.append(F.count_if(F.col(c).isNull()).alias(f"_r{len(rules)}"))
+        rules.append((c, "not_null"))
+    for c, values in r.accepted:
+        bad = F.col(c).isNotNull() & ~F.col(c).isin(*values)
+        measures.append(F.count_distinct(F.when(bad, F.col(c))).alias(f"_r{len(rules)}"))
+        rules.append((c, "accepted_values"))
+    if not rules:
+        return None
+    return _stacked(df.agg(*measures), r.model, rules)
+
+
+def _unique_rules(df: DataFrame, r: ModelRules) -> DataFrame | None:
+    """Unique rules of one model with one shuffle, however many key columns it has.
+
+    Each row contributes one (column, value) pair per key column; pairs seen
+    more than once are the repeated values of that column.  Values are
+    compared as their string forms, which are equal exactly when the values
+    are.
+    """
+    if not r.keys:
+        return None
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(r.keys)
+    ])).alias("_kv")
+    repeated = (
+        df.select(pairs).select("_kv.k", "_kv.v").where(F.col("v").isNotNull())
+        .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    )
+    counts = repeated.agg(*[F.count_if(F.col("k") == i).alias(f"_r{i}") for i in range(len(r.keys))])
+    return _stacked(counts, r.model, [(c, "unique") for c in r.keys])
+
+
 def rule_results(models: Callable[[str], DataFrame], rules: Sequence[ModelRules] = DECLARED_RULES) -> list[DataFrame]:
-    """One small DataFrame per rule (not-null rules of a model share one)."""
+    """Report rows for every rule: per model one pass for unique keys, one for
+    not-null and accepted values, and one anti join per relationship."""
     parts: list[DataFrame] = []
     for r in rules:
         df = models(r.model)
-        for key in r.keys:
-            parts.append(_rule_row(check_unique(df, key), r.model, key, "unique", "error"))
-        nn = list(r.keys) + [c for c in r.not_null if c not in r.keys]
-        if nn:
-            parts.append(_not_null_rows(df, r.model, nn))
-        for column, values in r.accepted:
-            parts.append(_rule_row(check_accepted_values(df, column, values), r.model, column, "accepted_values", "error"))
+        for part in (_unique_rules(df, r), _row_rules(df, r)):
+            if part is not None:
+                parts.append(part)
         for column, parent, parent_column, severity in r.relationships:
             orphans = check_relationships(df, column, models(parent), parent_column)
             parts.append(_rule_row(orphans, r.model, column, "relationships", severity))
