@@ -9,9 +9,11 @@ which case it writes them and returns a summary read back from storage.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import analyses as A
@@ -21,6 +23,8 @@ from tillwright.plans.models import Warehouse
 from tillwright.sources.readers import read_source
 from tillwright.sources.schemas import REPLICATION_COLUMNS, SOURCE_NAMES
 
+log = logging.getLogger(__name__)
+
 # The item whose stock is checked against plan by default: the best seller.
 BEST_SELLING_PRODUCT_ID = 20000000000000
 
@@ -317,9 +321,25 @@ def customer_segments(spark: SparkSession, source_dir: str, days: int = 180, anc
 
 def inventory_shipment_variance(
     spark: SparkSession, source_dir: str, product_id: int = BEST_SELLING_PRODUCT_ID, expected: int = 200,
-    include_matched: bool = False,
+    include_matched: bool = False, warehouse_dir: str | None = None, schema: str = "dev",
 ) -> DataFrame:
-    return A.inventory_shipment_variance(_wh(spark, source_dir).int_inventory_status, product_id, expected, include_matched)
+    """Stores whose stock of one item differs from plan, previewed and then stored.
+
+    The first 20 rows in report order are fetched as a preview (the only rows
+    brought to the driver); the report is then stored as a table in the
+    user's ``schema`` below ``warehouse_dir`` (by default a fresh folder
+    below the cluster's checkpoint folder) and returned as stored.
+    """
+    from tillwright.sources.sinks import publish_table, read_table, shared_scratch
+
+    report = A.inventory_shipment_variance(_wh(spark, source_dir).int_inventory_status, product_id, expected, include_matched)
+    for row in report.limit(20).collect():
+        log.info("inventory_shipment_variance preview: %s", row.asDict())
+    target = warehouse_dir or shared_scratch(spark)
+    publish_table(report, "inventory_shipment_variance", target, schema)
+    stored = read_table(spark, target, "inventory_shipment_variance", schema)
+    return stored.orderBy(F.abs("variance_quantity").desc(), F.col("warehouse_id").asc_nulls_first(),
+                          F.col("product_id").asc_nulls_first())
 
 
 def orders_with_ticket_context(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from tillwright.plans.models import Warehouse
 from tillwright.sources.sinks import ensure_checkpoint_dir
 
 MONTH_KEY = "fact_month"
-WATERMARK_SCHEMA = "watermark timestamp"
 
 
 def month_key(order_month: Column | str) -> Column:
@@ -58,12 +57,18 @@ def store_fact(warehouse: Warehouse, table_path: str) -> None:
     synced_through(warehouse, FACT_SOURCES).write.mode("overwrite").parquet(_watermark_path(table_path))
 
 
-def changed_order_ids(warehouse: Warehouse, watermark: DataFrame) -> DataFrame:
-    """Order ids whose fact row may differ from the stored one: one column ``order_id``."""
-    w = F.broadcast(watermark)
+def changed_order_ids(warehouse: Warehouse, watermark) -> DataFrame:
+    """Order ids whose fact row may differ from the stored one: one column ``order_id``.
 
+    ``watermark`` is the load time already applied; the comparison with it
+    is a literal, so it reaches the Parquet reader and row groups synced
+    earlier are skipped by their statistics.
+    """
     def after(name: str) -> DataFrame:
-        return warehouse.raw(name).crossJoin(w).where(F.col("_fivetran_synced") > F.col("watermark"))
+        synced = F.col("_fivetran_synced")
+        if watermark is None:
+            return warehouse.raw(name).where(synced.isNotNull())
+        return warehouse.raw(name).where(synced > F.lit(watermark))
 
     cats = after("ret_product_categories").select(F.col("id").alias("_cat"))
     subs = after("ret_product_subcategories").select(F.col("id").alias("_sub"))
@@ -92,7 +97,8 @@ def merge_fact(warehouse: Warehouse, table_path: str) -> DataFrame:
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
     columns = warehouse.fct_orders.columns
-    watermark = spark.read.parquet(_watermark_path(table_path))
+    # One value, read once: the load time the stored fact is current to.
+    watermark = spark.read.parquet(_watermark_path(table_path)).first()["watermark"]
     changed = changed_order_ids(warehouse, watermark).checkpoint()
     stored = spark.read.parquet(table_path)
     # Recompute the changed orders with the full-build model; the semi join
