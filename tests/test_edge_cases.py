@@ -235,3 +235,35 @@ def test_full_build_stores_thirteen_marts_equal_to_their_queries(spark, tiny_dir
     assert report.count() == 167
     again, _ = build.full_mart_build(Warehouse(spark, tiny_dir), scratch_dir, "dev")
     assert spark_rows(again) == spark_rows(summary)
+
+
+def test_variance_against_a_plan_counts_missing_sides_as_zero(spark):
+    stock = spark.createDataFrame(
+        [(1, 10, "North", "Northville", "Drill", 5), (2, 10, "South", "Southton", "Drill", 7),
+         (3, 10, "East", "Eastham", "Drill", None)],
+        "warehouse_id bigint, product_id bigint, warehouse_name string, warehouse_city string, "
+        "product_name string, quantity_on_hand bigint",
+    )
+    plan = spark.createDataFrame([(1, 10, 5), (2, 10, 4), (4, 10, 3)], "warehouse_id bigint, product_id bigint, expected_quantity bigint")
+    rows = {r.warehouse_id: (r.actual_quantity, r.expected_quantity, r.variance_direction)
+            for r in A.inventory_shipment_variance(stock, None, plan, include_matched=True).collect()}
+    assert rows == {1: (5, 5, "matched"), 2: (7, 4, "over-count"), 4: (0, 3, "under-count")}
+    unmatched = A.inventory_shipment_variance(stock, None, plan).collect()
+    assert [r.warehouse_id for r in unmatched] == [2, 4]
+
+
+def test_grain_check_reports_lost_columns_and_changed_keys(spark):
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k bigint, v string")
+    after = spark.createDataFrame([(1, 1), (1, 2), (None, 3)], "k bigint, w int")
+    r = P.check_grain_preserved(before, after, "k").first()
+    assert (r.before_rows, r.after_rows, r.keys_changed) == (3, 3, 2)
+    assert r.lost_columns == ["v"] and r.retyped_columns == [] and not r.passed
+    same = P.check_grain_preserved(before, before.withColumn("x", F.lit(1)), "k").first()
+    assert same.passed and same.keys_changed == 0
+
+
+def test_published_view_is_queryable_by_sql(spark, tiny_dir):
+    from tillwright.sources.sinks import publish_view
+
+    publish_view(jobs.stg_warehouses(spark, tiny_dir), "stg_warehouses_view")
+    assert spark.sql("select count(*) from stg_warehouses_view").first()[0] == jobs.stg_warehouses(spark, tiny_dir).count()

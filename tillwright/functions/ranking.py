@@ -73,7 +73,11 @@ def rank_values(
         F.coalesce(F.sum("_rank_part_n").over(earlier), F.lit(0)).alias("_rank_offset"),
     )
     on_part = [local["_rank_part"] == offsets["_off_part"]] + [local[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys]
-    return local.join(F.broadcast(offsets), reduce(lambda a, b: a & b, on_part), "inner").select(
+    # Without groups the offsets hold one row per range partition and are
+    # broadcast; with groups they grow with the groups, so adaptive
+    # execution picks the join from their measured size.
+    offsets = offsets if keys else F.broadcast(offsets)
+    return local.join(offsets, reduce(lambda a, b: a & b, on_part), "inner").select(
         *keys, value, (F.lit(1) + F.col("_rank_before") + F.col("_rank_offset")).cast("int").alias(name),
     )
 

@@ -53,6 +53,16 @@ class Warehouse:
             self._raw_cache[name] = self._overrides[name] if name in self._overrides else self._raw(name)
         return self._raw_cache[name]
 
+    def use_stored(self, name: str, df: DataFrame) -> None:
+        """Make ``name`` read ``df`` (a stored copy) instead of computing it.
+
+        Models below it then read the stored copy, so a build shares one
+        computation of a model between its marts and its rules.
+        """
+        if name not in MODEL_PARENTS:
+            raise KeyError(f"unknown model {name!r}")
+        self.__dict__[name] = df
+
     def model(self, name: str) -> DataFrame:
         """Any model by name."""
         if name.startswith("ret_"):

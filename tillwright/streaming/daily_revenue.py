@@ -137,7 +137,9 @@ class DailyRevenueStream:
         daily = self.warehouse().int_daily_revenue
         columns = daily.columns
         same_day = daily["order_date"].eqNullSafe(touched_days["_day"])
-        fresh = daily.join(F.broadcast(touched_days), same_day, "left_semi").withColumn(
+        # The touched days grow with the batch, so the join strategy is left
+        # to adaptive execution, which sees their stored size.
+        fresh = daily.join(touched_days, same_day, "left_semi").withColumn(
             DAY_MONTH_KEY, _month_key("order_month")
         )
         try:
@@ -147,7 +149,7 @@ class DailyRevenueStream:
             return
         months = touched_days.select(_month_key("_day").alias(DAY_MONTH_KEY)).distinct()
         kept = stored.join(F.broadcast(months), DAY_MONTH_KEY, "left_semi").join(
-            F.broadcast(touched_days), stored["order_date"].eqNullSafe(touched_days["_day"]), "left_anti"
+            touched_days, stored["order_date"].eqNullSafe(touched_days["_day"]), "left_anti"
         )
         new_parts = kept.select(*columns, DAY_MONTH_KEY).unionByName(fresh).checkpoint()
         emptied = months.join(new_parts.select(DAY_MONTH_KEY).distinct(), DAY_MONTH_KEY, "left_anti").count()
