@@ -2,17 +2,19 @@
 
 ``rank() over (order by v desc)`` with no partition key makes Spark move every
 row into one task, and a partition key with a hot value (one category holding
-a third of the catalogue) does the same for that group.  ``distributed_rank``
-gives the same numbers from aggregates that stay spread out:
+a third of the catalogue) does the same for that group.  ``rank_values``
+ranks the distinct values instead of the rows, and ``distributed_rank``
+joins those ranks back to the rows:
 
 1. count the rows per distinct ``(group, value)`` (partial aggregation first,
    so a value shared by millions of rows is one row after the map side);
-2. range-partition those distinct values in rank order, and within each range
-   partition take the running count of rows before each value;
-3. add, per group, the rows held by earlier range partitions (a table of at
-   most partitions x groups rows, broadcast);
-4. join the rank of each distinct value back to the rows on the group and
-   the value, null-safe.
+2. if a count shows few enough distinct pairs, rank them with one window
+   over the counts (the size is checked, not assumed);
+3. otherwise range-partition the distinct values in rank order, and within
+   each range partition take the running count of rows before each value;
+4. add, per group, the rows held by earlier range partitions;
+5. join the rank of each distinct value back on the group and the value,
+   null-safe.
 
 A row's rank is 1 + the number of rows of its group ordered strictly before
 it, which is SQL ``rank()``: ties share a rank and leave a gap after them.

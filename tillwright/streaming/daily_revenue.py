@@ -9,9 +9,10 @@ a restart resumes both from the same checkpoint.  For each micro-batch:
 2. the ``order_date`` values it touches are found: dates of its order rows,
    and dates of the already landed orders its lines belong to, so a late
    line or a late order (old date, late arrival) re-opens its day;
-3. those days are recomputed from everything landed with the same model
-   code as the batch build (staging, enriched lines, daily revenue), and the
-   stored result is rewritten month by month for the months holding them.
+3. those days are recomputed with the same model code as the batch build
+   (staging, enriched lines, daily revenue) from the landed order rows of
+   those days and their lines only, and the stored result is rewritten
+   month by month for the months holding them.
 
 No row is ever dropped as too late: there is no event-time watermark,
 because a day's revenue must count every completed order whenever it lands.
@@ -93,13 +94,16 @@ class DailyRevenueStream:
     def _landed(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(_landed_schema(name)).parquet(folder)
 
-    def warehouse(self) -> Warehouse:
-        """The models over every landed row and the static lookups."""
+    def warehouse(self, orders: DataFrame | None = None, items: DataFrame | None = None) -> Warehouse:
+        """The models over the landed rows (or the given subsets of them) and the static lookups."""
+        landed = {
+            "ret_orders": orders if orders is not None else self._landed("ret_orders", self.landed_orders),
+            "ret_order_items": items if items is not None else self._landed("ret_order_items", self.landed_items),
+        }
+
         def raw(name: str) -> DataFrame:
-            if name == "ret_orders":
-                return conform_source(self._landed(name, self.landed_orders), declared_schema(name), table=name)
-            if name == "ret_order_items":
-                return conform_source(self._landed(name, self.landed_items), declared_schema(name), table=name)
+            if name in landed:
+                return conform_source(landed[name], declared_schema(name), table=name)
             return self.static[name]
 
         return Warehouse(self.spark, raw=raw, params=self.params)
@@ -134,14 +138,17 @@ class DailyRevenueStream:
             all_orders.join(touched_ids, all_orders["id"] == touched_ids["order_id"], "left_semi")
             .select(F.col("order_date").alias("_day")).distinct().checkpoint()
         )
-        daily = self.warehouse().int_daily_revenue
+        # A day's revenue depends only on the order rows of that day and
+        # their lines, so only those are read into the model.  The touched
+        # days grow with the batch, so join strategies are left to adaptive
+        # execution, which sees their stored size.
+        day_orders = all_orders.join(touched_days, all_orders["order_date"].eqNullSafe(touched_days["_day"]), "left_semi")
+        day_ids = day_orders.select(F.col("id").alias("_oid")).distinct()
+        all_items = self._landed("ret_order_items", self.landed_items)
+        day_items = all_items.join(day_ids, all_items["order_id"] == day_ids["_oid"], "left_semi")
+        daily = self.warehouse(day_orders, day_items).int_daily_revenue
         columns = daily.columns
-        same_day = daily["order_date"].eqNullSafe(touched_days["_day"])
-        # The touched days grow with the batch, so the join strategy is left
-        # to adaptive execution, which sees their stored size.
-        fresh = daily.join(touched_days, same_day, "left_semi").withColumn(
-            DAY_MONTH_KEY, _month_key("order_month")
-        )
+        fresh = daily.withColumn(DAY_MONTH_KEY, _month_key("order_month"))
         try:
             stored = spark.read.parquet(self.output_dir)
         except AnalysisException:
