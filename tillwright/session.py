@@ -17,12 +17,37 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Settings of the Spark context, fixed when it starts: builds cut lineage
+# with checkpoints, which are removed once no plan refers to them.
+CONTEXT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "tillwright", conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    for key, value in {**CONTEXT_CONF, **RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for reading ``input_bytes`` of raw tables.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes``
+    each, so a task's input fits in executor memory at any data size.  The
+    shuffle partition count is an upper bound: adaptive execution coalesces
+    partitions down to the advisory size when a stage moves less data, and
+    splits skewed ones.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
