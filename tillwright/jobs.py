@@ -46,172 +46,213 @@ def source_replication_columns(spark: SparkSession, source_dir: str, name: str =
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live customer rows under stable names, with full name and folded email, state and type."""
     return _wh(spark, source_dir).stg_customers
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live order headers with the status folded to lower case and the shipping state to upper case."""
     return _wh(spark, source_dir).stg_orders
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live order lines under stable names."""
     return _wh(spark, source_dir).stg_order_items
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live products under the stable contract, the brand read from either of its source names."""
     return _wh(spark, source_dir).stg_products
 
 
 def stg_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live product categories under stable names."""
     return _wh(spark, source_dir).stg_product_categories
 
 
 def stg_product_subcategories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live product subcategories under stable names."""
     return _wh(spark, source_dir).stg_product_subcategories
 
 
 def stg_product_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live product reviews under stable names; ratings are kept as given."""
     return _wh(spark, source_dir).stg_product_reviews
 
 
 def stg_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live stock rows per product and store; negative stock is kept."""
     return _wh(spark, source_dir).stg_inventory
 
 
 def stg_inventory_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live stock movements with the movement type folded to lower case."""
     return _wh(spark, source_dir).stg_inventory_transactions
 
 
 def stg_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live promotions with the discount type folded to lower case."""
     return _wh(spark, source_dir).stg_promotions
 
 
 def stg_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live support tickets with folded labels and hours to resolution."""
     return _wh(spark, source_dir).stg_tickets
 
 
 def stg_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live stores with the state folded to upper case."""
     return _wh(spark, source_dir).stg_warehouses
 
 
 # Intermediate models -------------------------------------------------------------
 
 def int_orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers with returned, cancelled and completed flags and calendar parts."""
     return _wh(spark, source_dir).int_orders_enriched
 
 
 def int_order_items_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with product and taxonomy context and revenue after discount."""
     return _wh(spark, source_dir).int_order_items_enriched
 
 
 def int_products_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with subcategory and category names and a price tier."""
     return _wh(spark, source_dir).int_products_enriched
 
 
 def int_customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, dates, revenue and returns over orders neither pending nor cancelled."""
     return _wh(spark, source_dir).int_customer_order_summary
 
 
 def int_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with order summary, first-order month and activity flag."""
     return _wh(spark, source_dir).int_customer_cohorts
 
 
 def int_customer_support_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: ticket counts by status and priority, resolution hours, commonest issue."""
     return _wh(spark, source_dir).int_customer_support_summary
 
 
 def int_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed-order revenue per order timestamp value."""
     return _wh(spark, source_dir).int_daily_revenue
 
 
 def int_inventory_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows with product and store context, reorder flag and days since restock."""
     return _wh(spark, source_dir).int_inventory_status
 
 
 def int_product_reviews_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: review counts, rating statistics and shares."""
     return _wh(spark, source_dir).int_product_reviews_summary
 
 
 def int_product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: completed sales in orders, units and revenue."""
     return _wh(spark, source_dir).int_product_sales_summary
 
 
 # Marts -------------------------------------------------------------------------
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact: every order row with line revenue, line count and units (0 without lines)."""
     return _wh(spark, source_dir).fct_orders
 
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line fact: enriched lines with their order's customer, dates and status."""
     return _wh(spark, source_dir).fct_order_items
 
 
 def fct_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket fact with customer and, where present, order context."""
     return _wh(spark, source_dir).fct_tickets
 
 
 def fct_inventory_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock movement fact with product and store context and in/out quantities."""
     return _wh(spark, source_dir).fct_inventory_transactions
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with order and support history, tier and activity."""
     return _wh(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with taxonomy, completed sales and reviews."""
     return _wh(spark, source_dir).dim_products
 
 
 def agg_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily completed revenue with a trailing seven-row mean and a running total."""
     return _wh(spark, source_dir).agg_daily_revenue
 
 
 def agg_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly completed revenue with previous month and growth as published (revenue minus one)."""
     return _wh(spark, source_dir).agg_monthly_revenue
 
 
 def agg_monthly_revenue_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly completed revenue with growth as (revenue - previous) / previous."""
     return _wh(spark, source_dir).agg_monthly_revenue_intended
 
 
 def agg_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold products ranked by revenue, units and rating, overall and within category."""
     return _wh(spark, source_dir).agg_product_performance
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordering customers with order velocity and 12-month projection as published."""
     return _wh(spark, source_dir).customer_lifetime_value
 
 
 def customer_lifetime_value_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordering customers with velocity as orders per 30 days of tenure."""
     return _wh(spark, source_dir).customer_lifetime_value_intended
 
 
 def order_margin_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with discount amount, ratio and band, the ratio as published."""
     return _wh(spark, source_dir).order_margin_analysis
 
 
 def order_margin_analysis_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with discount amount, ratio (gross - net) / gross and band."""
     return _wh(spark, source_dir).order_margin_analysis_intended
 
 
 def agg_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer cohorts by first-order month, customer type and region."""
     return _wh(spark, source_dir).agg_customer_cohorts
 
 
 def agg_promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotion results as published: all-time totals of the promotion's category."""
     return _wh(spark, source_dir).agg_promotion_performance
 
 
 def agg_promotion_performance_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotion results over completed orders dated inside the promotion."""
     return _wh(spark, source_dir).agg_promotion_performance_intended
 
 
 # Data-quality checks ----------------------------------------------------------------
 
 def check_unique(spark: SparkSession, source_dir: str, model: str = "stg_orders", column: str = "order_id") -> DataFrame:
+    """Repeated non-null values of a model's key column, with row counts."""
     return Q.check_unique(_wh(spark, source_dir).model(model), column)
 
 
 def check_not_null(spark: SparkSession, source_dir: str, model: str = "stg_order_items", column: str = "product_id") -> DataFrame:
+    """Rows of a model whose column is null."""
     return Q.check_not_null(_wh(spark, source_dir).model(model), column)
 
 
@@ -219,6 +260,7 @@ def check_accepted_values(
     spark: SparkSession, source_dir: str, model: str = "stg_orders", column: str = "order_status",
     values: tuple = Q.ORDER_STATUSES,
 ) -> DataFrame:
+    """Non-null values of a column outside an accepted list, with row counts."""
     return Q.check_accepted_values(_wh(spark, source_dir).model(model), column, values)
 
 
@@ -226,19 +268,23 @@ def check_relationships(
     spark: SparkSession, source_dir: str, child: str = "stg_order_items", column: str = "order_id",
     parent: str = "stg_orders", parent_column: str = "order_id",
 ) -> DataFrame:
+    """Child rows whose non-null key has no parent."""
     w = _wh(spark, source_dir)
     return Q.check_relationships(w.model(child), column, w.model(parent), parent_column)
 
 
 def check_no_negative_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows with negative quantity on hand, with product and store names."""
     return Q.check_no_negative_inventory(_wh(spark, source_dir).int_inventory_status)
 
 
 def check_positive_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders whose line revenue is zero or less."""
     return Q.check_positive_revenue(_wh(spark, source_dir).fct_orders)
 
 
 def check_subtotal_reconciles(spark: SparkSession, source_dir: str, tol: float = 0.01) -> DataFrame:
+    """Completed orders whose lines differ from the subtotal by more than ``tol`` of it."""
     w = _wh(spark, source_dir)
     return Q.check_subtotal_reconciles(w.fct_orders, w.fct_order_items, tol)
 
@@ -246,10 +292,12 @@ def check_subtotal_reconciles(spark: SparkSession, source_dir: str, tol: float =
 # Inspection ---------------------------------------------------------------------------
 
 def distinct_values(spark: SparkSession, source_dir: str, model: str = "stg_orders", column: str = "order_status") -> DataFrame:
+    """The values a column holds, null included, with row counts."""
     return P.distinct_values(_wh(spark, source_dir).model(model), column)
 
 
 def profile_labels(spark: SparkSession, source_dir: str, model: str = "ret_orders", column: str = "status") -> DataFrame:
+    """Spellings of one label that differ only by case or blanks, and nulls."""
     return P.profile_labels(_wh(spark, source_dir).model(model), column)
 
 
@@ -257,6 +305,7 @@ def profile_recency(
     spark: SparkSession, source_dir: str, model: str = "stg_orders", column: str = "order_date",
     as_of: date = date(2026, 4, 30), days: int = 180,
 ) -> DataFrame:
+    """Latest value of a date column, its age and the rows in a trailing window."""
     return P.profile_recency(_wh(spark, source_dir).model(model), column, as_of, days)
 
 
@@ -264,11 +313,13 @@ def profile_join(
     spark: SparkSession, source_dir: str, child: str = "stg_tickets", child_id: str = "ticket_id",
     key: str = "order_id", parent: str = "stg_orders", parent_key: str = "order_id",
 ) -> DataFrame:
+    """Coverage, fan-out and class of a child-to-parent key relationship."""
     w = _wh(spark, source_dir)
     return P.profile_join(w.model(child), child_id, key, w.model(parent), parent_key)
 
 
 def preview(spark: SparkSession, source_dir: str, model: str = "int_inventory_status", order_by: tuple = ("inventory_id",), n: int = 20) -> DataFrame:
+    """First ``n`` rows of a model under a total order, writing nothing."""
     return P.preview(_wh(spark, source_dir).model(model), list(order_by), n)
 
 
@@ -292,6 +343,7 @@ def source_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analyses -------------------------------------------------------------------------------
 
 def orders_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly (Monday) order count, billed revenue and distinct customers, all statuses."""
     return A.orders_by_week(_wh(spark, source_dir).fct_orders)
 
 
@@ -300,16 +352,19 @@ def _windowed_store_orders(w: Warehouse, days: int, anchor) -> DataFrame:
 
 
 def customer_store_activity(spark: SparkSession, source_dir: str, days: int = 180, anchor=None) -> DataFrame:
+    """Per customer and store: orders, mean and largest order value in a trailing window."""
     w = _wh(spark, source_dir)
     return A.customer_store_activity(_windowed_store_orders(w, days, anchor))
 
 
 def customer_store_category_activity(spark: SparkSession, source_dir: str, days: int = 180, anchor=None) -> DataFrame:
+    """Per customer, store and category: distinct orders in a trailing window."""
     w = _wh(spark, source_dir)
     return A.customer_store_category_activity(_windowed_store_orders(w, days, anchor), w.int_order_items_enriched)
 
 
 def customer_segments(spark: SparkSession, source_dir: str, days: int = 180, anchor=None) -> DataFrame:
+    """Customer-store pairs tagged VIP, Big spender or Category-loyal."""
     w = _wh(spark, source_dir)
     windowed = _windowed_store_orders(w, days, anchor)
     return A.customer_segments(
@@ -343,11 +398,13 @@ def inventory_shipment_variance(
 
 
 def orders_with_ticket_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its ticket count, open-ticket flag and latest ticket status."""
     w = _wh(spark, source_dir)
     return A.orders_with_ticket_context(w.int_orders_enriched, w.stg_tickets)
 
 
 def revenue_totals_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue as four models count it, with each total's gap to the daily one."""
     w = _wh(spark, source_dir)
     return A.revenue_totals_by_model(
         w.int_customer_order_summary, w.int_daily_revenue, w.int_product_sales_summary, w.fct_orders
@@ -355,6 +412,7 @@ def revenue_totals_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per day of completed orders (HyperLogLog)."""
     return A.approx_daily_unique_customers(_wh(spark, source_dir).int_orders_enriched)
 
 
