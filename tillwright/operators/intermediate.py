@@ -228,7 +228,18 @@ def int_customer_support_summary(stg_tickets: DataFrame) -> DataFrame:
 def int_daily_revenue(int_orders_enriched: DataFrame, int_order_items_enriched: DataFrame) -> DataFrame:
     """Completed-order revenue per ``order_date`` value (the raw timestamp)."""
     orders = int_orders_enriched.where(F.col("order_status") == "completed")
-    joined = _orders_with_totals(orders, int_order_items_enriched)
+    return daily_revenue_from_order_totals(_orders_with_totals(orders, int_order_items_enriched))
+
+
+def daily_revenue_from_order_totals(orders_with_totals: DataFrame) -> DataFrame:
+    """Daily revenue from order rows that carry their order's line totals.
+
+    ``orders_with_totals`` holds one row per order row (enriched header
+    columns) with ``order_revenue`` and ``order_revenue_after_discount``
+    summed over the order's lines (null without lines).  Only completed
+    rows count.  Shared by the batch model and the streaming job.
+    """
+    joined = orders_with_totals.where(F.col("order_status") == "completed")
     daily = joined.groupBy("order_date", "order_month").agg(
         F.countDistinct("order_id").alias("order_count"),
         F.countDistinct("customer_id").alias("unique_customers"),

@@ -1,49 +1,48 @@
 """Completed-order daily revenue kept current while orders and lines stream in.
 
-Order rows and line rows arrive as files in two folders.  Both folders are
-read as one file stream, so every micro-batch sees the new rows of both and
-a restart resumes both from the same checkpoint.  For each micro-batch:
-
-1. its rows are landed in a folder named after the batch id, replacing that
-   folder if the batch is being retried, so a batch never lands twice;
-2. the ``order_date`` values it touches are found: dates of its order rows,
-   and dates of the already landed orders its lines belong to, so a late
-   line or a late order (old date, late arrival) re-opens its day;
-3. those days are recomputed with the same model code as the batch build
-   (staging, enriched lines, daily revenue) from the landed order rows of
-   those days and their lines only, and the stored result is rewritten
-   month by month for the months holding them.
-
-No row is ever dropped as too late: there is no event-time watermark,
-because a day's revenue must count every completed order whenever it lands.
-After all input is consumed the stored result equals the batch model over
-the same rows.
+Order rows and line rows arrive as files in two folders.  Both are read as
+one file stream and staged exactly as in batch (tombstoned rows dropped,
+labels folded; lines enriched with the product lookups, read in batch).
+A streaming aggregation keyed by order id keeps, in Spark's state store,
+each order's line totals and its live order rows.  In update mode every
+micro-batch hands over only the orders whose state changed, with their
+complete current state, so a late line or a late order row (old date, late
+arrival) simply updates its order; no event-time watermark drops anything.
+
+Each micro-batch then:
+
+1. replaces the contributions of the changed orders (one row per order row,
+   with the order's line totals) in a table partitioned by order month.
+   An order's rows only accumulate, so the months holding its old rows are
+   among the months of its new ones, and only those month partitions are
+   read and rewritten;
+2. recomputes the days of those order rows from the same month partitions
+   with the batch model's daily rollup, and rewrites the affected months of
+   the stored result.
+
+Both writes are recomputed from the stored tables and the batch's state
+update, so a batch retried after a stop rewrites the same rows: nothing is
+counted twice.  After all input is consumed the stored result equals the
+batch model over the same rows.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwright.config import DEFAULT_PARAMS, Params
-from tillwright.plans.models import Warehouse
+from tillwright.operators import intermediate as I
+from tillwright.operators import staging as S
 from tillwright.sources.readers import conform_source
 from tillwright.sources.schemas import declared_schema
 from tillwright.sources.sinks import ensure_checkpoint_dir
 
-KIND = "_row_kind"
-BATCH = "landed_batch"
-DAY_MONTH_KEY = "revenue_month"
+MONTH = "revenue_month"
 STATIC_SOURCES = ("ret_products", "ret_product_subcategories", "ret_product_categories")
-
-
-def _landed_schema(name: str) -> StructType:
-    return StructType(declared_schema(name).fields + [StructField(BATCH, LongType(), True)])
+TOTALS = ("order_revenue", "order_revenue_after_discount", "item_count", "total_quantity")
 
 
 def _month_key(c: str) -> F.Column:
@@ -54,8 +53,8 @@ class DailyRevenueStream:
     """A restartable stream that maintains the daily revenue table at ``output_dir``.
 
     ``static`` maps the product and taxonomy source names to their typed
-    DataFrames; they are read in batch as lookups.  ``state_dir`` holds the
-    landed rows; ``checkpoint_dir`` the stream's progress.
+    DataFrames, read in batch as lookups.  ``state_dir`` holds the order
+    contributions table; ``checkpoint_dir`` the stream's progress and state.
     """
 
     def __init__(
@@ -74,107 +73,102 @@ class DailyRevenueStream:
         self.items_dir = items_dir
         self.static = static
         self.output_dir = output_dir
-        self.landed_orders = os.path.join(state_dir, "orders")
-        self.landed_items = os.path.join(state_dir, "order_items")
+        self.contributions_dir = state_dir
         self.checkpoint_dir = checkpoint_dir
         self.params = params
 
-    # Reading ---------------------------------------------------------------
-    def _source(self, max_files_per_trigger: int | None) -> DataFrame:
-        def stream(name: str, folder: str, kind: str) -> DataFrame:
-            reader = self.spark.readStream.schema(declared_schema(name))
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            return reader.parquet(folder).withColumn(KIND, F.lit(kind))
-
-        orders = stream("ret_orders", self.orders_dir, "order")
-        items = stream("ret_order_items", self.items_dir, "line")
-        return orders.unionByName(items, allowMissingColumns=True)
-
-    def _landed(self, name: str, folder: str) -> DataFrame:
-        return self.spark.read.schema(_landed_schema(name)).parquet(folder)
-
-    def warehouse(self, orders: DataFrame | None = None, items: DataFrame | None = None) -> Warehouse:
-        """The models over the landed rows (or the given subsets of them) and the static lookups."""
-        landed = {
-            "ret_orders": orders if orders is not None else self._landed("ret_orders", self.landed_orders),
-            "ret_order_items": items if items is not None else self._landed("ret_order_items", self.landed_items),
-        }
-
-        def raw(name: str) -> DataFrame:
-            if name in landed:
-                return conform_source(landed[name], declared_schema(name), table=name)
-            return self.static[name]
-
-        return Warehouse(self.spark, raw=raw, params=self.params)
+    # Reading and per-order state -------------------------------------------
+    def _read(self, name: str, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(declared_schema(name))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return conform_source(reader.parquet(folder), declared_schema(name), table=name)
+
+    def order_state(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Streaming per-order state: line totals and the live, enriched order rows."""
+        orders = I.int_orders_enriched(S.stg_orders(self._read("ret_orders", self.orders_dir, max_files_per_trigger)))
+        lines = I.int_order_items_enriched(
+            S.stg_order_items(self._read("ret_order_items", self.items_dir, max_files_per_trigger)),
+            S.stg_products(self.static["ret_products"]),
+            S.stg_product_subcategories(self.static["ret_product_subcategories"]),
+            S.stg_product_categories(self.static["ret_product_categories"]),
+        )
+        order_rows = orders.select("order_id", F.struct(*orders.columns).alias("_order_row"))
+        line_rows = lines.select(
+            "order_id", "line_revenue", "line_revenue_after_discount", "quantity", F.lit(1).alias("_line"),
+        )
+        both = order_rows.unionByName(line_rows, allowMissingColumns=True)
+        return both.groupBy("order_id").agg(
+            F.sum("line_revenue").alias("order_revenue"),
+            F.sum("line_revenue_after_discount").alias("order_revenue_after_discount"),
+            F.sum("_line").cast("long").alias("item_count"),
+            F.sum("quantity").alias("total_quantity"),
+            F.collect_list("_order_row").alias("_order_rows"),
+        )
 
     def result(self) -> DataFrame:
         """The stored daily revenue, in the model's column order."""
-        columns = [f.name for f in self.warehouse().int_daily_revenue.schema.fields]
-        return self.spark.read.parquet(self.output_dir).select(*columns)
+        return self.spark.read.parquet(self.output_dir).drop(MONTH)
 
     # One micro-batch --------------------------------------------------------
-    def _land(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        order_cols = [f.name for f in declared_schema("ret_orders").fields]
-        item_cols = [f.name for f in declared_schema("ret_order_items").fields]
-        orders = batch.where(F.col(KIND) == "order").select(*order_cols)
-        items = batch.where(F.col(KIND) == "line").select(*item_cols)
-        orders.write.mode("overwrite").parquet(os.path.join(self.landed_orders, f"{BATCH}={batch_id}"))
-        items.write.mode("overwrite").parquet(os.path.join(self.landed_items, f"{BATCH}={batch_id}"))
-        return (
-            self._landed("ret_orders", self.landed_orders).where(F.col(BATCH) == batch_id),
-            self._landed("ret_order_items", self.landed_items).where(F.col(BATCH) == batch_id),
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, updated: DataFrame, batch_id: int) -> None:
         spark = self.spark
         ensure_checkpoint_dir(spark)
-        new_orders, new_items = self._land(batch, batch_id)
-        touched_ids = new_orders.select(F.col("id").alias("order_id")).unionByName(
-            new_items.select("order_id")
-        ).where(F.col("order_id").isNotNull()).distinct()
-        all_orders = self._landed("ret_orders", self.landed_orders)
-        touched_days = (
-            all_orders.join(touched_ids, all_orders["id"] == touched_ids["order_id"], "left_semi")
-            .select(F.col("order_date").alias("_day")).distinct().checkpoint()
+        changed = updated.where(F.col("order_id").isNotNull())
+        fresh_rows = changed.select(F.explode("_order_rows").alias("_r"), *TOTALS).select("_r.*", *TOTALS).withColumn(
+            MONTH, _month_key("order_month")
+        ).checkpoint()
+        ids = changed.select(F.col("order_id").alias("_changed_id")).checkpoint()
+        months = fresh_rows.select(MONTH).distinct().checkpoint()
+        contributions = self._replace(
+            self.contributions_dir, fresh_rows,
+            lambda stored: stored.join(ids, stored["order_id"] == ids["_changed_id"], "left_anti"),
+            months,
+        )
+        days = fresh_rows.select(F.col("order_date").alias("_day")).distinct().checkpoint()
+        in_months = contributions.join(F.broadcast(months), MONTH, "left_semi")
+        on_days = in_months.join(days, in_months["order_date"].eqNullSafe(days["_day"]), "left_semi")
+        daily = I.daily_revenue_from_order_totals(on_days.drop(MONTH)).withColumn(MONTH, _month_key("order_month"))
+        self._replace(
+            self.output_dir, daily,
+            lambda stored: stored.join(days, stored["order_date"].eqNullSafe(days["_day"]), "left_anti"),
+            months,
         )
-        # A day's revenue depends only on the order rows of that day and
-        # their lines, so only those are read into the model.  The touched
-        # days grow with the batch, so join strategies are left to adaptive
-        # execution, which sees their stored size.
-        day_orders = all_orders.join(touched_days, all_orders["order_date"].eqNullSafe(touched_days["_day"]), "left_semi")
-        day_ids = day_orders.select(F.col("id").alias("_oid")).distinct()
-        all_items = self._landed("ret_order_items", self.landed_items)
-        day_items = all_items.join(day_ids, all_items["order_id"] == day_ids["_oid"], "left_semi")
-        daily = self.warehouse(day_orders, day_items).int_daily_revenue
-        columns = daily.columns
-        fresh = daily.withColumn(DAY_MONTH_KEY, _month_key("order_month"))
+
+    def _replace(self, path: str, fresh: DataFrame, keep, months: DataFrame) -> DataFrame:
+        """Rewrite the ``months`` partitions of the table at ``path``.
+
+        Each touched month becomes the stored rows ``keep`` retains plus the
+        ``fresh`` rows.  Returns the table as stored afterwards.
+        """
+        spark = self.spark
         try:
-            stored = spark.read.parquet(self.output_dir)
+            stored = spark.read.parquet(path)
         except AnalysisException:
-            fresh.write.mode("overwrite").partitionBy(DAY_MONTH_KEY).parquet(self.output_dir)
-            return
-        months = touched_days.select(_month_key("_day").alias(DAY_MONTH_KEY)).distinct()
-        kept = stored.join(F.broadcast(months), DAY_MONTH_KEY, "left_semi").join(
-            touched_days, stored["order_date"].eqNullSafe(touched_days["_day"]), "left_anti"
-        )
-        new_parts = kept.select(*columns, DAY_MONTH_KEY).unionByName(fresh).checkpoint()
-        emptied = months.join(new_parts.select(DAY_MONTH_KEY).distinct(), DAY_MONTH_KEY, "left_anti").count()
+            fresh.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+            return spark.read.parquet(path)
+        columns = [c for c in fresh.columns if c != MONTH]
+        kept = keep(stored.join(F.broadcast(months), MONTH, "left_semi")).select(*columns, MONTH)
+        new_parts = kept.unionByName(fresh.select(*columns, MONTH)).checkpoint()
+        emptied = months.join(new_parts.select(MONTH).distinct(), MONTH, "left_anti").count()
         if emptied == 0:
             (new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(DAY_MONTH_KEY).parquet(self.output_dir))
+             .partitionBy(MONTH).parquet(path))
         else:
-            whole = stored.join(F.broadcast(months), DAY_MONTH_KEY, "left_anti").select(
-                *columns, DAY_MONTH_KEY
-            ).unionByName(new_parts).checkpoint()
-            whole.write.mode("overwrite").partitionBy(DAY_MONTH_KEY).parquet(self.output_dir)
+            # A month lost all its rows: replace the whole table, since a
+            # partition-wise overwrite cannot leave a month empty.
+            whole = stored.join(F.broadcast(months), MONTH, "left_anti").select(*columns, MONTH).unionByName(
+                new_parts
+            ).checkpoint()
+            whole.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        return spark.read.parquet(path)
 
     # Running ---------------------------------------------------------------
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once the current files are consumed."""
-        writer = self._source(max_files_per_trigger).writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", self.checkpoint_dir
+        writer = (
+            self.order_state(max_files_per_trigger).writeStream.outputMode("update")
+            .foreachBatch(self.process).option("checkpointLocation", self.checkpoint_dir)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
-
