@@ -61,7 +61,7 @@ def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live products under the stable contract, the brand read from either of its source names."""
+    """Live products under their stable names, the brand read from either of its source names."""
     return _wh(spark, source_dir).stg_products
 
 

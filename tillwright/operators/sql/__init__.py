@@ -1,4 +1,4 @@
-"""Reference SQL for the models, one ``<model>.sql`` file each.
+"""Plain-SQL statements of the models, one ``<model>.sql`` file each.
 
 Each file states in plain SQL (DuckDB dialect) what its model returns,
 reading the raw source tables by their names.  The test suite runs a file
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
-    """Model name -> reference SQL text, for every ``.sql`` file in this folder."""
+    """Model name -> SQL text, for every ``.sql`` file in this folder."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

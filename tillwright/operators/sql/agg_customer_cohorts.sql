@@ -1,4 +1,4 @@
--- agg_customer_cohorts: reference statement of the model over the raw source tables (DuckDB SQL).
+-- agg_customer_cohorts: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_customers AS (
     SELECT id AS customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
            lower(email) AS email, phone, address, city, upper(state) AS state, zip, region,

@@ -1,4 +1,4 @@
--- agg_daily_revenue: reference statement of the model over the raw source tables (DuckDB SQL).
+-- agg_daily_revenue: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_orders AS (
     SELECT id AS order_id, customer_id, order_date, lower(status) AS order_status, shipping_method,
            shipping_address, shipping_city, upper(shipping_state) AS shipping_state, shipping_zip,

@@ -1,4 +1,4 @@
--- agg_product_performance: reference statement of the model over the raw source tables (DuckDB SQL).
+-- agg_product_performance: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_order_items AS (
     SELECT id AS order_item_id, order_id, product_id, quantity, unit_price, discount_pct, line_total,
            created_at, _fivetran_deleted AS is_deleted, _fivetran_synced AS fivetran_synced_at

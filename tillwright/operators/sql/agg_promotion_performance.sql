@@ -1,4 +1,4 @@
--- agg_promotion_performance: reference statement of the model over the raw source tables (DuckDB SQL).
+-- agg_promotion_performance: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_promotions AS (
     SELECT id AS promotion_id, name AS promotion_name, description AS promotion_description,
            lower(discount_type) AS discount_type, discount_value, min_order_amount, applicable_category_id,

@@ -1,4 +1,4 @@
--- customer_segments: reference statement of the model over the raw source tables (DuckDB SQL).
+-- customer_segments: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH store_orders AS (
     SELECT id AS order_id, customer_id, warehouse_id, order_date, total_amount FROM ret_orders
     WHERE (_fivetran_deleted IS NULL OR NOT _fivetran_deleted) AND lower(status) IS NOT NULL AND lower(status) NOT IN ('pending', 'cancelled')

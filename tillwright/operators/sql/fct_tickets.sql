@@ -1,4 +1,4 @@
--- fct_tickets: reference statement of the model over the raw source tables (DuckDB SQL).
+-- fct_tickets: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_tickets AS (
     SELECT id AS ticket_id, customer_id, order_id, lower(issue_type) AS issue_type, lower(priority) AS priority,
            lower(status) AS ticket_status, description AS ticket_description, created_at, resolved_at,

@@ -1,4 +1,4 @@
--- int_product_reviews_summary: reference statement of the model over the raw source tables (DuckDB SQL).
+-- int_product_reviews_summary: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_product_reviews AS (
     SELECT id AS review_id, product_id, customer_id, rating, review_title, review_text, is_verified_purchase,
            created_at, _fivetran_deleted AS is_deleted, _fivetran_synced AS fivetran_synced_at

@@ -1,4 +1,4 @@
--- profile_labels: reference statement of the model over the raw source tables (DuckDB SQL).
+-- profile_labels: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH profile_labels AS (
     SELECT lower(trim(status)) AS normal_label, count(*) AS row_count, count(DISTINCT status) AS spellings,
            count(*) FILTER (WHERE status <> trim(status)) AS rows_with_blanks,

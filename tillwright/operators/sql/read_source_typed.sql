@@ -1,4 +1,4 @@
--- read_source_typed: reference statement of the model over the raw source tables (DuckDB SQL).
+-- read_source_typed: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH read_source_typed AS (
     SELECT ctid_fivetran_id, id, _fivetran_deleted, _fivetran_synced FROM ret_orders
 )

@@ -1,4 +1,4 @@
--- replicated_source_snapshot: reference statement of the model over the raw source tables (DuckDB SQL).
+-- replicated_source_snapshot: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH versions_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY _fivetran_synced DESC, ctid_fivetran_id DESC) AS version_rank
     FROM ret_orders WHERE id IS NOT NULL

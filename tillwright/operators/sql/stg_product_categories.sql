@@ -1,4 +1,4 @@
--- stg_product_categories: reference statement of the model over the raw source tables (DuckDB SQL).
+-- stg_product_categories: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_product_categories AS (
     SELECT id AS category_id, name AS category_name, description AS category_description, created_at,
            updated_at, _fivetran_deleted AS is_deleted, _fivetran_synced AS fivetran_synced_at

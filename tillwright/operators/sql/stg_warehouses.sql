@@ -1,4 +1,4 @@
--- stg_warehouses: reference statement of the model over the raw source tables (DuckDB SQL).
+-- stg_warehouses: what the model returns, stated in plain SQL over the raw source tables (DuckDB).
 WITH stg_warehouses AS (
     SELECT id AS warehouse_id, name AS warehouse_name, address, city, upper(state) AS state, zip, capacity_sqft,
            is_active, created_at, _fivetran_deleted AS is_deleted, _fivetran_synced AS fivetran_synced_at
