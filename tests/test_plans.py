@@ -38,3 +38,31 @@ def test_staging_filter_and_columns_reach_the_reader(spark, tiny_dir):
 def test_taxonomy_is_broadcast(spark, tiny_dir):
     plan = physical_plan(jobs.int_order_items_enriched(spark, tiny_dir))
     assert "BroadcastHashJoin" in plan
+
+
+SKEW_SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("name", ["int_product_sales_summary", "fct_orders", "customer_store_activity", "int_customer_order_summary"])
+def test_results_unchanged_when_hot_keys_are_split(spark, small_dir, name):
+    """The hot product (a tenth of all lines) and the hot customer stay correct when every
+    join is a sort-merge join and adaptive execution splits the skewed partitions."""
+    from tests.compare import spark_rows
+
+    expected = spark_rows(getattr(jobs, name)(spark, small_dir))
+    before = {k: spark.conf.get(k) for k in SKEW_SPLITTING}
+    try:
+        for k, v in SKEW_SPLITTING.items():
+            spark.conf.set(k, v)
+        got = spark_rows(getattr(jobs, name)(spark, small_dir))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == expected
