@@ -57,12 +57,15 @@ def test_results_unchanged_when_hot_keys_are_split(spark, small_dir, name):
     from tests.compare import spark_rows
 
     expected = spark_rows(getattr(jobs, name)(spark, small_dir))
-    before = {k: spark.conf.get(k) for k in SKEW_SPLITTING}
+    before = {k: spark.conf.get(k, None) for k in SKEW_SPLITTING}
     try:
         for k, v in SKEW_SPLITTING.items():
             spark.conf.set(k, v)
         got = spark_rows(getattr(jobs, name)(spark, small_dir))
     finally:
         for k, v in before.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert got == expected
