@@ -267,3 +267,23 @@ def test_published_view_is_queryable_by_sql(spark, tiny_dir):
 
     publish_view(jobs.stg_warehouses(spark, tiny_dir), "stg_warehouses_view")
     assert spark.sql("select count(*) from stg_warehouses_view").first()[0] == jobs.stg_warehouses(spark, tiny_dir).count()
+
+
+def test_calendar_parts_do_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30)),
+         (dt.datetime(2024, 11, 3, 0, 59), dt.datetime(2024, 11, 3, 2, 1))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
+    parts = [E.hour_boundaries_between("a", "b"), E.month_start("a"), E.week_start("a"), E.day_of_week_sunday_zero("a")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([tuple(r) for r in df.select(*parts).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2]
+    assert [r[0] for r in results[0]] == [2, 2]
+    assert [r[2] for r in results[0]] == [dt.date(2024, 3, 4), dt.date(2024, 10, 28)]

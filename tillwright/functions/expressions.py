@@ -66,14 +66,30 @@ def flag(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+# Calendar helpers work on the wall-clock fields of zone-less timestamps, so
+# their results never depend on the session time zone (``date_trunc`` would
+# return a zoned timestamp and shift around daylight-saving changes).
+
 def month_start(ts: Column | str) -> Column:
     """First instant of the month, as a timestamp without zone."""
-    return F.date_trunc("month", _col(ts)).cast("timestamp_ntz")
+    return F.trunc(F.to_date(_col(ts)), "month").cast("timestamp_ntz")
 
 
 def year_start(ts: Column | str) -> Column:
     """First instant of the year, as a timestamp without zone."""
-    return F.date_trunc("year", _col(ts)).cast("timestamp_ntz")
+    return F.trunc(F.to_date(_col(ts)), "year").cast("timestamp_ntz")
+
+
+def week_start(ts: Column | str) -> Column:
+    """The Monday (a date) of the week holding ``ts``."""
+    day = F.to_date(_col(ts))
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour holding ``ts``, as a timestamp without zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def day_of_week_sunday_zero(ts: Column | str) -> Column:
@@ -92,9 +108,7 @@ def hour_boundaries_between(start: Column | str, end: Column | str) -> Column:
     Both times are truncated to the hour before they are differenced; null
     when either is null.
     """
-    s = F.unix_micros(F.date_trunc("hour", _col(start)))
-    e = F.unix_micros(F.date_trunc("hour", _col(end)))
-    return ((e - s) / F.lit(3_600_000_000)).cast("long")
+    return F.timestamp_diff("HOUR", hour_start(start), hour_start(end)).cast("long")
 
 
 def as_of_date(params: Params = DEFAULT_PARAMS) -> Column:

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.config import EXCLUDED_ORDER_STATUSES
-from tillwright.functions.expressions import flag, not_deleted, safe_divide
+from tillwright.functions.expressions import flag, not_deleted, safe_divide, week_start
 from tillwright.operators.intermediate import fixed_dimension
 
 
 def orders_by_week(fct_orders: DataFrame) -> DataFrame:
     """Weekly (Monday-start) order count, billed revenue and distinct customers, all statuses."""
-    week = F.to_date(F.date_trunc("week", F.col("order_date")))
+    week = week_start("order_date")
     return (
         fct_orders.where(F.col("order_date").isNotNull())
         .groupBy(week.alias("order_week"))
