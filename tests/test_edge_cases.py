@@ -287,3 +287,35 @@ def test_calendar_parts_do_not_depend_on_the_session_zone(spark):
     assert results[0] == results[1] == results[2]
     assert [r[0] for r in results[0]] == [2, 2]
     assert [r[2] for r in results[0]] == [dt.date(2024, 3, 4), dt.date(2024, 10, 28)]
+
+
+def test_merge_that_empties_a_month_replaces_the_whole_fact(spark, tiny_dir, scratch_dir):
+    """An order updated in place moves out of a month it was alone in; the month must vanish."""
+    import os
+
+    from tillwright.plans import incremental
+    from tillwright.plans.models import Warehouse
+    from tillwright.sources.readers import read_source
+
+    orders = read_source(spark, "ret_orders", tiny_dir)
+    moved = orders.where(F.col("id").isNotNull()).agg(F.min("id")).first()[0]
+    late = dt.datetime(2030, 1, 1)
+
+    def before(name):
+        df = read_source(spark, name, tiny_dir)
+        if name == "ret_orders":
+            df = df.withColumn("order_date", F.when(F.col("id") == moved, F.lit(dt.datetime(1999, 1, 15))).otherwise(F.col("order_date")))
+        return df
+
+    def after(name):
+        df = read_source(spark, name, tiny_dir)
+        if name == "ret_orders":
+            df = df.withColumn("_fivetran_synced", F.when(F.col("id") == moved, F.lit(late)).otherwise(F.col("_fivetran_synced")))
+        return df
+
+    table = os.path.join(scratch_dir, "fct_orders")
+    incremental.store_fact(Warehouse(spark, raw=before), table)
+    assert spark.read.parquet(table).where(F.col(incremental.MONTH_KEY) == "1999-01").count() > 0
+    merged = incremental.merge_fact(Warehouse(spark, raw=after), table)
+    assert spark_rows(merged) == spark_rows(Warehouse(spark, raw=after).fct_orders)
+    assert spark.read.parquet(table).where(F.col(incremental.MONTH_KEY) == "1999-01").count() == 0
