@@ -319,3 +319,27 @@ def test_merge_that_empties_a_month_replaces_the_whole_fact(spark, tiny_dir, scr
     merged = incremental.merge_fact(Warehouse(spark, raw=after), table)
     assert spark_rows(merged) == spark_rows(Warehouse(spark, raw=after).fct_orders)
     assert spark.read.parquet(table).where(F.col(incremental.MONTH_KEY) == "1999-01").count() == 0
+
+
+def test_snapshot_is_idempotent_and_drops_tombstoned_ids(spark, odd_dir):
+    from tillwright.plans.maintenance import current_state
+    from tillwright.sources.readers import read_source
+
+    raw = read_source(spark, "ret_orders", odd_dir)
+    once = current_state(raw)
+    assert spark_rows(current_state(once)) == spark_rows(once)
+    assert once.groupBy("id").count().where("count > 1").count() == 0
+    assert once.where(F.col("_fivetran_deleted")).count() == 0
+
+
+def test_snapshot_picks_latest_version_with_physical_key_tiebreak(spark):
+    from tillwright.plans.maintenance import current_state
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [("a", 1, "old", False, t1), ("b", 1, "new", None, t2), ("b", 1, "new", None, t2),
+            ("c", 2, "x", False, t1), ("d", 2, "y", False, t1),
+            ("e", 3, "live", False, t1), ("f", 3, "gone", True, t2)]
+    raw = spark.createDataFrame(rows, "ctid_fivetran_id string, id bigint, v string, _fivetran_deleted boolean, "
+                                      "_fivetran_synced timestamp")
+    got = sorted((r.id, r.ctid_fivetran_id, r.v) for r in current_state(raw).collect())
+    assert got == [(1, "b", "new"), (2, "d", "y")]
