@@ -343,3 +343,47 @@ def test_snapshot_picks_latest_version_with_physical_key_tiebreak(spark):
                                       "_fivetran_synced timestamp")
     got = sorted((r.id, r.ctid_fivetran_id, r.v) for r in current_state(raw).collect())
     assert got == [(1, "b", "new"), (2, "d", "y")]
+
+
+def _band(ratio: Decimal) -> str:
+    if ratio == 0:
+        return "no discount"
+    if ratio < Decimal("0.1"):
+        return "light (<10%)"
+    if ratio < Decimal("0.2"):
+        return "moderate (10–20%)"
+    return "heavy (20%+)"
+
+
+def test_discount_bands_equal_exact_decimal_arithmetic(spark):
+    rnd = random.Random(5)
+    pairs = []
+    for _ in range(400):
+        gross = D(rnd.randint(-500, 200000)) / 100
+        pct = rnd.choice([D(0), D(10), D(20), D(rnd.randint(0, 3000)) / 100])
+        net = (gross * (100 - pct) * D("0.01")).quantize(D("0.000001"))
+        pairs.append((str(gross), str(net)))
+    fct = _orders_many(spark, pairs)
+    for semantics, ratio in (
+        (M.INTENDED, lambda g, n: (g - n) / g),
+        (M.AS_WRITTEN, lambda g, n: g - n / g),
+    ):
+        got = {r.order_id: r.discount_band for r in M.order_margin_analysis(fct, semantics).collect()}
+        for i, (g, n) in enumerate(pairs, start=1):
+            g, n = D(g), D(n)
+            expected = "no discount" if g == 0 else _band(ratio(g, n))
+            assert got[i] == expected, (semantics, g, n)
+
+
+def _orders_many(spark, pairs):
+    rows = [(i, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), "completed", "standard", D(g), D(n),
+             D("0"), D("0"), D("0"), 1, 1, False, False)
+            for i, (g, n) in enumerate(pairs, start=1)]
+    return spark.createDataFrame(
+        rows,
+        "order_id bigint, customer_id bigint, order_date timestamp_ntz, order_month timestamp_ntz, "
+        "order_status string, shipping_method string, order_revenue decimal(20,2), "
+        "order_revenue_after_discount decimal(37,6), total_amount decimal(10,2), tax_amount decimal(10,2), "
+        "shipping_cost decimal(10,2), line_item_count bigint, total_quantity bigint, is_returned boolean, "
+        "is_cancelled boolean",
+    )
