@@ -387,3 +387,28 @@ def _orders_many(spark, pairs):
         "shipping_cost decimal(10,2), line_item_count bigint, total_quantity bigint, is_returned boolean, "
         "is_cancelled boolean",
     )
+
+
+def test_tickets_without_orders_leave_every_order_untouched(spark, tiny_dir):
+    orders = jobs.int_orders_enriched(spark, tiny_dir)
+    tickets = spark.createDataFrame(
+        [(1, None, "open", dt.datetime(2024, 1, 1)), (2, None, "closed", None)],
+        "ticket_id bigint, order_id bigint, ticket_status string, created_at timestamp_ntz",
+    )
+    out = A.orders_with_ticket_context(orders, tickets)
+    assert out.count() == orders.count()
+    assert out.where((F.col("ticket_count") != 0) | F.col("has_open_ticket_flag") | F.col("last_ticket_status").isNotNull()).count() == 0
+    r = P.profile_join(tickets, "ticket_id", "order_id", orders, "order_id").first()
+    assert (r.rows_with_key, r.matched_rows, r.relationship_class, r.partially_unmatched) == (0, 0, "no relationship", False)
+
+
+def test_latest_ticket_status_by_time_then_id(spark, tiny_dir):
+    orders = spark.createDataFrame([(7,), (8,)], "order_id bigint")
+    t = dt.datetime(2024, 1, 1)
+    tickets = spark.createDataFrame(
+        [(1, 7, "open", t), (2, 7, "closed", t), (3, 7, "resolved", None), (4, 8, "in_progress", t)],
+        "ticket_id bigint, order_id bigint, ticket_status string, created_at timestamp_ntz",
+    )
+    got = {r.order_id: (r.ticket_count, r.has_open_ticket_flag, r.last_ticket_status)
+           for r in A.orders_with_ticket_context(orders, tickets).collect()}
+    assert got == {7: (3, True, "closed"), 8: (1, False, "in_progress")}
