@@ -11,13 +11,16 @@ shuffled, and a task that runs again gives the same sequences.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,44 +29,80 @@ from tokenizers import Tokenizer
 END = np.uint32(1).tobytes()
 # Tokens gathered before packing: 4 million 32-bit ids.
 POOL_TOKENS = 1 << 22
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 800_000
 BATCH_TEXTS = 512
+# How byte-level vocabularies of this kind split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINEAR_COST, QUADRATIC_COST = 1.0, 1 / 4096
 
 
+def merge_encoder(path: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer file in a faster encoder with equal ids.
+
+    The encoder merges by id; that is the file's merge order when its merges
+    are numbered in turn, which is checked.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: merges are not in the order of their ids")
+    # The file writes bytes that are no visible Latin-1 character as the code points from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    values = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    ranks = {bytes(map(values.__getitem__, token)): number for token, number in model["vocab"].items() if values.keys() >= set(token)}
+    return tiktoken.Encoding("chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class CachedTokenizer:
     """Ids of whole texts, joined from the cached ids of their chunks.
 
-    The vocabulary's split pattern always parts a text before a space that a
-    non-space follows, so a text's ids are those of its chunks.  A space
-    between two white spaces, or between one and the end, may belong to a
-    longer token; texts with one, or with a special token, are encoded whole.
+    The vocabulary's split pattern always parts a text at a newline and before
+    a space that follow or precede other characters, so a text's ids are those
+    of the chunks between.  Longer runs of white space may form one token;
+    texts with such runs, or with a special token, are encoded whole.
     """
 
-    WHOLE = re.compile(r"\s (?:\s|\Z)")
+    WHOLE = re.compile(r"\s\s(?:\s|\Z)")
+    PLAIN = re.compile(r"\n?\S+")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.newline = self._ids("\n")
+        self.fast = merge_encoder(path)
         self.chunks: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.uint32).tobytes() for one in found]
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Cache the ids of chunks: after a newline if they begin with one, else after a space."""
+        plain = list(filter(self.PLAIN.fullmatch, chunks))
+        self.chunks.update((chunk, self._ids(chunk if chunk.startswith("\n") else " " + chunk)) for chunk in chunks.difference(plain))
+        # One call encodes all plain chunks as lines; newline ids part them again.
+        lines = "\n".join(chunk[1:] if chunk[0] == "\n" else " " + chunk for chunk in plain)
+        ids = np.array(self.fast.encode_ordinary(lines), np.uint32)
+        found, start = ids.tobytes(), 0
+        ends = [*(4 * np.flatnonzero(ids == np.frombuffer(self.newline, np.uint32))).tolist(), len(found)]
+        for chunk, end in zip(plain, ends, strict=bool(plain)):
+            self.chunks[chunk] = self.newline + found[start:end] if chunk[0] == "\n" else found[start:end]
+            start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
-        whole = [bool(self.WHOLE.search(text)) or any(token in text for token in self.special) for text in texts]
-        rest = iter(self._encode([text for text, alone in zip(texts, whole, strict=True) if alone]))
-        # A chunk stands for a space and itself, so a text's first chunk takes the ids of a text of its own.
-        parts = [None if alone else text.split(" ") for text, alone in zip(texts, whole, strict=True)]
-        firsts = iter(self._encode([part[0] for part in parts if part]))
-        missing = list(set().union(*(part[1:] for part in parts if part)).difference(self.chunks))
-        self.chunks.update(zip(missing, self._encode([" " + chunk for chunk in missing]), strict=True))
+        # With a newline in front every chunk follows a newline or a space; its id is dropped again.
+        parts = [
+            None if self.WHOLE.search(text) or any(token in text for token in self.special)
+            else ("\n" + text).replace("\n", " \n").split(" ")[1:]
+            for text in texts
+        ]
+        self._learn(set(chain.from_iterable(filter(None, parts))).difference(self.chunks))
         known = self.chunks.__getitem__
-        return [next(firsts) + b"".join(map(known, part[1:])) if part else next(rest) for part in parts]
+        return [b"".join(map(known, part))[4:] if part else self._ids(text) for text, part in zip(texts, parts, strict=True)]
 
 
 @cache
