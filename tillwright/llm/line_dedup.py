@@ -25,6 +25,7 @@ from tillwright.llm.text import utf8
 from tillwright.sources.sinks import shared_scratch
 
 SEGMENTS = 128
+SALTS = 16
 
 
 def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
@@ -122,8 +123,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     suspected_lines(narrow, min_chars, filter_bits).write.parquet(path)
     suspects = docs.sparkSession.read.parquet(path)
     repeated = suspects.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    # A line of a third of all documents is spread over SALTS tasks.
+    salted = suspects.withColumn("salt", F.pmod("doc_id", F.lit(SALTS)))
+    keepers = repeated.select("key", "keeper", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
     dropped = (
-        suspects.join(repeated.select("key", "keeper"), "key")
+        salted.join(keepers, ["key", "salt"])
         .where("doc_id != keeper")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("lines")).alias("dropped"))
