@@ -24,6 +24,9 @@ STATES = len(ALPHABET) + 1  # 0 stands for any other character
 CODES = np.zeros(256, np.int32)
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, STATES)
 
+# How many samples a character's overall frequency counts for.
+FREQUENCY_WEIGHT = 100
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ASSIGN_HINTS = (b"password", b"passwd", b"secret", b"token", b"api")
@@ -85,7 +88,9 @@ def train_string_models(docs: DataFrame, uniform_share: float = 0.5, other_case_
         spread[0, one] += other_case_share * ordinary[0, other]
 
     def chances(table: np.ndarray) -> np.ndarray:
-        table = table[:, 1:] + 0.1
+        """Of each next character; after rarely seen characters close to its overall frequency."""
+        overall = table[:, 1:].sum(axis=0) + 0.1
+        table = table[:, 1:] + FREQUENCY_WEIGHT * overall / overall.sum()
         return table / table.sum(axis=1, keepdims=True)
 
     ratio = np.zeros((STATES, STATES), np.float32)
