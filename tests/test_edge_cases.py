@@ -17,9 +17,14 @@ from tillwright.functions import expressions as E
 from tillwright.functions.ranking import rank_values
 from tillwright.functions.windows import running_and_trailing
 from tillwright.operators import analyses as A
+from tillwright.operators import intermediate as I
 from tillwright.operators import marts as M
 from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
+from tillwright.plans import incremental
+from tillwright.plans.models import Warehouse
+from tillwright.sources.readers import read_source
+from tillwright.streaming.daily_revenue import STATIC_SOURCES, DailyRevenueStream
 
 D = Decimal
 
@@ -190,26 +195,89 @@ def test_distributed_rank_equals_sql_rank(spark):
     rows = [(rnd.choice([None, 1, 2, 3]), rnd.choice([None] + list(range(30)))) for _ in range(400)]
     df = spark.createDataFrame(rows, "g int, v int").repartition(5)
     for groups in ([], ["g"]):
-        spread = rank_values(df, "v", "r", groups, single_task_limit=0)
+        spread = rank_values(df, "v", "r", groups)
         window = Window.partitionBy(*groups).orderBy(F.col("v").desc_nulls_first())
         brute = df.select(*groups, "v", F.rank().over(window).alias("r")).distinct()
         assert spark_rows(spread) == spark_rows(brute)
 
 
-def test_running_and_trailing_equal_windows_across_partitions(spark):
-    rnd = random.Random(11)
-    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), None if rnd.random() < 0.2 else D(rnd.randint(0, 500)))
-            for i in range(300)]
-    rows.append((None, D("7")))
-    df = spark.createDataFrame(rows, "d timestamp_ntz, v decimal(20,2)")
-    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        spread = running_and_trailing(df, "d", "v", 6, "m", "c", single_task_limit=0)
-        single = running_and_trailing(df, "d", "v", 6, "m", "c")
-        assert spark_rows(spread) == spark_rows(single)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+def test_running_and_trailing_equal_plain_windows(spark):
+    day = F.when(F.col("id") > 0, F.timestamp_micros(F.col("id") * 977_000_000).cast("timestamp_ntz"))
+    value = F.when(F.col("id") % 5 > 0, (F.col("id") * 7919 % 1000 / 4).cast("decimal(20,2)"))
+    df = spark.range(1_000_000).select(day.alias("d"), value.alias("v"), F.md5(F.col("id").cast("string")).alias("other")).repartition(7).checkpoint()
+    order = Window.orderBy(F.col("d").asc_nulls_last())
+    mean = F.sum("v").over(order.rowsBetween(-6, 0)).cast("double") / F.count("v").over(order.rowsBetween(-6, 0))
+    plain = df.select("*", mean.alias("m"), F.sum("v").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,2)").alias("c"))
+    spread = running_and_trailing(df, "d", "v", 6, "m", "c", chunk_rows=70_001)
+    assert spread.count() == 1_000_000
+    digest = [F.sum(F.xxhash64("d", "v", "other", F.round("m", 6), "c").cast("decimal(38,0)"))]
+    assert spread.agg(*digest).first() == plain.agg(*digest).first()
+
+
+def test_merge_finds_orders_behind_a_later_product_load(spark, tiny_dir, scratch_dir):
+    """Products load a year after orders; orders synced in between must still be merged."""
+    half = read_source(spark, "ret_orders", tiny_dir).agg(F.percentile_approx("_fivetran_synced", 0.5)).first()[0]
+
+    def sources(whole: bool):
+        def raw(name):
+            rows = read_source(spark, name, tiny_dir)
+            if name in ("ret_orders", "ret_order_items"):
+                return rows if whole else rows.where(F.col("_fivetran_synced") <= F.lit(half))
+            return rows.withColumn("_fivetran_synced", F.col("_fivetran_synced") + F.expr("INTERVAL 365 DAYS"))
+        return Warehouse(spark, raw=raw)
+
+    table = f"{scratch_dir}/fct_orders"
+    incremental.store_fact(sources(whole=False), table)
+    assert spark_rows(incremental.merge_fact(sources(whole=True), table)) == spark_rows(sources(whole=True).fct_orders)
+
+
+def test_stream_starts_with_lines_only(spark, tiny_dir, scratch_dir):
+    inbox = {name: f"{scratch_dir}/{name}" for name in ("ret_orders", "ret_order_items")}
+    orders, items = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in inbox)
+    orders.limit(0).write.parquet(inbox["ret_orders"])
+    items.write.parquet(inbox["ret_order_items"])
+    static = {name: read_source(spark, name, tiny_dir) for name in STATIC_SOURCES}
+    stream = DailyRevenueStream(
+        spark, *inbox.values(), static, f"{scratch_dir}/out", f"{scratch_dir}/state", f"{scratch_dir}/progress"
+    )
+    stream.start().awaitTermination()
+    orders.write.mode("append").parquet(inbox["ret_orders"])
+    stream.start().awaitTermination()
+    assert spark_rows(stream.result()) == spark_rows(jobs.int_daily_revenue(spark, tiny_dir))
+
+
+def test_returns_audit_flags_each_fault(spark):
+    """Made-up sales and returns: one return per kind of fault, and one that is fine."""
+    items = spark.createDataFrame([(1, 7, 10, 2), (2, 7, 11, 5)], "id long, order_id long, product_id long, quantity long")
+    orders = spark.createDataFrame([(7, dt.datetime(2024, 5, 2, 9))], "id long, order_date timestamp_ntz")
+    returns = spark.createDataFrame(
+        [(1, 1, 10, 2, dt.date(2024, 5, 2)), (2, 1, 10, 1, dt.date(2024, 5, 9)), (3, 2, 99, 1, dt.date(2024, 5, 1)),
+         (4, None, 10, 1, None), (5, 2, 11, None, dt.date(2024, 5, 3))],
+        "id long, order_item_id long, product_id long, quantity long, return_date date",
+    )
+    got = {row[0]: tuple(row)[4:] for row in A.returns_audit(returns, items, orders).collect()}
+    assert got == {
+        1: (2, 3, False, False, False, True), 2: (2, 3, False, False, False, True),
+        3: (5, 1, False, True, True, False), 4: (None, None, True, False, False, False),
+    }
+
+
+def test_negative_subtotals_are_not_compared(spark):
+    orders = spark.createDataFrame([(1, "completed", D("-10.00")), (2, "completed", D("10.00"))], "order_id long, order_status string, subtotal decimal(10,2)")
+    lines = spark.createDataFrame([(1, D("5.00")), (2, D("5.00"))], "order_id long, line_revenue decimal(20,2)")
+    assert [tuple(r) for r in Q.check_subtotal_reconciles(orders, lines).collect()] == [(2, D("10.00"), D("5.00"), 0.5)]
+
+
+def test_sales_count_once_per_tier_row(spark, tiny_dir):
+    """A product id with several tier rows counts its lines once for each."""
+    lines = spark.createDataFrame([(1, 5, 2, D("4.00"))] * 3, "order_id long, product_id long, quantity long, line_revenue decimal(20,2)")
+    for name in I.SALES_DESCRIPTORS[1:-1]:
+        lines = lines.withColumn(name, F.lit("x"))
+    lines = lines.withColumn("line_revenue_after_discount", F.col("line_revenue"))
+    orders = spark.createDataFrame([(1, "completed", dt.datetime(2024, 1, 1))], "order_id long, order_status string, order_date timestamp_ntz")
+    tiers = spark.createDataFrame([(5, "budget"), (5, "budget"), (5, "premium")], "product_id long, price_tier string")
+    got = {r["price_tier"]: (r["total_units_sold"], r["total_revenue"]) for r in I.int_product_sales_summary(lines, orders, tiers).collect()}
+    assert got == {"budget": (12, D("24.00")), "premium": (6, D("12.00"))}
 
 
 def test_approx_unique_customers_within_five_percent(spark, small_dir):

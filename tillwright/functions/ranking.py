@@ -3,18 +3,14 @@
 ``rank() over (order by v desc)`` with no partition key makes Spark move every
 row into one task, and a partition key with a hot value (one category holding
 a third of the catalogue) does the same for that group.  ``rank_values``
-ranks the distinct values instead of the rows, and ``distributed_rank``
-joins those ranks back to the rows:
+ranks the distinct values instead of the rows:
 
 1. count the rows per distinct ``(group, value)`` (partial aggregation first,
    so a value shared by millions of rows is one row after the map side);
-2. if a count shows few enough distinct pairs, rank them with one window
-   over the counts (the size is checked, not assumed);
-3. otherwise range-partition the distinct values in rank order, and within
-   each range partition take the running count of rows before each value;
-4. add, per group, the rows held by earlier range partitions;
-5. join the rank of each distinct value back on the group and the value,
-   null-safe.
+2. range-partition those in rank order and store them with their partition
+   number, so that the later steps see the same partitions;
+3. take the running count of rows before each value within its partition, and
+   add, per group, the rows held by earlier partitions.
 
 A row's rank is 1 + the number of rows of its group ordered strictly before
 it, which is SQL ``rank()``: ties share a rank and leave a gap after them.
@@ -28,43 +24,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Distinct (group, value) pairs one task may rank by itself.
-SINGLE_TASK_LIMIT = 2_000_000
+from tillwright.sources.sinks import ensure_checkpoint_dir
 
 
 def rank_values(
-    df: DataFrame,
-    value: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    descending: bool = True,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    df: DataFrame, value: str, name: str, partition_by: Sequence[str] = (), descending: bool = True
 ) -> DataFrame:
     """The SQL rank of every distinct ``value`` within ``partition_by``.
 
     Returns one row per distinct (group, value): the group columns, the
     value and ``name``.  Descending order puts nulls first and ascending
     order puts them last, as SQL does by default.  Null group keys form their
-    own group.  When there are at most ``single_task_limit`` distinct
-    (group, value) pairs they are ranked by one window over their counts;
-    beyond that (or with a limit of 0) the range-partitioned plan is used.
+    own group.
     """
     keys = list(partition_by)
     v = F.col(value)
     order = v.desc_nulls_first() if descending else v.asc_nulls_last()
+    ensure_checkpoint_dir(df.sparkSession)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rank_n"))
-    if single_task_limit and counts.count() <= single_task_limit:
-        # Few distinct values: one sorted pass over the value counts (not the
-        # rows) is cheaper than range partitioning, and its size is checked.
-        rows_before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            *keys, value,
-            (F.lit(1) + F.coalesce(F.sum("_rank_n").over(rows_before), F.lit(0))).cast("int").alias(name),
-        )
     ranged = counts.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], order).withColumn(
         "_rank_part", F.spark_partition_id()
-    )
+    ).checkpoint()
     before = Window.partitionBy("_rank_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_rank_before", F.coalesce(F.sum("_rank_n").over(before), F.lit(0)))
     part_rows = ranged.groupBy("_rank_part", *keys).agg(F.sum("_rank_n").alias("_rank_part_n"))
@@ -75,32 +55,6 @@ def rank_values(
         F.coalesce(F.sum("_rank_part_n").over(earlier), F.lit(0)).alias("_rank_offset"),
     )
     on_part = [local["_rank_part"] == offsets["_off_part"]] + [local[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys]
-    # Without groups the offsets hold one row per range partition and are
-    # broadcast; with groups they grow with the groups, so adaptive
-    # execution picks the join from their measured size.
-    offsets = offsets if keys else F.broadcast(offsets)
     return local.join(offsets, reduce(lambda a, b: a & b, on_part), "inner").select(
         *keys, value, (F.lit(1) + F.col("_rank_before") + F.col("_rank_offset")).cast("int").alias(name),
     )
-
-
-def distributed_rank(
-    df: DataFrame,
-    value: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    descending: bool = True,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-) -> DataFrame:
-    """Append ``name``: the SQL rank of ``value`` within ``partition_by``.
-
-    The rank of each distinct value is computed by ``rank_values`` and
-    joined back to the rows on the group and the value, null-safe.
-    """
-    keys = list(partition_by)
-    ranks = rank_values(df, value, name, keys, descending, single_task_limit).select(
-        *[F.col(k).alias(f"_rk_{k}") for k in keys], F.col(value).alias("_rk_value"), name,
-    )
-    on_row = [df[k].eqNullSafe(ranks[f"_rk_{k}"]) for k in keys] + [df[value].eqNullSafe(ranks["_rk_value"])]
-    joined = df.join(ranks, reduce(lambda a, b: a & b, on_row), "left")
-    return joined.drop("_rk_value", *[f"_rk_{k}" for k in keys])

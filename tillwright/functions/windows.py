@@ -1,24 +1,15 @@
 """Running and trailing aggregates over one global order without a single-task window.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
-That is fine for a table that follows the calendar, but daily revenue is
-keyed by the raw order timestamp, and every order with a time of day makes
-its own row, so the table grows with the data.  ``running_and_trailing``
-gives the same numbers as ``sum over (rows unbounded preceding)`` and
-``avg over (rows between k preceding and current row)`` while the rows stay
-spread out:
+Daily revenue is keyed by the raw order timestamp, so it grows with the data.
+``running_and_trailing`` gives the same numbers while the rows stay spread out:
 
-1. range-partition the rows on the ordering column and number them within
-   each partition; a window per partition gives local running and trailing
-   sums;
-2. per partition, count the rows and sum the values (one row per partition),
-   and turn those into offsets for the partitions after it (broadcast);
-3. the first ``k`` rows of a partition also need up to ``k`` rows before it:
-   those are among the last ``k`` rows of earlier partitions, a set of at
-   most ``k`` x partitions rows that is broadcast and range-joined to them.
-
-When the input has at most ``single_task_limit`` rows (counted first), the
-plain window is used instead.
+1. range-partition the rows on the ordering column and store them with their
+   partition number, so that every later step sees the same partitions;
+2. turn the row counts and sums of the partitions (one row each) into offsets,
+   which give every row its place in the global order and its running sum;
+3. cut the global order into chunks of equal length, copy the last rows of each
+   chunk into the next, and take the trailing mean with one window per chunk.
 """
 
 from __future__ import annotations
@@ -26,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.ranking import SINGLE_TASK_LIMIT
+from tillwright.sources.sinks import ensure_checkpoint_dir
+
+CHUNK_ROWS = 100_000
 
 
 def running_and_trailing(
@@ -36,7 +29,7 @@ def running_and_trailing(
     trailing_rows: int,
     mean_name: str,
     running_name: str,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Append the trailing mean over this row and ``trailing_rows`` before it, and the running sum.
 
@@ -45,61 +38,29 @@ def running_and_trailing(
     skip null values; the mean is a double, the running sum keeps the
     value's type.
     """
-    key = F.col(order_by).asc_nulls_last()
-    v = F.col(value)
-    if single_task_limit and df.count() <= single_task_limit:
-        ordered = Window.orderBy(key)
-        return df.select(
-            "*",
-            (F.sum(v).over(ordered.rowsBetween(-trailing_rows, 0)).cast("double")
-             / F.count(v).over(ordered.rowsBetween(-trailing_rows, 0)).cast("double")).alias(mean_name),
-            F.sum(v).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).cast(df.schema[value].dataType)
-            .alias(running_name),
-        )
-
-    parted = df.repartitionByRange(key).withColumn("_w_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_w_part").orderBy(key)
-    local = parted.select(
-        "*",
-        F.row_number().over(in_part).alias("_w_idx"),
-        F.sum(v).over(in_part.rowsBetween(Window.unboundedPreceding, 0)).alias("_w_run"),
-        F.sum(v).over(in_part.rowsBetween(-trailing_rows, 0)).alias("_w_tsum"),
-        F.count(v).over(in_part.rowsBetween(-trailing_rows, 0)).alias("_w_tcnt"),
-        F.count(F.lit(1)).over(Window.partitionBy("_w_part")).alias("_w_rows"),
-    )
-    per_part = parted.groupBy("_w_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(v).alias("_s"))
+    if chunk_rows <= trailing_rows:
+        raise ValueError("a chunk must be longer than the trailing window")
+    ensure_checkpoint_dir(df.sparkSession)
+    key, v = F.col(order_by).asc_nulls_last(), F.col(value)
+    stored = df.repartitionByRange(key).withColumn("_w_part", F.spark_partition_id()).checkpoint()
     before = Window.orderBy("_w_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        F.col("_w_part").alias("_o_part"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_rows"),
-        F.sum("_s").over(before).alias("_o_sum"),
-    )
-    placed = local.join(F.broadcast(offsets), local["_w_part"] == offsets["_o_part"], "inner").withColumn(
-        "_w_global", F.col("_o_rows") + F.col("_w_idx")
+    offsets = stored.groupBy("_w_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(v).alias("_s")).select(
+        "_w_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_rows"), F.sum("_s").over(before).alias("_o_sum")
     )
-    tail = placed.where(F.col("_w_rows") - F.col("_w_idx") < trailing_rows).select(
-        F.col("_w_global").alias("_t_global"), F.col(value).alias("_t_value"),
-    )
-    head = placed.where(F.col("_w_idx") <= trailing_rows).select("_w_global", "_w_idx")
-    reach = head.join(
-        F.broadcast(tail),
-        (F.col("_t_global") >= F.col("_w_global") - trailing_rows)
-        & (F.col("_t_global") <= F.col("_w_global") - F.col("_w_idx")),
-        "inner",
-    ).groupBy(F.col("_w_global").alias("_h_global")).agg(
-        F.sum("_t_value").alias("_h_sum"), F.count("_t_value").alias("_h_cnt")
+    in_part = Window.partitionBy("_w_part").orderBy(key)
+    local_sum = F.sum(v).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
+    placed = (
+        stored.withColumn("_w_idx", F.row_number().over(in_part)).withColumn("_w_run", local_sum)
+        .join(offsets, "_w_part")
+        .withColumn("_w_at", F.col("_o_rows") + F.col("_w_idx") - 1)
     )
-    out = placed.join(F.broadcast(reach), placed["_w_global"] == reach["_h_global"], "left")
-    total_sum = F.when(
-        F.col("_w_tsum").isNull() & F.col("_h_sum").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_w_tsum"), F.lit(0)) + F.coalesce(F.col("_h_sum"), F.lit(0)))
-    total_cnt = F.col("_w_tcnt") + F.coalesce(F.col("_h_cnt"), F.lit(0))
-    running = F.when(
-        F.col("_w_run").isNull() & F.col("_o_sum").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_w_run"), F.lit(0)) + F.coalesce(F.col("_o_sum"), F.lit(0)))
-    value_type = df.schema[value].dataType
-    return out.select(
-        *df.columns,
-        (total_sum.cast("double") / F.when(total_cnt > 0, total_cnt).cast("double")).alias(mean_name),
-        running.cast(value_type).alias(running_name),
+    running = F.when(F.col("_w_run").isNull(), F.col("_o_sum")).otherwise(F.col("_w_run") + F.coalesce("_o_sum", F.lit(0)))
+    chunk = F.floor(F.col("_w_at") / chunk_rows)
+    needed_next = F.col("_w_at") % chunk_rows >= chunk_rows - trailing_rows
+    spread = placed.withColumn("_w_chunk", F.explode(F.when(needed_next, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))))
+    trailing = Window.partitionBy("_w_chunk").orderBy("_w_at").rowsBetween(-trailing_rows, 0)
+    mean = F.sum(v).over(trailing).cast("double") / F.nullif(F.count(v).over(trailing), F.lit(0)).cast("double")
+    return (
+        spread.withColumn(mean_name, mean).where(F.col("_w_chunk") == chunk)
+        .select(*df.columns, mean_name, running.cast(df.schema[value].dataType).alias(running_name))
     )

@@ -19,6 +19,7 @@ from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import analyses as A
 from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
+from tillwright.plans.maintenance import current_state
 from tillwright.plans.models import Warehouse
 from tillwright.sources.readers import read_source
 from tillwright.sources.schemas import REPLICATION_COLUMNS, SOURCE_NAMES
@@ -452,3 +453,37 @@ def replicated_source_snapshot(spark: SparkSession, source_dir: str, name: str =
 def snapshot_keys(spark: SparkSession, source_dir: str, name: str = "ret_orders") -> DataFrame:
     """The current-state snapshot of a replicated table, shown by its row key, id and load time."""
     return replicated_source_snapshot(spark, source_dir, name).select("ctid_fivetran_id", "id", "_fivetran_synced")
+
+
+# Shipments and returns -------------------------------------------------------
+
+def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return current_state(read_source(spark, name, source_dir))
+
+
+def shipment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each store should have received of each product, from delivered shipments."""
+    return A.shipment_plan(_current(spark, source_dir, "ret_shipments"), _current(spark, source_dir, "ret_shipment_lines"))
+
+
+def inventory_variance_against_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every store and product whose stock differs from what shipments delivered, largest gap first."""
+    w = _wh(spark, source_dir)
+    return A.inventory_shipment_variance(
+        w.int_inventory_status, None, shipment_plan(spark, source_dir), stores=w.stg_warehouses, products=w.stg_products
+    )
+
+
+def product_defect_rates(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_PARAMS.as_of) -> DataFrame:
+    """Defective units returned per unit sold over the trailing year, per product with its vendor.
+
+    Returns of orders that no longer exist are left out, as their sales are.
+    """
+    w = _wh(spark, source_dir)
+    returns = _current(spark, source_dir, "ret_returns").join(w.stg_orders.select("order_id"), "order_id", "left_semi")
+    return A.product_defect_rates(returns, w.fct_order_items, w.raw("ret_products"), read_source(spark, "ret_vendors", source_dir), as_of)
+
+
+def returns_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns that no sale supports, with the reason."""
+    return A.returns_audit(*(_current(spark, source_dir, name) for name in ("ret_returns", "ret_order_items", "ret_orders")))

@@ -150,13 +150,16 @@ def inventory_shipment_variance(
     product_id: int | None = 20000000000000,
     expected: int | DataFrame = 200,
     include_matched: bool = False,
+    stores: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Stores whose stock of an item differs from what was expected, with the direction.
 
     ``expected`` is either one quantity for every store or a plan with
     ``warehouse_id``, ``product_id`` and ``expected_quantity`` (see
     ``shipment_plan``); against a plan a store or item missing on either side
-    counts as 0 there.  Equal rows appear only with ``include_matched``.
+    counts as 0 there.  ``stores`` and ``products`` (staged) then name what
+    has no stock row.  Equal rows appear only with ``include_matched``.
     """
     stock = int_inventory_status
     if product_id is not None:
@@ -177,6 +180,14 @@ def inventory_shipment_variance(
             F.coalesce("quantity_on_hand", F.lit(0).cast("long")).alias("actual_quantity"),
             F.coalesce("expected_quantity", F.lit(0).cast("long")).cast("long").alias("expected_quantity"),
         )
+        if stores is not None and products is not None:
+            places = fixed_dimension(stores.groupBy("warehouse_id").agg(F.min("warehouse_name").alias("_store"), F.min("city").alias("_city")))
+            items = products.groupBy("product_id").agg(F.min("product_name").alias("_item"))
+            rows = rows.join(places, "warehouse_id", "left").join(items, "product_id", "left").select(
+                "warehouse_id", "product_id", F.coalesce("warehouse_name", "_store").alias("warehouse_name"),
+                F.coalesce("warehouse_city", "_city").alias("warehouse_city"), F.coalesce("product_name", "_item").alias("product_name"),
+                "actual_quantity", "expected_quantity",
+            )
     else:
         rows = stock.where(F.col("quantity_on_hand").isNotNull()).select(
             "warehouse_id", "product_id", "warehouse_name", "warehouse_city", "product_name",
@@ -305,15 +316,48 @@ def revenue_totals_by_model(
     )
 
 
-def approx_daily_unique_customers(int_orders_enriched: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_unique_customers(int_orders_enriched: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Approximate distinct customers per ``order_date`` value of completed orders.
 
-    HyperLogLog++ sketches merge across partitions, so a day with very many
-    orders never gathers its customer ids in one place.  The default error
-    (1% standard deviation) keeps estimates well inside 5% of the exact count.
+    HyperLogLog sketches merge across partitions, so a day with very many
+    orders never gathers its customer ids in one place.  They start sparse, so
+    the many order times with few customers stay small.  The default size
+    (under 1% standard deviation) keeps estimates well inside 5% of the exact
+    count.
     """
     return (
         int_orders_enriched.where(F.col("order_status") == "completed")
         .groupBy("order_date")
-        .agg(F.approx_count_distinct("customer_id", rsd=relative_error).alias("approx_unique_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).alias("approx_unique_customers"))
     )
+
+
+def returns_audit(returns: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Returns that no sale supports, one row per return with at least one flag set.
+
+    Takes the three tables in their current state.  A return is flagged when
+    its line is unknown, names another product, belongs to an order placed
+    after the return, or has more units returned in all than were sold.  A
+    comparison with a missing value flags nothing.
+    """
+    lines = order_items.select(
+        F.col("id").alias("_line"), F.col("product_id").alias("_sold_product"), F.col("order_id").alias("_order"),
+        F.col("quantity").alias("sold_quantity"),
+    )
+    placed = orders.select(F.col("id").alias("_placed"), F.to_date("order_date").alias("_sold_on"))
+    per_line = returns.groupBy(F.col("order_item_id").alias("_returned")).agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("_units"))
+    known = F.col("_line").isNotNull()
+    audited = (
+        returns.join(lines, F.col("order_item_id") == F.col("_line"), "left")
+        .join(placed, F.col("_order") == F.col("_placed"), "left")
+        .join(per_line, F.col("order_item_id") == F.col("_returned"), "left")
+        .select(
+            F.col("id").alias("return_id"), "order_item_id", "product_id", "quantity", "sold_quantity",
+            F.when(known, F.col("_units")).alias("returned_quantity"),
+            F.col("_line").isNull().alias("is_unknown_line"),
+            F.coalesce(F.col("product_id") != F.col("_sold_product"), F.lit(False)).alias("is_wrong_product"),
+            F.coalesce(F.col("return_date") < F.col("_sold_on"), F.lit(False)).alias("is_before_sale"),
+            F.coalesce(known & (F.col("_units") > F.col("sold_quantity")), F.lit(False)).alias("is_over_returned"),
+        )
+    )
+    return audited.where("is_unknown_line OR is_wrong_product OR is_before_sale OR is_over_returned")

@@ -314,17 +314,27 @@ SALES_DESCRIPTORS = (
 def int_product_sales_summary(
     int_order_items_enriched: DataFrame, int_orders_enriched: DataFrame, int_products_enriched: DataFrame
 ) -> DataFrame:
-    """Per-product sales over completed orders, grouped with the product's descriptive columns."""
+    """Per-product sales over completed orders, grouped with the product's descriptive columns.
+
+    Lines are summed per product before they meet the price tiers, so the
+    lines of a best seller are partly summed where they are read.  A product
+    id with several tier rows counts its lines once for each.
+    """
     orders = int_orders_enriched.where(F.col("order_status") == "completed").select(
         F.col("order_id").alias("_o_key"), "order_date",
     )
-    tiers = int_products_enriched.select(F.col("product_id").alias("_pe_key"), "price_tier")
+    tiers = int_products_enriched.groupBy(F.col("product_id").alias("_pe_key"), "price_tier").agg(F.count(F.lit(1)).alias("_tier_rows"))
     lines = int_order_items_enriched.join(orders, int_order_items_enriched["order_id"] == orders["_o_key"], "inner")
-    lines = lines.join(tiers, lines["product_id"] == tiers["_pe_key"], "left")
-    return lines.groupBy(*SALES_DESCRIPTORS).agg(
+    sold = lines.groupBy(*[name for name in SALES_DESCRIPTORS if name != "price_tier"]).agg(
         F.countDistinct("order_id").alias("orders_containing_product"),
         F.sum("quantity").alias("total_units_sold"),
         F.sum("line_revenue").alias("total_revenue"),
         F.sum("line_revenue_after_discount").alias("total_revenue_after_discount"),
         F.max("order_date").alias("last_sold_date"),
     )
+    times = F.coalesce("_tier_rows", F.lit(1))
+    sums = {name: (F.col(name) * times).cast(sold.schema[name].dataType).alias(name)
+            for name in ("total_units_sold", "total_revenue", "total_revenue_after_discount")}
+    return sold.join(tiers, sold["product_id"] == tiers["_pe_key"], "left").select(
+        *SALES_DESCRIPTORS, "orders_containing_product", *sums.values(), "last_sold_date"
+    )

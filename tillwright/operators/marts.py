@@ -32,7 +32,7 @@ from tillwright.functions.expressions import (
     round_half_away,
     safe_divide,
 )
-from tillwright.functions.ranking import SINGLE_TASK_LIMIT, rank_values
+from tillwright.functions.ranking import rank_values
 from tillwright.functions.windows import running_and_trailing
 from tillwright.operators.intermediate import fixed_dimension, order_line_totals
 from tillwright.sources.sinks import ensure_checkpoint_dir
@@ -201,20 +201,14 @@ def dim_products(
     )
 
 
-def agg_daily_revenue(int_daily_revenue: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def agg_daily_revenue(int_daily_revenue: DataFrame) -> DataFrame:
     """Daily revenue with a trailing seven-row mean and a running total, by date.
 
     The daily table is keyed by the raw order timestamp, so it grows with
-    the orders that carry a time of day.  It is stored once in the
-    checkpoint folder, counted, and given its running figures by one window
-    when small or by ``running_and_trailing``'s range-partitioned plan when
-    large.
+    the orders that carry a time of day.  ``running_and_trailing`` keeps the
+    rows spread over many tasks at any size.
     """
-    ensure_checkpoint_dir(int_daily_revenue.sparkSession)
-    daily = int_daily_revenue.checkpoint()
-    out = running_and_trailing(
-        daily, "order_date", "daily_revenue", 6, "revenue_7d_avg", "cumulative_revenue", single_task_limit
-    )
+    out = running_and_trailing(int_daily_revenue, "order_date", "daily_revenue", 6, "revenue_7d_avg", "cumulative_revenue")
     return out.orderBy(F.col("order_date").asc_nulls_last())
 
 
@@ -256,7 +250,7 @@ def agg_product_performance(int_product_sales_summary: DataFrame, int_product_re
     """Sold products ranked by revenue, units and rating, overall and within category.
 
     Ranks are descending, nulls first, with gaps after ties.  They are
-    computed by ``distributed_rank``, which range-partitions the rows instead
+    computed by ``rank_values``, which range-partitions the values instead
     of pulling a whole catalogue (or a whole category) into one task.  The
     grand total for the revenue share is a scalar subquery evaluated once.
     """

@@ -70,8 +70,8 @@ def check_positive_revenue(fct_orders: DataFrame) -> DataFrame:
 def check_subtotal_reconciles(fct_orders: DataFrame, fct_order_items: DataFrame, tol: float | Decimal = 0.01) -> DataFrame:
     """Completed orders whose line revenue differs from the subtotal by more than ``tol`` of it.
 
-    The comparison ``|subtotal - lines| > tol x |subtotal|`` is made in exact
-    decimals; a zero or null subtotal, a null total or an order without lines
+    The comparison ``|subtotal - lines| > tol x subtotal`` is made in exact
+    decimals; a subtotal that is null, zero or negative, a null total or an order without lines
     is never reported.
     """
     lines = fct_order_items.groupBy(F.col("order_id").alias("_l_order_id")).agg(
@@ -82,10 +82,10 @@ def check_subtotal_reconciles(fct_orders: DataFrame, fct_order_items: DataFrame,
     sub, total = F.col("subtotal"), F.col("line_revenue_total")
     gap = F.abs(sub - total)
     tol_lit = F.lit(Decimal(str(tol)))
-    flagged = joined.where((sub != 0) & (gap > tol_lit * F.abs(sub)))
+    flagged = joined.where((sub > 0) & (gap > tol_lit * sub))
     return flagged.select(
         "order_id", "subtotal", "line_revenue_total",
-        (gap.cast("double") / F.abs(sub).cast("double")).alias("pct_discrepancy"),
+        (gap.cast("double") / sub.cast("double")).alias("pct_discrepancy"),
     )
 
 

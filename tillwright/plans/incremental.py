@@ -7,13 +7,17 @@ watermark): new or changed order rows, new or changed lines, and lines of
 products or taxonomy rows that changed, since those joins decide how often
 a line counts.  It recomputes those orders from the current sources with
 the same model code as a full build, and rewrites only the months that hold
-them, before or after.  The watermark is stored next to the table and moved
-only after the table is written, so a merge that stops part-way is simply
-run again; re-applying the same rows gives the same table.
+them, before or after.  Watermarks (one per source) are stored next to the
+table and moved only after it is written, so applied rows are never missed and
+re-applying them gives the same table.  A merge that is stopped while it
+replaces months may leave them incomplete; store the fact anew after that.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +38,9 @@ def _watermark_path(table_path: str) -> str:
 
 
 def synced_through(warehouse: Warehouse, sources: tuple[str, ...]) -> DataFrame:
-    """One row: the latest load time over ``sources``."""
-    parts = [warehouse.raw(s).select("_fivetran_synced") for s in sources]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.agg(F.max("_fivetran_synced").alias("watermark"))
+    """The latest load time of each source: ``source, watermark``."""
+    parts = [warehouse.raw(s).agg(F.max("_fivetran_synced").alias("watermark")).select(F.lit(s).alias("source"), "watermark") for s in sources]
+    return reduce(DataFrame.unionByName, parts)
 
 
 FACT_SOURCES = ("ret_orders", "ret_order_items", "ret_products", "ret_product_subcategories", "ret_product_categories")
@@ -57,18 +58,19 @@ def store_fact(warehouse: Warehouse, table_path: str) -> None:
     synced_through(warehouse, FACT_SOURCES).write.mode("overwrite").parquet(_watermark_path(table_path))
 
 
-def changed_order_ids(warehouse: Warehouse, watermark) -> DataFrame:
+def changed_order_ids(warehouse: Warehouse, watermarks: dict[str, datetime | None]) -> DataFrame:
     """Order ids whose fact row may differ from the stored one: one column ``order_id``.
 
-    ``watermark`` is the load time already applied; the comparison with it
-    is a literal, so it reaches the Parquet reader and row groups synced
-    earlier are skipped by their statistics.
+    ``watermarks`` holds the load time already applied of each source, since
+    sources load at different times.  Rows loaded at that very time are
+    applied again.  The comparison is with a literal, so it reaches the
+    Parquet reader and row groups synced earlier are skipped.
     """
     def after(name: str) -> DataFrame:
-        synced = F.col("_fivetran_synced")
+        synced, watermark = F.col("_fivetran_synced"), watermarks.get(name)
         if watermark is None:
             return warehouse.raw(name).where(synced.isNotNull())
-        return warehouse.raw(name).where(synced > F.lit(watermark))
+        return warehouse.raw(name).where(synced >= F.lit(watermark))
 
     cats = after("ret_product_categories").select(F.col("id").alias("_cat"))
     subs = after("ret_product_subcategories").select(F.col("id").alias("_sub"))
@@ -97,13 +99,17 @@ def merge_fact(warehouse: Warehouse, table_path: str) -> DataFrame:
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
     columns = warehouse.fct_orders.columns
-    # One value, read once: the load time the stored fact is current to.
-    watermark = spark.read.parquet(_watermark_path(table_path)).first()["watermark"]
-    changed = changed_order_ids(warehouse, watermark).checkpoint()
+    # One value per source: the load time the stored fact is current to.
+    watermarks = dict(spark.read.parquet(_watermark_path(table_path)).collect())
+    changed = changed_order_ids(warehouse, watermarks).checkpoint()
     stored = spark.read.parquet(table_path)
-    # Recompute the changed orders with the full-build model; the semi join
-    # is pushed below the line rollup, so only their lines are aggregated.
-    fresh = warehouse.fct_orders.join(changed, "order_id", "left_semi").select(*columns).withColumn(
+
+    def of_changed(name: str) -> DataFrame:
+        rows, key = warehouse.raw(name), {"ret_orders": "id", "ret_order_items": "order_id"}.get(name)
+        return rows.join(changed.withColumnRenamed("order_id", key), key, "left_semi").select(*rows.columns) if key else rows
+
+    # The full-build model over the rows of the changed orders alone.
+    fresh = Warehouse(spark, raw=of_changed).fct_orders.select(*columns).withColumn(
         MONTH_KEY, month_key("order_month")
     )
     old_months = stored.join(changed, "order_id", "left_semi").select(MONTH_KEY)

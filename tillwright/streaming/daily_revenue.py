@@ -143,10 +143,12 @@ class DailyRevenueStream:
         """
         spark = self.spark
         try:
-            stored = spark.read.parquet(path)
-        except AnalysisException:
-            fresh.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-            return spark.read.parquet(path)
+            stored = spark.read.schema(fresh.schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            fresh.write.partitionBy(MONTH).parquet(path)
+            return spark.read.schema(fresh.schema).parquet(path)
         columns = [c for c in fresh.columns if c != MONTH]
         kept = keep(stored.join(F.broadcast(months), MONTH, "left_semi")).select(*columns, MONTH)
         new_parts = kept.unionByName(fresh.select(*columns, MONTH)).checkpoint()
@@ -161,7 +163,7 @@ class DailyRevenueStream:
                 new_parts
             ).checkpoint()
             whole.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(fresh.schema).parquet(path)
 
     # Running ---------------------------------------------------------------
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
