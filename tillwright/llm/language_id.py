@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.text import map_batches
+from tillwright.llm.text import map_batches, parts
 
 ORDER = 4
 EDGE, SPACE = 1, 32
@@ -76,7 +76,7 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
     names = [f"s{i}" for i in range(ORDER)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             langs, texts = np.array(batch["lang"].to_pylist(), object), np.array(batch["text"].to_pylist(), object)
             for lang in sorted(set(langs)):
                 line, starts, ends = symbols(texts[langs == lang].tolist())

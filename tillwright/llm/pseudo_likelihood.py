@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.text import map_batches, utf8
+from tillwright.llm.text import map_batches, parts, utf8
 
 COMMON_WORDS = 223
 LENGTH_CLASSES = 32
@@ -114,7 +114,7 @@ def train_network(docs: DataFrame, words: dict[bytes, int], rounds: int = 2, tra
         def improve(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known, own = shared.value
             seen = 0
-            for batch in batches:
+            for batch in parts(batches):
                 line, starts, ends = token_line(utf8(batch["text"]), known)
                 at = _inner(starts, ends)
                 if len(at):

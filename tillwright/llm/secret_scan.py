@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.text import map_batches, utf8
+from tillwright.llm.text import map_batches, parts, utf8
 
 ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_=-"
 STATES = len(ALPHABET) + 1  # 0 stands for any other character
@@ -68,7 +68,7 @@ def train_string_models(docs: DataFrame, uniform_share: float = 0.5, other_case_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, STATES * STATES), np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             texts = utf8(batch["text"])
             secrets = b"\n".join(text.decode()[start:end].encode() for text in texts for start, _, end in pattern_spans(text))
             totals[0] += np.bincount(_pairs(b"\n".join(texts)), minlength=STATES * STATES)

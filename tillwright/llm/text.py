@@ -11,10 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 HASH_SEED = 42
+# Text that one step holds in memory at a time; a longer text is taken alone.
+PART_BYTES = 1 << 22
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -39,12 +42,21 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.array([xxh64_intdigest(line[a:b], HASH_SEED) for a, b in spans], np.uint64)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PART_BYTES`` of ``text``, so memory doesn't follow the texts' lengths."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+        for start, end in zip([0, *edges], [*edges, batch.num_rows], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
-    """Run ``convert`` on every Arrow batch; it returns the new columns by name, in schema order."""
+    """Run ``convert`` on every part of ``df``, which has a ``text`` column; it returns the new columns by name, in schema order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(convert(batch))
+        for batch in parts(batches):
+            yield pa.RecordBatch.from_pydict(convert(batch))
 
     return df.mapInArrow(run, schema)
