@@ -16,11 +16,9 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = (
-    "ret_warehouses", "ret_product_categories", "ret_product_subcategories", "ret_promotions",
-    "ret_customers", "ret_products", "ret_inventory", "ret_orders", "ret_order_items",
-    "ret_inventory_transactions", "ret_tickets", "ret_product_reviews",
-)
+from tillwright.sources.schemas import AUXILIARY_SCHEMAS, SOURCE_SCHEMAS
+
+TABLES = (*SOURCE_SCHEMAS, *AUXILIARY_SCHEMAS)
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
