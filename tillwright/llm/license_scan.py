@@ -118,9 +118,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     found = []
     for phrase, label in PHRASES.items():
         at = line.find(wanted := b" " + phrase.encode() + b" ")
+        word = counted = 0
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
-            at = line.find(wanted, at + 1)
+            word += line.count(b" ", counted, at)
+            found.append((word, label))
+            counted, at = at, line.find(wanted, at + 1)
     return sorted(found)
 
 
