@@ -16,6 +16,21 @@ from tillwright.llm.queries import documents, tokenizer_file
 from tillwright.sources.sinks import shared_scratch
 
 
+def packed_columns(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, source`` and, in one column ``rest``, every column but the text.
+
+    Columns that happen to be named like an operator's own are safe there.
+    """
+    rest = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", "source", F.struct(*rest).alias("rest"))
+
+
+def unpacked_columns(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns again, with the changed text and its length."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[(new[name] if name in new else F.col("rest")[name]).alias(name) for name in columns])
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     whole = docs.select("text", F.struct("*").alias("doc"))
@@ -24,20 +39,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that others repeat, with their new lengths."""
-    kept = line_dedup.drop_repeated_lines(docs).select("doc_id", "text")
-    return docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return unpacked_columns(line_dedup.drop_repeated_lines(packed_columns(docs), keep=("rest",)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    others = simhash.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    repeated = source_mix.repeat_taken(source_mix.mix_sources(docs))
-    return repeated.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return unpacked_columns(source_mix.repeat_taken(source_mix.mix_sources(packed_columns(docs))), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

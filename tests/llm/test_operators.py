@@ -105,6 +105,13 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
     assert got[15]["text"] == ODD_TEXTS[15]
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    line = "a line that is repeated in full"
+    rows = [(1, f"{line}\nx"), (1, f"{line}\nx"), (1, f"y\n{line}"), (None, f"{line}\nz"), (9, line)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["n_dropped"]) for r in got) == [(0, f"{line}\nz", 0), (1, "x", 1), (1, "x", 1), (1, "y", 1), (9, line, 0)]
+
+
 def test_a_full_line_filter_changes_nothing(spark):
     docs = documents(spark, [f"{SHARED}\nline number {i} of this text\n{'shared by some documents' if i % 3 else ''}" for i in range(200)])
     small, large = (sorted(map(tuple, line_dedup.drop_repeated_lines(docs, filter_bits=bits).collect())) for bits in (1 << 10, 1 << 20))

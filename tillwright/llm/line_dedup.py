@@ -15,10 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
 from tillwright.llm.text import utf8
@@ -86,39 +88,54 @@ def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarra
 
 
 def suspected_lines(docs: DataFrame, min_chars: int, bits: int) -> DataFrame:
-    """``doc_id, key, lines`` of the keys that the second filter holds."""
+    """``doc_id, version, key, lines`` of the keys that the second filter holds."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_key_filter(docs, min_chars, bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, lines = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
+            rows, keys, lines = [], [], []
+            for row, text in enumerate(utf8(batch["text"])):
                 for key, numbers in line_keys(text, min_chars).items():
-                    ids.append(doc_id)
+                    rows.append(row)
                     keys.append(key)
                     lines.append(numbers)
             if keys:
                 at = _probes(keys, bits)
                 seen = ((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1)
-                rows = pa.table({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(keys, pa.binary()), "lines": pa.array(lines, pa.list_(pa.int32()))})
-                yield from rows.filter(pa.array(seen)).combine_chunks().to_batches()
+                owners = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "version")}
+                found = pa.table(owners | {"key": pa.array(keys, pa.binary()), "lines": pa.array(lines, pa.list_(pa.int32()))})
+                yield from found.filter(pa.array(seen)).combine_chunks().to_batches()
 
-    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, key binary, lines array<int>")
+    return docs.select("doc_id", "version", "text").mapInArrow(pick, "doc_id long, version long, key binary, lines array<int>")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 26) -> DataFrame:
-    """``doc_id, text, n_lines, n_dropped``: every document without the lines that others repeat.
+@F.pandas_udf(StringType())
+def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines of the given numbers; null where there are none to drop."""
+
+    def cut(text: str, numbers: np.ndarray) -> str:
+        gone = set(numbers.tolist())
+        return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
+
+    return pd.Series([None if numbers is None else cut(text, numbers) for text, numbers in zip(texts, dropped, strict=True)], dtype=object)
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 26, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, text, n_lines, n_dropped`` and the ``keep`` columns: every document without the lines that others repeat.
 
     A key of at least ``min_chars`` characters found in at least ``min_docs``
     documents loses all its lines, except in the document with the largest
     ``doc_id``, which keeps all of them.  Other lines stay in order, joined by
     newlines.  A null text counts as one empty line and stays null; a document
-    that loses every line has an empty text.  An empty table gives an empty
-    result; other columns are ignored.
+    that loses every line has an empty text.  Rows that share a ``doc_id``
+    count as documents of their own and keep their lines together; rows
+    without one count too but lose nothing.  An empty table gives an empty
+    result; columns outside ``keep`` are ignored.
     """
     if min_docs < 2 or filter_bits % (8 * SEGMENTS):
         raise ValueError(f"min_docs is at least 2 and filter_bits a multiple of {8 * SEGMENTS}")
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # The text's hash tells rows apart that share an id.
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"), *keep)
     path = shared_scratch(docs.sparkSession)
     suspected_lines(narrow, min_chars, filter_bits).write.parquet(path)
     suspects = docs.sparkSession.read.parquet(path)
@@ -129,18 +146,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     dropped = (
         salted.join(keepers, ["key", "salt"])
         .where("doc_id != keeper")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("lines")).alias("dropped"))
+        .groupBy("doc_id", "version")
+        .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped"))
     )
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.filter("lines", lambda _, i: ~F.array_contains("dropped", i))
-    return (
-        narrow.join(dropped.hint("shuffle_hash"), "doc_id", "left")
-        .withColumn("lines", F.when(F.col("dropped").isNotNull(), lines))
-        .select(
-            "doc_id",
-            F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-            (F.length(F.coalesce("text", F.lit(""))) - F.length(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        )
+    filled = F.coalesce("text", F.lit(""))
+    return narrow.join(dropped.hint("shuffle_hash"), ["doc_id", "version"], "left").select(
+        "doc_id",
+        F.coalesce(without_lines(F.when(F.col("dropped").isNotNull(), F.col("text")), "dropped"), "text").alias("text"),
+        (F.length(filled) - F.length(F.replace(filled, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *keep,
     )

@@ -43,7 +43,7 @@ def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, at most three differing bits."""
-    return simhash.near_duplicate_groups(documents(spark, source_dir), shingle_words=3, max_bits=3)
+    return simhash.near_duplicate_groups(documents(spark, source_dir), shingle_words=3, max_bits=3).drop("version")
 
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

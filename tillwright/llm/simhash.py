@@ -40,13 +40,17 @@ def simhash(text: bytes, shingle_words: int = 3) -> str:
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` of every document; a null text counts as empty."""
+    """``doc_id, version, fingerprint`` of every document; a null text counts as empty.
+
+    ``version`` is a hash of the text as it stands, which tells rows apart that share a ``doc_id``.
+    """
 
     def convert(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"doc_id": batch["doc_id"], "fingerprint": [simhash(text, shingle_words) for text in utf8(batch["text"])]}
+        prints = [simhash(text, shingle_words) for text in utf8(batch["text"])]
+        return {"doc_id": batch["doc_id"], "version": batch["version"], "fingerprint": prints}
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(narrow, convert, "doc_id long, fingerprint string")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
+    return map_batches(narrow, convert, "doc_id long, version long, fingerprint string")
 
 
 def _numbers(column: pa.Array) -> np.ndarray:
@@ -119,13 +123,14 @@ def near_fingerprints(prints: DataFrame, max_bits: int = FARTHEST) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = FARTHEST) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every document.
+    """``doc_id, fingerprint, component_id, version`` of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links,
     the document's own without any.  Copies share a fingerprint and are
     searched once.  Null and empty texts have fingerprint zero and form one
-    group.  An empty table gives an empty result; other columns are ignored.
+    group.  Rows without a ``doc_id`` get the group's id too, null if no member
+    has one.  An empty table gives an empty result; other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprint_documents(docs, shingle_words).checkpoint()
@@ -135,4 +140,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     rooted = distinct.withColumn("node", as_number).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "version")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = FARTHEST) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Of rows that share this id and differ in text, the one whose text has the
+    smallest hash stays; of equal rows any one.  Rows without a ``doc_id`` all
+    stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    keepers = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("version").alias("version"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
+    kept = rows.join(keepers, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    return kept.unionByName(rows.where("doc_id IS NULL")).select("doc.*")
