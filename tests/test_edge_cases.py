@@ -23,6 +23,7 @@ from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
 from tillwright.plans import incremental
 from tillwright.plans.models import Warehouse
+from tillwright.sources.month_table import MonthTable
 from tillwright.sources.readers import read_source
 from tillwright.streaming.daily_revenue import STATIC_SOURCES, DailyRevenueStream
 
@@ -231,6 +232,28 @@ def test_merge_finds_orders_behind_a_later_product_load(spark, tiny_dir, scratch
     assert spark_rows(incremental.merge_fact(sources(whole=True), table)) == spark_rows(sources(whole=True).fct_orders)
 
 
+def test_months_stay_whole_when_a_write_is_stopped(spark, scratch_dir, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame(values, "id long, month string")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    path = f"{scratch_dir}/table"
+    MonthTable(spark, path, "month").replace(rows((1, "2024-01"), (2, "2024-02"), (3, "none")), marks={"orders": 5})
+    with monkeypatch.context() as patched:
+        patched.setattr(MonthTable, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            MonthTable(spark, path, "month").replace(rows((9, "2024-02")), ["2024-02"], {"orders": 6})
+    table = MonthTable(spark, path, "month")
+    assert (sorted(map(tuple, table.read().collect())), table.marks) == ([(1, "2024-01"), (2, "2024-02"), (3, "none")], {"orders": 5})
+    table.replace(rows((9, "2024-02")), ["2024-02", "none"], {"orders": 6})
+    table = MonthTable(spark, path, "month")
+    assert (sorted(map(tuple, table.read().collect())), table.marks) == ([(1, "2024-01"), (9, "2024-02")], {"orders": 6})
+    assert [tuple(row) for row in table.read(["2024-01"]).collect()] == [(1, "2024-01")]
+    assert all("month=2024-01" in file for file in table.read(["2024-01"]).inputFiles())
+
+
 def test_stream_starts_with_lines_only(spark, tiny_dir, scratch_dir):
     inbox = {name: f"{scratch_dir}/{name}" for name in ("ret_orders", "ret_order_items")}
     orders, items = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in inbox)
@@ -357,7 +380,7 @@ def test_calendar_parts_do_not_depend_on_the_session_zone(spark):
     assert [r[2] for r in results[0]] == [dt.date(2024, 3, 4), dt.date(2024, 10, 28)]
 
 
-def test_merge_that_empties_a_month_replaces_the_whole_fact(spark, tiny_dir, scratch_dir):
+def test_merge_that_empties_a_month_drops_it(spark, tiny_dir, scratch_dir):
     """An order updated in place moves out of a month it was alone in; the month must vanish."""
     import os
 
@@ -383,10 +406,10 @@ def test_merge_that_empties_a_month_replaces_the_whole_fact(spark, tiny_dir, scr
 
     table = os.path.join(scratch_dir, "fct_orders")
     incremental.store_fact(Warehouse(spark, raw=before), table)
-    assert spark.read.parquet(table).where(F.col(incremental.MONTH_KEY) == "1999-01").count() > 0
+    assert incremental.fact_table(spark, table).read(["1999-01"]).count() > 0
     merged = incremental.merge_fact(Warehouse(spark, raw=after), table)
     assert spark_rows(merged) == spark_rows(Warehouse(spark, raw=after).fct_orders)
-    assert spark.read.parquet(table).where(F.col(incremental.MONTH_KEY) == "1999-01").count() == 0
+    assert incremental.fact_table(spark, table).read().where(F.col(incremental.MONTH_KEY) == "1999-01").count() == 0
 
 
 def test_snapshot_is_idempotent_and_drops_tombstoned_ids(spark, odd_dir):

@@ -7,24 +7,24 @@ watermark): new or changed order rows, new or changed lines, and lines of
 products or taxonomy rows that changed, since those joins decide how often
 a line counts.  It recomputes those orders from the current sources with
 the same model code as a full build, and rewrites only the months that hold
-them, before or after.  Watermarks (one per source) are stored next to the
-table and moved only after it is written, so applied rows are never missed and
-re-applying them gives the same table.  A merge that is stopped while it
-replaces months may leave them incomplete; store the fact anew after that.
+them, before or after.  The watermarks (one per source) become current
+together with the rows, so applied rows are never missed, re-applying them
+gives the same table, and a merge that was stopped is simply run again.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.plans.models import Warehouse
+from tillwright.sources.month_table import MonthTable
 from tillwright.sources.sinks import ensure_checkpoint_dir
 
 MONTH_KEY = "fact_month"
+FACT_SOURCES = ("ret_orders", "ret_order_items", "ret_products", "ret_product_subcategories", "ret_product_categories")
 
 
 def month_key(order_month: Column | str) -> Column:
@@ -33,32 +33,26 @@ def month_key(order_month: Column | str) -> Column:
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("none"))
 
 
-def _watermark_path(table_path: str) -> str:
-    return table_path.rstrip("/") + "_watermark"
-
-
-def synced_through(warehouse: Warehouse, sources: tuple[str, ...]) -> DataFrame:
-    """The latest load time of each source: ``source, watermark``."""
-    parts = [warehouse.raw(s).agg(F.max("_fivetran_synced").alias("watermark")).select(F.lit(s).alias("source"), "watermark") for s in sources]
-    return reduce(DataFrame.unionByName, parts)
-
-
-FACT_SOURCES = ("ret_orders", "ret_order_items", "ret_products", "ret_product_subcategories", "ret_product_categories")
+def synced_through(warehouse: Warehouse) -> dict[str, int | None]:
+    """The latest load time of each source of the fact, in microseconds."""
+    parts = [warehouse.raw(s).agg(F.unix_micros(F.max("_fivetran_synced"))).select(F.lit(s), "*") for s in FACT_SOURCES]
+    return dict(reduce(DataFrame.union, parts).collect())
 
 
-def read_fact(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """The stored fact in its own column order."""
-    return spark.read.parquet(table_path).select(*columns)
+def fact_table(spark: SparkSession, table_path: str) -> MonthTable:
+    """The stored order fact; its marks are the watermarks."""
+    return MonthTable(spark, table_path, MONTH_KEY)
 
 
 def store_fact(warehouse: Warehouse, table_path: str) -> None:
-    """Store the order fact of the current sources and record their watermark."""
-    fact = warehouse.fct_orders
-    fact.withColumn(MONTH_KEY, month_key("order_month")).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table_path)
-    synced_through(warehouse, FACT_SOURCES).write.mode("overwrite").parquet(_watermark_path(table_path))
+    """Store the order fact of the current sources and record their watermarks."""
+    # Taken first: rows that load while the fact is built are applied by the next merge.
+    reached = synced_through(warehouse)
+    fact = warehouse.fct_orders.withColumn(MONTH_KEY, month_key("order_month"))
+    fact_table(warehouse.spark, table_path).replace(fact, marks=reached)
 
 
-def changed_order_ids(warehouse: Warehouse, watermarks: dict[str, datetime | None]) -> DataFrame:
+def changed_order_ids(warehouse: Warehouse, watermarks: dict[str, int | None]) -> DataFrame:
     """Order ids whose fact row may differ from the stored one: one column ``order_id``.
 
     ``watermarks`` holds the load time already applied of each source, since
@@ -70,7 +64,7 @@ def changed_order_ids(warehouse: Warehouse, watermarks: dict[str, datetime | Non
         synced, watermark = F.col("_fivetran_synced"), watermarks.get(name)
         if watermark is None:
             return warehouse.raw(name).where(synced.isNotNull())
-        return warehouse.raw(name).where(synced >= F.lit(watermark))
+        return warehouse.raw(name).where(synced >= F.timestamp_micros(F.lit(watermark)))
 
     cats = after("ret_product_categories").select(F.col("id").alias("_cat"))
     subs = after("ret_product_subcategories").select(F.col("id").alias("_sub"))
@@ -98,40 +92,17 @@ def merge_fact(warehouse: Warehouse, table_path: str) -> DataFrame:
     """
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
-    columns = warehouse.fct_orders.columns
-    # One value per source: the load time the stored fact is current to.
-    watermarks = dict(spark.read.parquet(_watermark_path(table_path)).collect())
-    changed = changed_order_ids(warehouse, watermarks).checkpoint()
-    stored = spark.read.parquet(table_path)
+    table, reached = fact_table(spark, table_path), synced_through(warehouse)
+    changed = changed_order_ids(warehouse, table.marks).checkpoint()
 
     def of_changed(name: str) -> DataFrame:
         rows, key = warehouse.raw(name), {"ret_orders": "id", "ret_order_items": "order_id"}.get(name)
         return rows.join(changed.withColumnRenamed("order_id", key), key, "left_semi").select(*rows.columns) if key else rows
 
     # The full-build model over the rows of the changed orders alone.
-    fresh = Warehouse(spark, raw=of_changed).fct_orders.select(*columns).withColumn(
-        MONTH_KEY, month_key("order_month")
-    )
-    old_months = stored.join(changed, "order_id", "left_semi").select(MONTH_KEY)
-    touched = old_months.unionByName(fresh.select(MONTH_KEY)).distinct().checkpoint()
-    kept = stored.join(F.broadcast(touched), MONTH_KEY, "left_semi").join(changed, "order_id", "left_anti")
-    new_parts = kept.select(*columns, MONTH_KEY).unionByName(fresh).checkpoint()
-    emptied = touched.join(new_parts.select(MONTH_KEY).distinct(), MONTH_KEY, "left_anti").count()
-    if emptied == 0:
-        (new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH_KEY).parquet(table_path))
-    else:
-        # A month lost all its orders: replace the whole table instead, since
-        # a partition-wise overwrite cannot leave a month empty.
-        whole = stored.join(F.broadcast(touched), MONTH_KEY, "left_anti").select(*columns, MONTH_KEY).unionByName(
-            new_parts
-        ).checkpoint()
-        whole.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table_path)
-    synced_through(warehouse, FACT_SOURCES).write.mode("overwrite").parquet(_watermark_path(table_path))
-    return read_fact(spark, table_path, columns)
-
-
-def stored_watermark(spark: SparkSession, table_path: str) -> DataFrame:
-    """The load time up to which the stored fact is current."""
-    return spark.read.parquet(_watermark_path(table_path))
-
+    fresh = Warehouse(spark, raw=of_changed).fct_orders.withColumn(MONTH_KEY, month_key("order_month")).checkpoint()
+    old_months = table.read().join(changed, "order_id", "left_semi").select(MONTH_KEY)
+    touched = [row[0] for row in old_months.union(fresh.select(MONTH_KEY)).distinct().collect()]
+    kept = table.read(touched).join(changed, "order_id", "left_anti")
+    table.replace(kept.unionByName(fresh), touched, reached)
+    return table.read().drop(MONTH_KEY)

@@ -1,0 +1,79 @@
+"""A Parquet table whose months are replaced without ever being incomplete.
+
+New rows go to a folder of their own beside the old ones.  A small file then
+names the folder of every month, and only that file makes them current.  A job
+stopped before it leaves the table as it was; running it again is safe.
+
+Nothing is deleted, so readers that started earlier finish undisturbed.
+Folders that ``in_use`` no longer names can be removed when no reader needs
+them.  One job at a time may write to a table.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSION_COLUMNS = "version long, month string, folder string, row_schema string, marks map<string, long>"
+
+
+class MonthTable:
+    """The table at ``path``, split by the text column ``month`` (``yyyy-MM``).
+
+    ``marks`` are numbers a job keeps with the rows, such as the load times
+    they are current to; they change together with them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, month: str) -> None:
+        self.spark, self.month = spark, month
+        self.rows_path, self.versions_path = f"{path}/rows", f"{path}/versions"
+        self.version, self.in_use, self.row_schema, self.marks = 0, {}, None, {}
+        versions = spark.read.schema(VERSION_COLUMNS).parquet(self.versions_path) if self._exists() else None
+        for row in versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).collect() if versions else ():
+            self.version = row["version"]
+            if row["month"] is None:
+                self.row_schema, self.marks = StructType.fromJson(json.loads(row["row_schema"])), row["marks"]
+            else:
+                self.in_use[row["month"]] = row["folder"]
+
+    def _exists(self) -> bool:
+        try:
+            return bool(self.spark.read.schema(VERSION_COLUMNS).parquet(self.versions_path).head(1))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all months or the given ones; other months' files aren't opened."""
+        if self.row_schema is None:
+            raise ValueError(f"nothing is stored at {self.rows_path}")
+        wanted = self.in_use.keys() if months is None else self.in_use.keys() & set(months)
+        folders = [f"{self.rows_path}/folder={self.in_use[month]}/{self.month}={month}" for month in sorted(wanted)]
+        if not folders:
+            return self.spark.createDataFrame([], self.row_schema)
+        stored = self.spark.read.schema(self.row_schema).option("basePath", self.rows_path).parquet(*folders)
+        return stored.select(*self.row_schema.names)
+
+    def replace(self, rows: DataFrame, months: Iterable[str] | None = None, marks: dict[str, int] | None = None) -> None:
+        """Make ``rows`` all there is of the given months, or of the whole table."""
+        folder = uuid.uuid4().hex
+        written = f"{self.rows_path}/folder={folder}"
+        rows.write.partitionBy(self.month).parquet(written)
+        filled = self.spark.read.schema(rows.schema).parquet(written).select(self.month).distinct().collect()
+        gone = self.in_use.keys() if months is None else set(months)
+        in_use = {month: old for month, old in self.in_use.items() if month not in gone} | {row[0]: folder for row in filled}
+        self._publish(in_use, rows.schema, self.marks if marks is None else marks)
+
+    def _publish(self, in_use: dict[str, str], row_schema: StructType, marks: dict[str, int]) -> None:
+        """Add the next version as one file, which appears whole or not at all."""
+        version = self.version + 1
+        lines = [(version, None, None, row_schema.json(), marks)] + [(version, month, folder, None, None) for month, folder in in_use.items()]
+        self.spark.createDataFrame(lines, VERSION_COLUMNS).coalesce(1).write.mode("append").parquet(self.versions_path)
+        self.version, self.in_use, self.row_schema, self.marks = version, in_use, row_schema, marks

@@ -21,14 +21,15 @@ Each micro-batch then:
    the stored result.
 
 Both writes are recomputed from the stored tables and the batch's state
-update, so a batch retried after a stop rewrites the same rows: nothing is
-counted twice.  After all input is consumed the stored result equals the
+update, and each becomes current as a whole.  A batch retried after a stop
+writes the same rows again: nothing is lost or counted twice.  After all input is consumed the stored result equals the
 batch model over the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import intermediate as I
 from tillwright.operators import staging as S
+from tillwright.sources.month_table import MonthTable
 from tillwright.sources.readers import conform_source
 from tillwright.sources.schemas import declared_schema
 from tillwright.sources.sinks import ensure_checkpoint_dir
@@ -108,7 +110,7 @@ class DailyRevenueStream:
 
     def result(self) -> DataFrame:
         """The stored daily revenue, in the model's column order."""
-        return self.spark.read.parquet(self.output_dir).drop(MONTH)
+        return MonthTable(self.spark, self.output_dir, MONTH).read().drop(MONTH)
 
     # One micro-batch --------------------------------------------------------
     def process(self, updated: DataFrame, batch_id: int) -> None:
@@ -119,14 +121,13 @@ class DailyRevenueStream:
             MONTH, _month_key("order_month")
         ).checkpoint()
         ids = changed.select(F.col("order_id").alias("_changed_id")).checkpoint()
-        months = fresh_rows.select(MONTH).distinct().checkpoint()
-        contributions = self._replace(
+        months = [row[0] for row in fresh_rows.select(MONTH).distinct().collect()]
+        in_months = self._replace(
             self.contributions_dir, fresh_rows,
             lambda stored: stored.join(ids, stored["order_id"] == ids["_changed_id"], "left_anti"),
             months,
         )
         days = fresh_rows.select(F.col("order_date").alias("_day")).distinct().checkpoint()
-        in_months = contributions.join(F.broadcast(months), MONTH, "left_semi")
         on_days = in_months.join(days, in_months["order_date"].eqNullSafe(days["_day"]), "left_semi")
         daily = I.daily_revenue_from_order_totals(on_days.drop(MONTH)).withColumn(MONTH, _month_key("order_month"))
         self._replace(
@@ -135,35 +136,11 @@ class DailyRevenueStream:
             months,
         )
 
-    def _replace(self, path: str, fresh: DataFrame, keep, months: DataFrame) -> DataFrame:
-        """Rewrite the ``months`` partitions of the table at ``path``.
-
-        Each touched month becomes the stored rows ``keep`` retains plus the
-        ``fresh`` rows.  Returns the table as stored afterwards.
-        """
-        spark = self.spark
-        try:
-            stored = spark.read.schema(fresh.schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            fresh.write.partitionBy(MONTH).parquet(path)
-            return spark.read.schema(fresh.schema).parquet(path)
-        columns = [c for c in fresh.columns if c != MONTH]
-        kept = keep(stored.join(F.broadcast(months), MONTH, "left_semi")).select(*columns, MONTH)
-        new_parts = kept.unionByName(fresh.select(*columns, MONTH)).checkpoint()
-        emptied = months.join(new_parts.select(MONTH).distinct(), MONTH, "left_anti").count()
-        if emptied == 0:
-            (new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(path))
-        else:
-            # A month lost all its rows: replace the whole table, since a
-            # partition-wise overwrite cannot leave a month empty.
-            whole = stored.join(F.broadcast(months), MONTH, "left_anti").select(*columns, MONTH).unionByName(
-                new_parts
-            ).checkpoint()
-            whole.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-        return spark.read.schema(fresh.schema).parquet(path)
+    def _replace(self, path: str, fresh: DataFrame, keep: Callable[[DataFrame], DataFrame], months: list[str]) -> DataFrame:
+        """Make the ``months`` of the table at ``path`` the rows that ``keep`` retains and the ``fresh`` ones; returns them as stored."""
+        table = MonthTable(self.spark, path, MONTH)
+        table.replace(keep(table.read(months)).unionByName(fresh) if table.version else fresh, months)
+        return table.read(months)
 
     # Running ---------------------------------------------------------------
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
