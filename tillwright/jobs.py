@@ -487,3 +487,37 @@ def product_defect_rates(spark: SparkSession, source_dir: str, as_of: date = DEF
 def returns_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns that no sale supports, with the reason."""
     return A.returns_audit(*(_current(spark, source_dir, name) for name in ("ret_returns", "ret_order_items", "ret_orders")))
+
+
+# Stock, customers and baskets ------------------------------------------------
+
+def stock_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening and closing stock per product, store and day, worked back from today's count."""
+    return A.stock_ledger(*(_current(spark, source_dir, name) for name in ("ret_inventory", "ret_inventory_transactions")))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance."""
+    return A.products_bought_together(*(_current(spark, source_dir, name) for name in ("ret_orders", "ret_order_items", "ret_products")))
+
+
+def customer_churn_scores(spark: SparkSession, source_dir: str, score_date: date = date(2026, 1, 30), horizon: int = 90) -> DataFrame:
+    """How likely each customer is to place no order in the days after ``score_date``."""
+    from tillwright.operators.churn import customer_churn_scores as scores
+
+    return scores(_current(spark, source_dir, "ret_orders"), score_date, horizon)
+
+
+def source_version_history(spark: SparkSession, source_dir: str, name: str = "ret_orders", history_dir: str | None = None) -> DataFrame:
+    """Every version of a source's rows with the period it was current.
+
+    Adds the source's new versions to the history stored in ``history_dir``
+    (by default a fresh folder below the cluster's checkpoint folder) and
+    returns the whole history.
+    """
+    from tillwright.plans.history import record_versions, version_history
+    from tillwright.sources.sinks import shared_scratch
+
+    source, path = read_source(spark, name, source_dir), f"{history_dir or shared_scratch(spark)}/{name}_versions"
+    record_versions(source, path)
+    return version_history(spark.read.schema(source.schema).parquet(path))

@@ -1,5 +1,6 @@
 """Analyses built on the models: weekly volume, store activity and segments,
-stock against plan, tickets per order, returns, and revenue reconciliation.
+stock against plan and over time, tickets per order, returns, products sold
+together, and revenue reconciliation.
 
 Store-level questions need the order's fulfilling store, which the staged
 orders do not carry; ``store_orders`` reads it from the raw orders with the
@@ -10,12 +11,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.config import EXCLUDED_ORDER_STATUSES
 from tillwright.functions.expressions import flag, not_deleted, safe_divide, week_start
 from tillwright.operators.intermediate import fixed_dimension
+from tillwright.sources.sinks import ensure_checkpoint_dir
 
 
 def orders_by_week(fct_orders: DataFrame) -> DataFrame:
@@ -361,3 +363,70 @@ def returns_audit(returns: DataFrame, order_items: DataFrame, orders: DataFrame)
         )
     )
     return audited.where("is_unknown_line OR is_wrong_product OR is_before_sale OR is_over_returned")
+
+
+def real_orders(orders: DataFrame) -> DataFrame:
+    """Orders with a status other than pending and cancelled, whatever its case and stray blanks."""
+    return orders.where(~F.lower(F.trim("status")).isin(*EXCLUDED_ORDER_STATUSES))
+
+
+def stock_ledger(inventory: DataFrame, movements: DataFrame) -> DataFrame:
+    """Opening and closing stock per product, store and day with a movement.
+
+    Takes both tables in their current state.  Stock is only counted today, so
+    a day's closing is that count less whatever moved on later days.  Movements
+    are summed per day before anything is ordered: a product that moves all
+    the time has at most one row per store and day.  Both levels are null
+    where no stock is counted.
+    """
+    place = ["product_id", "warehouse_id"]
+    counted = inventory.groupBy(*place).agg(F.sum("quantity_on_hand").alias("_counted"))
+    days = (
+        movements.where("product_id IS NOT NULL AND warehouse_id IS NOT NULL AND created_at IS NOT NULL")
+        .groupBy(*place, F.to_date("created_at").alias("movement_date"))
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).alias("units_in"),
+            F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("units_out"),
+        )
+    )
+    later = Window.partitionBy(*place).orderBy(F.desc("movement_date")).rowsBetween(Window.unboundedPreceding, -1)
+    moved_later = F.coalesce(F.sum(F.col("units_in") - F.col("units_out")).over(later), F.lit(0))
+    closing = F.col("_counted") - F.col("_moved_later")
+    return days.withColumn("_moved_later", moved_later).join(counted, place, "left").select(
+        *place, "movement_date", (closing - F.col("units_in") + F.col("units_out")).alias("opening_quantity"),
+        "units_in", "units_out", closing.alias("closing_quantity"),
+    )
+
+
+def products_bought_together(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair of products that shares an order, with how much more often than chance it does.
+
+    Takes the three tables in their current state.  An order's basket is the
+    set of products on its lines.  ``lift`` compares the baskets with both
+    products to what two unrelated products as common as these would share.
+    Baskets are stored once, since pairs, product counts and the total all
+    read them.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    counted = real_orders(orders).select(F.col("id").alias("order_id"))
+    baskets = (
+        order_items.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
+        .join(counted, "order_id", "left_semi").checkpoint()
+    )
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_id_a")
+        .join(baskets.withColumnRenamed("product_id", "product_id_b"), "order_id")
+        .where("product_id_a < product_id_b")
+        .groupBy("product_id_a", "product_id_b").agg(F.count("*").alias("orders_together"))
+    )
+    # Every product in a basket, with its name where it has one.
+    sold = baskets.groupBy("product_id").agg(F.count("*").alias("orders")).join(
+        products.select(F.col("id").alias("product_id"), "name"), "product_id", "left"
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.toDF(f"product_id_{side}", f"orders_{side}", f"product_name_{side}"), f"product_id_{side}")
+    total = baskets.agg(F.count_distinct("order_id").cast("double").alias("_baskets"))
+    lift = F.col("orders_together") * F.col("_baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(total)).select(
+        "product_id_a", "product_id_b", "product_name_a", "product_name_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )

@@ -5,12 +5,11 @@ a tagged load, and merging newly synced rows into a stored fact.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.sources.readers import source_path
+from tillwright.sources.month_table import MonthTable
 from tillwright.sources.schemas import BATCH_TAGGED_SOURCES
 
 
@@ -43,32 +42,33 @@ def write_snapshot(raw: DataFrame, location: str, name: str) -> str:
 
 
 ROLLBACK_SCHEMA = "table_name string, rows_removed bigint, rows_left bigint"
+LOAD_MONTH = "load_month"
 
 
-def rollback_batch(spark: SparkSession, source_dir: str, batch_id: str, target_dir: str,
-                   tables: tuple[str, ...] = BATCH_TAGGED_SOURCES) -> DataFrame:
-    """Write each tagged source without the rows of one load, and count what went.
+def tagged_table(spark: SparkSession, tables_dir: str, name: str) -> MonthTable:
+    """A stored source split by load month, so that undoing a load rewrites only the months it reached."""
+    return MonthTable(spark, os.path.join(tables_dir, name), LOAD_MONTH)
 
-    Rows whose ``demo_batch_id`` equals ``batch_id`` exactly are dropped;
-    every other row, untagged rows included, is kept as it is.  The cleaned
-    tables are written to ``target_dir`` (one Parquet folder per table, the
-    new current version of the sources); the originals are left untouched.
-    Rolling back the same batch again on the output removes nothing.
-    Returns one row per table with the rows removed and the rows left, read
-    back from the written tables.
+
+def store_tagged_table(raw: DataFrame, tables_dir: str, name: str) -> None:
+    """Store a source as ``rollback_batch`` takes it."""
+    tagged_table(raw.sparkSession, tables_dir, name).replace(raw.withColumn(LOAD_MONTH, F.date_format("_fivetran_synced", "yyyy-MM")))
+
+
+def rollback_batch(spark: SparkSession, tables_dir: str, batch_id: str, tables: tuple[str, ...] = BATCH_TAGGED_SOURCES) -> DataFrame:
+    """Remove the rows of one load from the stored tables, and count what went.
+
+    Rows whose ``demo_batch_id`` equals ``batch_id`` exactly go; every other
+    row, untagged rows included, stays as it is.  Each table changes as a
+    whole, and a second run removes nothing.  Returns one row per table with
+    the rows removed and the rows left.
     """
     counts = []
     for name in tables:
-        raw = spark.read.parquet(source_path(source_dir, name))
-        tag = F.col("demo_batch_id")
-        kept = raw.where(~tag.eqNullSafe(F.lit(batch_id)))
-        out = source_path(target_dir, name)
-        kept.write.mode("errorifexists").parquet(out)
-        before = raw.agg(F.count(F.lit(1)).alias("_before"))
-        after = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("rows_left"))
-        counts.append(before.crossJoin(after).select(
-            F.lit(name).alias("table_name"),
-            (F.col("_before") - F.col("rows_left")).alias("rows_removed"),
-            "rows_left",
-        ))
-    return reduce(DataFrame.unionByName, counts)
+        table = tagged_table(spark, tables_dir, name)
+        tagged = F.col("demo_batch_id").eqNullSafe(F.lit(batch_id))
+        found = dict(table.read().where(tagged).groupBy(LOAD_MONTH).count().collect())
+        if found:
+            table.replace(table.read(found).where(~tagged), found)
+        counts.append((name, sum(found.values()), table.read().count()))
+    return spark.createDataFrame(counts, ROLLBACK_SCHEMA)
