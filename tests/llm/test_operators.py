@@ -139,6 +139,12 @@ def test_random_strings_are_found_without_a_pattern(spark):
     assert not any(got.values())
 
 
+def test_long_numbers_are_no_secrets(spark):
+    # A made-up card number, the only digits in the corpus.
+    got = secret_scan.scan_secrets(documents(spark, [PROSE] * 40 + ["card 4916275083194628", "card 4916-2750-8319-4628"])).collect()
+    assert not any(row["secrets"] for row in got)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the of and with house water green morning".split(), "de": "der und nicht haus wasser grün morgen straße".split(), "fr": "le et dans maison eau très matin où".split()}
     draw = random.Random(2)

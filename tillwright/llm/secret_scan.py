@@ -32,6 +32,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_HINTS = (b"password", b"passwd", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+LETTER = re.compile(rb"[A-Za-z]")
 
 Span = tuple[int, int, int]
 
@@ -99,7 +100,11 @@ def train_string_models(docs: DataFrame, uniform_share: float = 0.5, other_case_
 
 
 def random_spans(texts: list[bytes], ratio: np.ndarray, min_chars: int, min_ratio: float) -> Iterator[tuple[int, int, int]]:
-    """``(text number, start, end)`` in bytes of the runs of key characters that look random."""
+    """``(text number, start, end)`` in bytes of the runs of key characters that look random.
+
+    Runs without a letter are numbers, such as those of cards and phones, and
+    are left out.
+    """
     data = b"\n".join(texts) + b"\n"
     inside = CODES[np.frombuffer(data, np.uint8)] > 0
     edges = np.flatnonzero(np.diff(inside, prepend=False))
@@ -111,6 +116,8 @@ def random_spans(texts: list[bytes], ratio: np.ndarray, min_chars: int, min_rati
         likely = sums[ends] - sums[starts] >= min_ratio
         firsts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         for start, end in zip(starts[likely].tolist(), ends[likely].tolist(), strict=True):
+            if not LETTER.search(data, start, end):
+                continue
             number = int(np.searchsorted(firsts, start, "right")) - 1
             yield number, start - int(firsts[number]), end - int(firsts[number])
 
