@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import analyses as A
+from tillwright.operators import intermediate as I
 from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
 from tillwright.plans.maintenance import current_state
 from tillwright.plans.models import Warehouse
 from tillwright.sources.readers import read_source
 from tillwright.sources.schemas import REPLICATION_COLUMNS, SOURCE_NAMES
+from tillwright.sources.sinks import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -358,21 +360,29 @@ def customer_store_activity(spark: SparkSession, source_dir: str, days: int = 18
     return A.customer_store_activity(_windowed_store_orders(w, days, anchor))
 
 
+def _category_activity(w: Warehouse, windowed: DataFrame) -> DataFrame:
+    """Category activity of the orders in the window; only their lines meet products."""
+    lines = w.stg_order_items.join(windowed.select("order_id"), "order_id", "left_semi")
+    enriched = I.int_order_items_enriched(lines, w.stg_products, w.stg_product_subcategories, w.stg_product_categories)
+    return A.customer_store_category_activity(windowed, enriched)
+
+
 def customer_store_category_activity(spark: SparkSession, source_dir: str, days: int = 180, anchor=None) -> DataFrame:
     """Per customer, store and category: distinct orders in a trailing window."""
     w = _wh(spark, source_dir)
-    return A.customer_store_category_activity(_windowed_store_orders(w, days, anchor), w.int_order_items_enriched)
+    ensure_checkpoint_dir(spark)
+    return _category_activity(w, _windowed_store_orders(w, days, anchor).checkpoint())
 
 
 def customer_segments(spark: SparkSession, source_dir: str, days: int = 180, anchor=None) -> DataFrame:
-    """Customer-store pairs tagged VIP, Big spender or Category-loyal."""
+    """Customer-store pairs tagged VIP, Big spender or Category-loyal.
+
+    The orders of the window are stored once, since every segment reads them.
+    """
     w = _wh(spark, source_dir)
-    windowed = _windowed_store_orders(w, days, anchor)
-    return A.customer_segments(
-        A.customer_store_activity(windowed),
-        A.customer_store_category_activity(windowed, w.int_order_items_enriched),
-        w.stg_warehouses,
-    )
+    ensure_checkpoint_dir(spark)
+    windowed = _windowed_store_orders(w, days, anchor).checkpoint()
+    return A.customer_segments(A.customer_store_activity(windowed), _category_activity(w, windowed), w.stg_warehouses)
 
 
 def inventory_shipment_variance(

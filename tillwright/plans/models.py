@@ -261,14 +261,6 @@ STORED_MARTS: tuple[tuple[str, str], ...] = (
     ("agg_promotion_performance", "marketing"),
 )
 
-STAGING_MODEL_NAMES = tuple(S.STAGING_MODELS)
-INTERMEDIATE_MODEL_NAMES = (
-    "int_orders_enriched", "int_order_items_enriched", "int_products_enriched",
-    "int_customer_order_summary", "int_customer_cohorts", "int_customer_support_summary",
-    "int_daily_revenue", "int_inventory_status", "int_product_reviews_summary",
-    "int_product_sales_summary",
-)
-
 # Each model and the models (or raw sources) it reads.
 MODEL_PARENTS: dict[str, tuple[str, ...]] = {
     **{f"stg_{s}": (f"ret_{s}",) for s in (
