@@ -191,6 +191,17 @@ def test_fluent_texts_score_above_shuffled_ones():
     assert good > bad / 3
 
 
+def test_every_word_counts_towards_fluency(spark):
+    common = [" ".join(f"c{i:03}" for i in range(pseudo_likelihood.COMMON_WORDS))] * 9
+    texts = [*common, "c001 house c002", "c001 mouse c002", *["house"] * 5, None]
+    # With the second share, every word is joined with the table of counts.
+    for share in (pseudo_likelihood.FREQUENT_SHARE, 1.0):
+        rows = pseudo_likelihood.score_documents(documents(spark, texts), frequent_share=share).orderBy("doc_id").collect()
+        assert [row["n_words"] for row in rows[8:]] == [pseudo_likelihood.COMMON_WORDS, 3, 3, 1, 1, 1, 1, 1, 0]
+        assert rows[9]["log_likelihood"] - rows[10]["log_likelihood"] == pytest.approx(np.log(6))
+        assert (rows[-1]["log_likelihood"], rows[-1]["mean_log_likelihood"]) == (0, None)
+
+
 def test_quality_measures_and_ablations(spark):
     stuttered = " ".join(word for word in PROSE.split() for _ in range(3))
     texts = [PROSE, "few words", "one two three four five six " * 5, " ".join(f"{word}###" for word in PROSE.split()), stuttered]

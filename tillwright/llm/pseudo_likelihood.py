@@ -1,8 +1,11 @@
 """Fluency of documents by masked pseudo-likelihood.
 
 A small network predicts every word from the words on both sides; the summed
-log-probabilities score a document.  Words are the commonest of the corpus,
-counted over all documents, and length classes for the rest.  Training spreads
+log-probabilities score a document.  The network knows the commonest words of
+the corpus and length classes for the rest.  A word of a class also counts with
+its probability within the class, taken from the word counts of the whole
+corpus.  Tasks hold the counts of frequent words; all other words are joined
+with the table of counts, which grows with the vocabulary.  Training spreads
 over the corpus: every task improves its own copy of the network on its share
 of the documents, and the copies are averaged after each round.
 """
@@ -18,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.text import map_batches, parts, utf8
+from tillwright.llm.text import parts, utf8
+from tillwright.sources.sinks import ensure_checkpoint_dir
 
 COMMON_WORDS = 223
 LENGTH_CLASSES = 32
@@ -27,23 +31,43 @@ TOKENS = 1 + COMMON_WORDS + LENGTH_CLASSES
 AROUND = (-2, -1, 1, 2)
 WIDTH = 24
 CHUNK = 4096
+# Words with more than this share of all words are frequent, so no word that is joined weighs down a task.
+FREQUENT_SHARE = 2**-18
 
 Network = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def common_words(docs: DataFrame, size: int = COMMON_WORDS) -> dict[bytes, int]:
-    """The most frequent lower-case words of the whole corpus, numbered from 1; ties by word."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each lower-case word stands in the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(chain.from_iterable(text.lower().split() for text in utf8(batch["text"])))
             yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
-    totals = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "word").limit(size).collect()
+    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def common_words(counts: DataFrame, size: int = COMMON_WORDS) -> dict[bytes, int]:
+    """The most frequent words, numbered from 1; ties by word."""
+    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
     return {bytes(row["word"]): number for number, row in enumerate(top, 1)}
 
 
+def class_chances(counts: DataFrame, words: dict[bytes, int], frequent_share: float = FREQUENT_SHARE) -> tuple[dict[bytes, float], np.ndarray]:
+    """Log-probability of each frequent word within its length class, 0 for ``words``; log of the words per class."""
+    size = F.least(F.length("word"), F.lit(LENGTH_CLASSES))
+    totals = np.zeros(LENGTH_CLASSES + 1)
+    for length, n in counts.groupBy(size).agg(F.sum("n")).collect():
+        totals[length] = n
+    frequent = {bytes(word): n for word, n in counts.where(F.col("n") > frequent_share * float(totals.sum())).collect()}
+    for word, n in counts.where(F.col("word").isin([bytearray(word) for word in words])).collect() if words else ():
+        totals[min(len(word), LENGTH_CLASSES)] -= n
+    logs = np.log(np.maximum(totals, 1))
+    chances = {word: float(np.log(n) - logs[min(len(word), LENGTH_CLASSES)]) for word, n in frequent.items()}
+    return chances | dict.fromkeys(words, 0.0), logs
+
+
 def token_line(texts: list[bytes], words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts as one array of tokens with two outside tokens around each; where each begins and ends."""
     listed = [text.lower().split() for text in texts]
@@ -153,7 +177,7 @@ def log_likelihoods(network: Network, words: dict[bytes, int], texts: list[bytes
     return sums[ends] - sums[starts], ends - starts
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, train_share: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, train_share: float = 0.1, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document.
 
     The network is trained on the documents themselves.  Null and empty texts
@@ -161,13 +185,35 @@ def score_documents(docs: DataFrame, rounds: int = 2, train_share: float = 0.1)
     result; other columns are ignored.
     """
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    words = common_words(narrow)
-    shared = docs.sparkSession.sparkContext.broadcast((words, train_network(narrow, words, rounds, train_share)))
-
-    def convert(batch: pa.RecordBatch) -> dict[str, object]:
-        known, network = shared.value
-        total, sizes = log_likelihoods(network, known, utf8(batch["text"]))
-        return {"doc_id": batch["doc_id"], "n_words": sizes, "log_likelihood": total}
-
-    scored = map_batches(narrow, convert, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = word_counts(narrow).checkpoint()
+    words = common_words(counts)
+    network = train_network(narrow, words, rounds, train_share)
+    shared = docs.sparkSession.sparkContext.broadcast((words, network, *class_chances(counts, words, frequent_share)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document, under a key of its own that is no word, and one for each of its words still to be joined."""
+        numbers, network, chances, class_logs = shared.value
+        for batch in parts(batches):
+            texts, rows = utf8(batch["text"]), batch["row"].to_pylist()
+            total, sizes = log_likelihoods(network, numbers, texts)
+            owners, rare, repeats = [], [], []
+            for i, text in enumerate(texts):
+                for word, times in Counter(text.lower().split()).items():
+                    chance = chances.get(word)
+                    if chance is None:
+                        chance = -class_logs[min(len(word), LENGTH_CLASSES)]
+                        owners.append(rows[i])
+                        rare.append(word)
+                        repeats.append(times)
+                    total[i] += times * chance
+            keys = pa.array([b" %d" % row for row in rows], pa.binary())
+            yield pa.RecordBatch.from_pydict({"row": batch["row"], "word": keys, "times": np.zeros(len(rows), np.int64), "doc_id": batch["doc_id"], "n_words": sizes, "known": total})
+            none = pa.nulls(len(rare), pa.int64())
+            yield pa.RecordBatch.from_pydict({"row": pa.array(owners, pa.int64()), "word": pa.array(rare, pa.binary()), "times": pa.array(repeats, pa.int64()), "doc_id": none, "n_words": none, "known": np.zeros(len(rare))})
+
+    numbered = narrow.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    scored = numbered.mapInArrow(score, "row long, word binary, times long, doc_id long, n_words long, known double")
+    log_chance = F.col("known") + F.col("times") * F.coalesce(F.ln("n"), F.lit(0.0))
+    whole = scored.join(counts, "word", "left").groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(log_chance).alias("log_likelihood"))
+    return whole.select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))
