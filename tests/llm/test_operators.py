@@ -202,6 +202,13 @@ def test_every_word_counts_towards_fluency(spark):
         assert (rows[-1]["log_likelihood"], rows[-1]["mean_log_likelihood"]) == (0, None)
 
 
+def test_every_document_trains_the_network(spark):
+    for text in ("a b", "c d", "e f", "g h"):
+        docs = documents(spark, [text])
+        trained = pseudo_likelihood.train_network(docs, {word: i for i, word in enumerate(text.encode().split(), 1)}, rounds=1)
+        assert trained[2].any()
+
+
 def test_quality_measures_and_ablations(spark):
     stuttered = " ".join(word for word in PROSE.split() for _ in range(3))
     texts = [PROSE, "few words", "one two three four five six " * 5, " ".join(f"{word}###" for word in PROSE.split()), stuttered]

@@ -6,8 +6,8 @@ the corpus and length classes for the rest.  A word of a class also counts with
 its probability within the class, taken from the word counts of the whole
 corpus.  Tasks hold the counts of frequent words; all other words are joined
 with the table of counts, which grows with the vocabulary.  Training spreads
-over the corpus: every task improves its own copy of the network on its share
-of the documents, and the copies are averaged after each round.
+over the whole corpus: every task improves its own copy of the network on its
+documents, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ OUTSIDE = 0  # token beyond a document's ends
 TOKENS = 1 + COMMON_WORDS + LENGTH_CLASSES
 AROUND = (-2, -1, 1, 2)
 WIDTH = 24
-CHUNK = 4096
+CHUNK = 512
 # Words with more than this share of all words are frequent, so no word that is joined weighs down a task.
 FREQUENT_SHARE = 2**-18
 
@@ -88,30 +88,38 @@ def new_network(seed: int = 0) -> Network:
     return vectors, draw.normal(0, 0.1, (WIDTH, TOKENS)).astype(np.float32), np.zeros(TOKENS, np.float32)
 
 
-def _forward(network: Network, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden state and log-probabilities of every token at the given places."""
+def _around(line: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Rows of the word vectors that the neighbours of the given places use, one neighbouring place after the other."""
+    return np.concatenate([line[at + step] + place * TOKENS for place, step in enumerate(AROUND)])
+
+
+def _forward(network: Network, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden state and the scores of every token, whose softmax are the probabilities."""
     vectors, out, bias = network
-    hidden = vectors[0][line[at + AROUND[0]]]
-    for place, step in enumerate(AROUND[1:], 1):
-        hidden += vectors[place][line[at + step]]
+    hidden = vectors.reshape(-1, WIDTH).take(rows, axis=0).reshape(len(AROUND), -1, WIDTH).sum(axis=0)
     np.tanh(hidden, out=hidden)
-    scores = hidden @ out + bias
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores = hidden @ out
+    scores += bias
+    return hidden, scores
 
 
 def train_on(network: Network, line: np.ndarray, at: np.ndarray, rate: float = 0.5, batch: int = 256) -> Network:
     """One pass of gradient steps over the places ``at``, in shuffled order."""
     vectors, out, bias = (part.copy() for part in network)
+    cells = np.arange(vectors.size).reshape(-1, WIDTH)
     for places in np.array_split(np.random.default_rng(0).permutation(at), max(1, len(at) // batch)):
-        hidden, logs = _forward((vectors, out, bias), line, places)
-        error = np.exp(logs)
-        error[np.arange(len(places)), line[places]] -= 1
-        error *= rate / len(places)
+        rows = _around(line, places)
+        hidden, error = _forward((vectors, out, bias), rows)
+        np.exp(error, out=error)
+        step = rate / len(places)
+        error *= step / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(places)), line[places]] -= step
         back = (error @ out.T) * (1 - hidden * hidden)
         out -= hidden.T @ error
         bias -= error.sum(axis=0)
-        for place, step in enumerate(AROUND):
-            np.subtract.at(vectors[place], line[places + step], back)
+        # Sums the steps of rows that occur more than once.
+        steps = np.bincount(cells.take(rows, axis=0).ravel(), np.tile(back.ravel(), len(AROUND)), vectors.size)
+        vectors -= steps.reshape(vectors.shape).astype(np.float32)
     return vectors, out, bias
 
 
@@ -121,14 +129,13 @@ def _inner(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
 
 
-def train_network(docs: DataFrame, words: dict[bytes, int], rounds: int = 2, train_share: float = 0.1) -> Network:
-    """Network trained on a fixed share of the documents, which grows with the corpus.
+def train_network(docs: DataFrame, words: dict[bytes, int], rounds: int = 2) -> Network:
+    """Network trained on all documents.
 
     Each round sends the network to all tasks and averages what they return,
     weighted by tokens.  Averages are formed in groups first, so the driver
     gets a fixed number of networks.
     """
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1000)) < round(1000 * train_share)).select("text")
     network = new_network()
     shapes = [part.shape for part in network]
     cuts = np.cumsum([part.size for part in network])[:-1]
@@ -157,7 +164,7 @@ def train_network(docs: DataFrame, words: dict[bytes, int], rounds: int = 2, tra
                 yield pa.RecordBatch.from_pydict({"n": [seen], "weights": [(total / seen).astype(np.float32).tobytes()]})
 
         schema = "n long, weights binary"
-        means = chosen.mapInArrow(improve, schema).repartition(8).mapInArrow(average, schema).collect()
+        means = docs.select("text").mapInArrow(improve, schema).repartition(8).mapInArrow(average, schema).collect()
         if not means:
             break
         mean = np.average([np.frombuffer(bytes(row["weights"]), np.float32) for row in means], axis=0, weights=[row["n"] for row in means])
@@ -171,13 +178,14 @@ def log_likelihoods(network: Network, words: dict[bytes, int], texts: list[bytes
     at = _inner(starts, ends)
     sums = np.zeros(len(line) + 1)
     for places in (at[i : i + CHUNK] for i in range(0, len(at), CHUNK)):
-        _, logs = _forward(network, line, places)
-        sums[places + 1] = logs[np.arange(len(places)), line[places]]
+        _, scores = _forward(network, _around(line, places))
+        own = scores[np.arange(len(places)), line[places]]
+        sums[places + 1] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
     np.cumsum(sums, out=sums)
     return sums[ends] - sums[starts], ends - starts
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, train_share: float = 0.1, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document.
 
     The network is trained on the documents themselves.  Null and empty texts
@@ -188,7 +196,7 @@ def score_documents(docs: DataFrame, rounds: int = 2, train_share: float = 0.1,
     ensure_checkpoint_dir(docs.sparkSession)
     counts = word_counts(narrow).checkpoint()
     words = common_words(counts)
-    network = train_network(narrow, words, rounds, train_share)
+    network = train_network(narrow, words, rounds)
     shared = docs.sparkSession.sparkContext.broadcast((words, network, *class_chances(counts, words, frequent_share)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
