@@ -10,7 +10,7 @@ import pytest
 from tillwright import jobs
 from tillwright.operators.sql import reference_sql
 
-JOB_FOR = {"read_source_typed": jobs.source_replication_columns, "replicated_source_snapshot": jobs.snapshot_keys}
+JOB_FOR = {"replicated_source_snapshot": jobs.snapshot_keys}
 PLANNED = sorted(n for n in reference_sql() if n not in ("replicated_source_snapshot", "inventory_shipment_variance"))
 
 

@@ -12,7 +12,6 @@ SQL = reference_sql()
 
 # Jobs whose registered view differs from the job of the same name.
 JOB_FOR = {
-    "read_source_typed": jobs.source_replication_columns,
     "replicated_source_snapshot": jobs.snapshot_keys,
 }
 
