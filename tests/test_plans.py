@@ -10,7 +10,6 @@ import pytest
 from tillwright import jobs
 from tillwright.operators.sql import reference_sql
 
-JOB_FOR = {"replicated_source_snapshot": jobs.snapshot_keys}
 PLANNED = sorted(n for n in reference_sql() if n not in ("replicated_source_snapshot", "inventory_shipment_variance"))
 
 
@@ -23,7 +22,7 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_and_no_cartesian_product(spark, tiny_dir, name):
-    plan = physical_plan((JOB_FOR.get(name) or getattr(jobs, name))(spark, tiny_dir))
+    plan = physical_plan(getattr(jobs, name)(spark, tiny_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan
 

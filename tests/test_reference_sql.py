@@ -10,18 +10,13 @@ from tillwright.operators.sql import reference_sql
 
 SQL = reference_sql()
 
-# Jobs whose registered view differs from the job of the same name.
-JOB_FOR = {
-    "replicated_source_snapshot": jobs.snapshot_keys,
-}
-
 
 def job(name):
-    return JOB_FOR.get(name) or getattr(jobs, name)
+    return getattr(jobs, name)
 
 
 def test_every_reference_has_a_job():
-    missing = [n for n in SQL if not callable(JOB_FOR.get(n) or getattr(jobs, n, None))]
+    missing = [n for n in SQL if not callable(getattr(jobs, n, None))]
     assert not missing
 
 

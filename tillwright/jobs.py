@@ -455,11 +455,6 @@ def replicated_source_snapshot(spark: SparkSession, source_dir: str, name: str =
     return spark.read.parquet(path)
 
 
-def snapshot_keys(spark: SparkSession, source_dir: str, name: str = "ret_orders") -> DataFrame:
-    """The current-state snapshot of a replicated table, shown by its row key, id and load time."""
-    return replicated_source_snapshot(spark, source_dir, name).select("ctid_fivetran_id", "id", "_fivetran_synced")
-
-
 # Shipments and returns -------------------------------------------------------
 
 def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -133,9 +133,6 @@ COLUMN_ALIASES: dict[str, dict[str, tuple[str, ...]]] = {
     "ret_products": {"brand": ("brand_name",)},
 }
 
-# Columns every replicated table carries, in declared order.
-REPLICATION_COLUMNS: tuple[str, ...] = ("ctid_fivetran_id", "id", "_fivetran_deleted", "_fivetran_synced")
-
 # The twelve sources in the order the build reads them.
 SOURCE_NAMES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
