@@ -131,6 +131,17 @@ def test_sketches_estimate_containment():
     assert [sketches.containment_of(a, b) for a, b in (("", ""), ("", "00000001"))] == [1.0, 0.0]
 
 
+def test_short_texts_are_found_inside_long_ones():
+    words = [f"w{i}" for i in range(3000)]
+    whole = sketches.sketch(" ".join(words))
+    for size, least in ((5, 0.4), (20, 0.99)):
+        shares = [sketches.containment_of(sketches.sketch(" ".join(words[i : i + size])), whole) for i in range(0, 2900, 10)]
+        assert set(shares) <= {1.0, None}
+        assert shares.count(1.0) >= least * len(shares)
+    for i in range(0, 2900, 10):
+        assert sketches.merge(sketches.sketch(" ".join(words[i : i + 5])), whole) == whole
+
+
 def test_random_strings_are_found_without_a_pattern(spark):
     texts = [PROSE, "internationalisation of configuration_file_names"] * 40 + [f"see {SECRET} there", f"token = '{SECRET}'"]
     got = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}

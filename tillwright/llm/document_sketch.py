@@ -15,19 +15,25 @@ from pyspark.sql.types import DoubleType, StringType
 from tillwright.llm.text import shingle_hashes
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1 / 8
+KEPT_SHARE = 1 / 2
 DIGITS = 8
 
 
+def _below(hashes: np.ndarray) -> int:
+    """How many of the ascending hashes lie below the fraction."""
+    return int(np.searchsorted(hashes, KEPT_SHARE * 2**32))
+
+
 def sketch(text: str | None) -> str:
     """The kept hashes in ascending order, eight hex digits each.
 
     Hashes are the upper halves of XXH64 over five lower-case words.  A text
-    whose hashes all lie above the fraction keeps its smallest one.  Null
+    whose hashes all lie above the fraction keeps its smallest one, which only
+    tells it from other such texts.  Null
     texts and texts without words have the empty fingerprint.
     """
     hashes = np.unique(shingle_hashes((text or "").encode().lower().split(), SHINGLE_WORDS) >> np.uint64(32))
-    kept = hashes[: max(1, int(np.searchsorted(hashes, KEPT_SHARE * 2**32)))]
+    kept = hashes[: max(1, _below(hashes))]
     return kept.astype(">u4").tobytes().hex()
 
 
@@ -37,19 +43,23 @@ def _hashes(fingerprint: str) -> np.ndarray:
 
 def merge(one: str, other: str) -> str:
     """Fingerprint of two texts taken together."""
-    return np.union1d(_hashes(one), _hashes(other)).astype(">u4").tobytes().hex()
+    hashes = np.union1d(_hashes(one), _hashes(other))
+    return hashes[: max(1, _below(hashes))].astype(">u4").tobytes().hex()
 
 
-def containment_of(one: str, other: str) -> float:
+def containment_of(one: str, other: str) -> float | None:
     """Estimated share of the smaller text's shingles that the other text has.
 
     Equal fingerprints give 1, also empty ones; an empty and a filled one give 0.
+    None where a text has no hash below the fraction, so nothing can be told.
     """
     if one == other:
         return 1.0
     if not one or not other:
         return 0.0
-    a, b = _hashes(one), _hashes(other)
+    a, b = (hashes[: _below(hashes)] for hashes in (_hashes(one), _hashes(other)))
+    if not len(a) or not len(b):
+        return None
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
