@@ -280,11 +280,19 @@ def test_license_blocks_equal_every_window():
         words[at:at] = kept
         for t in templates:
             fullest = max((len(t.words.intersection(words[i : i + t.span])) for i in range(len(words))), default=0)
-            found = license_scan.best_block(words, t)
+            found = max(license_scan.notice_blocks(words, t), key=lambda block: block[2], default=None)
             assert (found is None) == (fullest < t.needed)
             assert found is None or found[2] == fullest / len(t.words)
 
 
+def test_a_notice_is_found_wherever_it_stands(spark):
+    notice = license_scan.NOTICES[0][1]
+    size = len(license_scan.license_words(notice.encode()))
+    row = license_scan.scan_licenses(documents(spark, [f"{notice} {PROSE} {notice} {notice}"])).first()
+    gap = len(PROSE.split())
+    assert [(n["label"], n["end"], n["containment"]) for n in row["notices"]] == [("mit", size, 1), ("mit", 2 * size + gap, 1), ("mit", 3 * size + gap, 1)]
+
+
 def test_license_phrases(spark):
     text = "Released under the MIT-License; under the mit license. CC BY-NC, Apache License, Version 2.0"
     row = license_scan.scan_licenses(documents(spark, [text])).first()

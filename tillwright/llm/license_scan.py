@@ -5,8 +5,7 @@ least nine tenths of them.  Words are ordered by how many documents of the
 corpus have them, rarest first.  A block that lacks every word of a template's
 prefix (the rarest ones, one more than may be missing) cannot reach the
 threshold, so only texts with a prefix word are looked at.  Texts shorter than
-the required overlap and places with too few template words around a prefix
-word are passed over; what is left is counted exactly.
+the required overlap are passed over; what is left is counted exactly.
 """
 
 from __future__ import annotations
@@ -89,27 +88,36 @@ def count_template_words(docs: DataFrame, notices: tuple[tuple[str, str], ...] =
     return {bytes(word): n for word, n in counts.collect()}
 
 
-def best_block(words: list[bytes], template: Template) -> tuple[int, int, float] | None:
-    """``(start, end, containment)`` of the fullest block, the first among equals; None below the threshold."""
-    if len(words) < template.needed:
-        return None
-    places = [(i, word) for i, word in enumerate(words) if word in template.words]
-    best, inside, first = None, Counter(), 0
-    last_prefix = -1
-    for i, word in places:
-        inside[word] += 1
-        last_prefix = i if word in template.prefix else last_prefix
-        while i - places[first][0] >= template.span:
-            left = places[first][1]
-            inside[left] -= 1
-            if not inside[left]:
-                del inside[left]
-            first += 1
-        if last_prefix < places[first][0] or len(inside) < template.needed:
-            continue
-        if best is None or len(inside) > best[2]:
-            best = (places[first][0], i + 1, len(inside))
-    return best and (best[0], best[1], best[2] / len(template.words))
+def notice_blocks(words: list[bytes], template: Template) -> list[tuple[int, int, float]]:
+    """``(start, end, containment)`` of all blocks that hold the template, in text order and without overlap.
+
+    Fuller blocks are taken first, the first among equals; less full ones come
+    from what is left, until no further block reaches the threshold.
+    """
+    gaps = [[(i, word) for i, word in enumerate(words) if word in template.words]]
+    found = []
+    for wanted in range(len(template.words), template.needed - 1, -1):
+        left = []
+        for places in gaps:
+            inside: Counter[bytes] = Counter()
+            free = first = 0
+            for at, (i, word) in enumerate(places):
+                inside[word] += 1
+                # Words that come again later in the block don't belong to its beginning.
+                while i - places[first][0] >= template.span or inside[places[first][1]] > 1:
+                    gone = places[first][1]
+                    inside[gone] -= 1
+                    if not inside[gone]:
+                        del inside[gone]
+                    first += 1
+                if len(inside) == wanted:
+                    found.append((places[first][0], i + 1, wanted / len(template.words)))
+                    left.append(places[free:first])
+                    free = first = at + 1
+                    inside.clear()
+            left.append(places[free:])
+        gaps = [places for places in left if len(places) >= template.needed]
+    return sorted(found)
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -130,7 +138,7 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     """``doc_id, n_words, phrases, notices`` of every document.
 
     ``phrases`` are structs ``word, label`` in text order.  ``notices`` hold
-    the fullest block per template: ``label, start, end, containment``, with
+    every block that holds a template: ``label, start, end, containment``, with
     word positions from 0 and an exclusive end.  Null and empty texts have no
     words and no notices, an empty table gives an empty result, other columns
     are ignored.
@@ -144,10 +152,10 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         for text in utf8(batch["text"]):
             words = license_words(text)
             hits = rare.intersection(words)
-            found = [(t.label, best_block(words, t)) for t in templates if not hits.isdisjoint(t.prefix)] if hits else []
+            found = [(t.label, b) for t in templates if not hits.isdisjoint(t.prefix) for b in notice_blocks(words, t)] if hits else []
             sizes.append(len(words))
             phrases.append([{"word": word, "label": label} for word, label in phrase_places(words)])
-            blocks.append([{"label": label, "start": b[0], "end": b[1], "containment": b[2]} for label, b in found if b])
+            blocks.append([{"label": label, "start": b[0], "end": b[1], "containment": b[2]} for label, b in found])
         phrase = pa.struct([("word", pa.int64()), ("label", pa.string())])
         block = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("containment", pa.float64())])
         return {"doc_id": batch["doc_id"], "n_words": sizes, "phrases": pa.array(phrases, pa.list_(phrase)), "notices": pa.array(blocks, pa.list_(block))}
