@@ -169,6 +169,13 @@ def test_languages_of_held_out_texts(spark):
     assert not odd[2]["accepted"]
 
 
+def test_copies_do_not_outweigh_other_training_texts(spark):
+    texts = [f"{PROSE} {'x' * i}" for i in range(20)]
+    once, copied = (spark.createDataFrame([(text, "en") for text in rows], "text string, lang string") for rows in (texts, texts + texts[:1] * 500))
+    models = [language_id.train_language_models(docs) for docs in (once, copied)]
+    assert all(np.array_equal(a[1], b[1]) for a, b in zip(models[0].grams, models[1].grams, strict=True))
+
+
 def test_kneser_ney_chances_sum_to_one():
     texts = ["ab ba abba", "baab ab"]
     line, starts, ends = language_id.symbols(texts)

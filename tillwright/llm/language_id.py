@@ -182,16 +182,16 @@ def _entropies(models: LanguageModels, texts: list[str]) -> tuple[np.ndarray, np
 def train_language_models(labelled: DataFrame, max_rows: int = 20_000, accepted_share: float = 0.999) -> LanguageModels | None:
     """Models of every ``lang`` in ``labelled(text, lang)``; None when there is no labelled text.
 
-    Learns from about ``max_rows`` texts per language, chosen by their hash
-    and used whole.  ``accepted_share`` of them set the limit of acceptance.
+    Learns from about ``max_rows`` distinct texts per language, chosen by their
+    hash and used whole; copies count once.  ``accepted_share`` of them set the limit of acceptance.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     langs = sorted(sizes)
     share = F.element_at(F.create_map(*[F.lit(x) for lang in langs for x in (lang, min(1.0, max_rows / sizes[lang]))]), F.col("lang"))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text", "lang")
+    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text", "lang").distinct()
     rows = count_ngrams(chosen).toPandas()
     if rows.empty:
         return None
