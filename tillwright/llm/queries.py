@@ -1,7 +1,7 @@
-"""Corpus jobs over a folder of tables: each runs one operator on the whole ``documents`` table.
+"""Corpus jobs over a folder of tables: each runs one operator on a whole table, ``documents`` or ``embeddings``.
 
-Each function takes a session and the folder and returns one row per document
-or piece.  Longer results of the operators (spans, texts, ids) appear as
+Each function takes a session and the folder and returns one row per document,
+piece or vector.  Longer results of the operators (spans, texts, ids) appear as
 digests, so that runs can be compared.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm import language_id, license_scan, line_dedup, packing, pseudo_likelihood, quality_ledger, secret_scan, simhash, source_mix
+from tillwright.llm import embedding_dedup, language_id, license_scan, line_dedup, packing, pseudo_likelihood, quality_ledger, secret_scan, simhash, source_mix, whitening
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vectors: ``vec_id, embedding, label``."""
+    return spark.read.parquet(f"{source_dir}/embeddings.parquet")
+
+
 def tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -97,3 +102,16 @@ def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         labels(phrases).alias("base_labels"), labels(phrases, notices["label"]).alias("labels"),
         F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(notices["containment"]), F.lit(0.0))).alias("score"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on the four whitened directions of largest variance.
+
+    ``deviation`` is null beyond the range of a long.
+    """
+    return whitening.whitened_embeddings(embeddings(spark, source_dir), components=4).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicate_vectors(embeddings(spark, source_dir), threshold=0.9)
