@@ -10,13 +10,14 @@ which case it writes them and returns a summary read back from storage.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import analyses as A
+from tillwright.operators import customers, stores
 from tillwright.operators import intermediate as I
 from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
@@ -521,3 +522,74 @@ def source_version_history(spark: SparkSession, source_dir: str, name: str = "re
     source, path = read_source(spark, name, source_dir), f"{history_dir or shared_scratch(spark)}/{name}_versions"
     record_versions(source, path)
     return version_history(spark.read.schema(source.schema).parquet(path))
+
+
+# Stores ----------------------------------------------------------------------
+
+def store_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units to move between stores so that stock meets the shipment plan."""
+    return stores.store_transfers(_current(spark, source_dir, "ret_inventory"), shipment_plan(spark, source_dir))
+
+
+def store_revenue_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods between which a store's daily revenue lastingly rose or fell."""
+    return stores.store_revenue_shifts(_current(spark, source_dir, "ret_orders"))
+
+
+def order_value_percentiles(
+    spark: SparkSession, source_dir: str, first_day: date = date(2025, 5, 1), last_day: date = date(2026, 4, 30), summary_dir: str | None = None
+) -> DataFrame:
+    """Median and high order values per store over a period, answered from stored daily summaries.
+
+    Stores the summaries in ``summary_dir`` (by default a fresh folder below
+    the cluster's checkpoint folder); later periods need only these.
+    """
+    from tillwright.sources.sinks import shared_scratch
+
+    path = f"{summary_dir or shared_scratch(spark)}/order_value_summaries"
+    stores.order_value_summaries(_current(spark, source_dir, "ret_orders")).write.mode("overwrite").parquet(path)
+    return stores.order_value_percentiles(spark.read.parquet(path), first_day, last_day)
+
+
+def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue that each promotion added, against what its category would have sold anyway."""
+    from tillwright.operators.promotions import category_days
+    from tillwright.operators.promotions import promotion_uplift as uplift
+
+    sales = (_current(spark, source_dir, name) for name in ("ret_orders", "ret_order_items", "ret_products", "ret_product_subcategories"))
+    ensure_checkpoint_dir(spark)
+    return uplift(_current(spark, source_dir, "ret_promotions"), category_days(*sales))
+
+
+# Customers and tables over time ----------------------------------------------
+
+def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the customer record that was valid when it was placed."""
+    return customers.orders_with_customer_as_of(_current(spark, source_dir, "ret_orders"), read_source(spark, "ret_customers", source_dir))
+
+
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day the exact number of customers who ordered that day, in the last week and in the last four weeks."""
+    return customers.rolling_active_customers(_current(spark, source_dir, "ret_orders"))
+
+
+def table_changes(
+    spark: SparkSession, source_dir: str, name: str = "ret_orders",
+    from_time: datetime = datetime(2026, 2, 1, tzinfo=timezone.utc), to_time: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Rows of a source added, removed or changed between two times, and in which columns."""
+    from tillwright.plans.changes import table_changes as changes
+
+    return changes(read_source(spark, name, source_dir), from_time, to_time)
+
+
+def erase_deleted_customers(spark: SparkSession, source_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+    """Write copies of the tables without the personal data of deleted customers, and count what went.
+
+    The copies go to ``cleaned_dir``, by default a fresh folder below the
+    cluster's checkpoint folder.
+    """
+    from tillwright.plans.changes import erase_deleted_customers as erase
+    from tillwright.sources.sinks import shared_scratch
+
+    return erase(spark, source_dir, cleaned_dir or shared_scratch(spark))
