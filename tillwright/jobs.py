@@ -561,6 +561,13 @@ def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return uplift(_current(spark, source_dir, "ret_promotions"), category_days(*sales))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, forecast_date: date = date(2026, 4, 1), horizon: int = 28) -> DataFrame:
+    """Units each store will sell of each product in the days after ``forecast_date``, with a likely range."""
+    from tillwright.operators.forecast import demand_forecast as forecast
+
+    return forecast(_current(spark, source_dir, "ret_orders"), _current(spark, source_dir, "ret_order_items"), forecast_date, horizon)
+
+
 # Customers and tables over time ----------------------------------------------
 
 def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -593,3 +600,19 @@ def erase_deleted_customers(spark: SparkSession, source_dir: str, cleaned_dir: s
     from tillwright.sources.sinks import shared_scratch
 
     return erase(spark, source_dir, cleaned_dir or shared_scratch(spark))
+
+
+def overdue_tickets(spark: SparkSession, source_dir: str, hours_allowed: int = 72, output_dir: str | None = None) -> DataFrame:
+    """Tickets that passed their deadline unresolved, read as a stream until its end.
+
+    Alerts and the stream's progress stay in ``output_dir`` (by default a fresh
+    folder below the cluster's checkpoint folder), where a later run goes on.
+    """
+    from tillwright.sources.sinks import shared_scratch
+    from tillwright.streaming.overdue_tickets import OverdueTickets
+
+    base = output_dir or shared_scratch(spark)
+    # A pattern, since a stream takes no single file by its name.
+    stream = OverdueTickets(spark, f"{source_dir}/ret_tickets*", f"{base}/alerts", f"{base}/progress", hours_allowed)
+    stream.start().awaitTermination()
+    return stream.open_alerts()
