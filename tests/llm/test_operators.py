@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm import document_sketch as sketches
 from tillwright.llm import language_id, license_scan, line_dedup, packing, pseudo_likelihood, quality_ledger, secret_scan, simhash, source_mix
-from tillwright.llm.components import connected_components
+from tillwright.functions.components import connected_components
 from tillwright.llm.queries import tokenizer_file
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size long, taken string, KEY string, fingerprint string, lines string, target double, salt int"
@@ -119,27 +119,27 @@ def test_a_full_line_filter_changes_nothing(spark):
 
 
 def test_sketches_estimate_containment():
-    draw = random.Random(5)
-    words = [f"w{draw.randrange(5000)}" for _ in range(9000)]
-    whole, part, other = " ".join(words), " ".join(words[:3000]), " ".join(f"v{i}" for i in range(3000))
-    assert sketches.containment_of(sketches.sketch(part), sketches.sketch(whole)) == 1.0
-    assert sketches.containment_of(sketches.sketch(other), sketches.sketch(whole)) < 0.02
-    mixed = " ".join(words[:2000] + other.split()[:1000])
-    assert abs(sketches.containment_of(sketches.sketch(mixed), sketches.sketch(whole)) - 2 / 3) < 0.1
-    halves = sketches.merge(sketches.sketch(" ".join(words[:4504])), sketches.sketch(" ".join(words[4500:])))
-    assert halves == sketches.sketch(whole)
-    assert [sketches.containment_of(a, b) for a, b in (("", ""), ("", "00000001"))] == [1.0, 0.0]
-
-
-def test_short_texts_are_found_inside_long_ones():
-    words = [f"w{i}" for i in range(3000)]
-    whole = sketches.sketch(" ".join(words))
-    for size, least in ((5, 0.4), (20, 0.99)):
-        shares = [sketches.containment_of(sketches.sketch(" ".join(words[i : i + size])), whole) for i in range(0, 2900, 10)]
-        assert set(shares) <= {1.0, None}
-        assert shares.count(1.0) >= least * len(shares)
-    for i in range(0, 2900, 10):
-        assert sketches.merge(sketches.sketch(" ".join(words[i : i + 5])), whole) == whole
+    words = [f"w{i}" for i in range(9000)]
+
+    def sketch(part):
+        return sketches.kept_hashes(" ".join(part))
+
+    whole, other = sketch(words), sketch([f"v{i}" for i in range(500)])
+    assert sketches.containment(sketch(words[4000:4400]), whole) == 1.0
+    assert sketches.containment(other, whole) < 0.02
+    assert abs(sketches.containment(sketch(words[:600] + [f"v{i}" for i in range(300)]), whole) - 2 / 3) < 0.1
+    np.testing.assert_array_equal(sketches.merge(sketch(words[:4502]), sketch(words[4500:])), whole)
+    np.testing.assert_array_equal(sketches.from_text(sketches.as_text(whole)), whole)
+    assert [sketches.containment(*pair) for pair in ((sketch([]), sketch([])), (sketch([]), whole))] == [1.0, 0.0]
+
+
+def test_short_texts_are_found_in_long_ones():
+    draw = random.Random(8)
+    words = [draw.choice(PROSE.split()) + str(draw.randrange(999)) for _ in range(3000)]
+    whole = sketches.kept_hashes(" ".join(words))
+    for size, least in ((5, 0.8), (8, 0.95), (12, 0.99)):
+        shares = [sketches.containment(sketches.kept_hashes(" ".join(words[i : i + size])), whole) for i in range(0, 2900, 10)]
+        assert set(shares) <= {0.0, 1.0} and np.mean(shares) > least
 
 
 def test_random_strings_are_found_without_a_pattern(spark):

@@ -8,68 +8,44 @@ long one, and the fingerprint of two texts together is the union of theirs.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from tillwright.llm.text import shingle_hashes
 
-SHINGLE_WORDS = 5
+# Short, so that nearly every text has hashes below the fraction.
+SHINGLE_WORDS = 3
 KEPT_SHARE = 1 / 2
-DIGITS = 8
 
 
-def _below(hashes: np.ndarray) -> int:
-    """How many of the ascending hashes lie below the fraction."""
-    return int(np.searchsorted(hashes, KEPT_SHARE * 2**32))
+def kept_hashes(text: str | None) -> np.ndarray:
+    """The distinct hashes below the fraction, ascending.
 
-
-def sketch(text: str | None) -> str:
-    """The kept hashes in ascending order, eight hex digits each.
-
-    Hashes are the upper halves of XXH64 over five lower-case words.  A text
-    whose hashes all lie above the fraction keeps its smallest one, which only
-    tells it from other such texts.  Null
-    texts and texts without words have the empty fingerprint.
+    Hashes are the upper halves of XXH64 over lower-case words; a text with
+    fewer words than a shingle is one shingle.  Null texts and texts without
+    words have none.
     """
     hashes = np.unique(shingle_hashes((text or "").encode().lower().split(), SHINGLE_WORDS) >> np.uint64(32))
-    kept = hashes[: max(1, _below(hashes))]
-    return kept.astype(">u4").tobytes().hex()
+    return hashes[: np.searchsorted(hashes, np.uint64(KEPT_SHARE * 2**32))]
+
+
+def as_text(hashes: np.ndarray) -> str:
+    """The fingerprint as text, eight hex digits for each hash."""
+    return hashes.astype(">u4").tobytes().hex()
 
 
-def _hashes(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(fingerprint), ">u4")
+def from_text(fingerprint: str) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint64)
 
 
-def merge(one: str, other: str) -> str:
+def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Fingerprint of two texts taken together."""
-    hashes = np.union1d(_hashes(one), _hashes(other))
-    return hashes[: max(1, _below(hashes))].astype(">u4").tobytes().hex()
+    return np.union1d(one, other)
 
 
-def containment_of(one: str, other: str) -> float | None:
+def containment(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of the smaller text's shingles that the other text has.
 
     Equal fingerprints give 1, also empty ones; an empty and a filled one give 0.
-    None where a text has no hash below the fraction, so nothing can be told.
     """
-    if one == other:
-        return 1.0
-    if not one or not other:
-        return 0.0
-    a, b = (hashes[: _below(hashes)] for hashes in (_hashes(one), _hashes(other)))
-    if not len(a) or not len(b):
-        return None
-    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
-
-
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """``sketch`` of a text column."""
-    return texts.map(sketch)
-
-
-@F.pandas_udf(DoubleType())
-def containment(one: pd.Series, other: pd.Series) -> pd.Series:
-    """``containment_of`` two fingerprint columns."""
-    return pd.Series([containment_of(a, b) for a, b in zip(one, other, strict=True)], dtype="float64")
+    if len(one) and len(other):
+        return len(np.intersect1d(one, other, assume_unique=True)) / min(len(one), len(other))
+    return float(len(one) == len(other))
