@@ -331,14 +331,14 @@ def test_full_build_stores_thirteen_marts_equal_to_their_queries(spark, tiny_dir
 def test_variance_against_a_plan_counts_missing_sides_as_zero(spark):
     stock = spark.createDataFrame(
         [(1, 10, "North", "Northville", "Drill", 5), (2, 10, "South", "Southton", "Drill", 7),
-         (3, 10, "East", "Eastham", "Drill", None)],
+         (3, 10, "East", "Eastham", "Drill", None), (5, 10, "West", "Westham", "Drill", 4), (5, 10, "West", "Westham", "Drill", 5)],
         "warehouse_id bigint, product_id bigint, warehouse_name string, warehouse_city string, "
         "product_name string, quantity_on_hand bigint",
     )
-    plan = spark.createDataFrame([(1, 10, 5), (2, 10, 4), (4, 10, 3)], "warehouse_id bigint, product_id bigint, expected_quantity bigint")
+    plan = spark.createDataFrame([(1, 10, 5), (2, 10, 4), (4, 10, 3), (5, 10, 9)], "warehouse_id bigint, product_id bigint, expected_quantity bigint")
     rows = {r.warehouse_id: (r.actual_quantity, r.expected_quantity, r.variance_direction)
             for r in A.inventory_shipment_variance(stock, None, plan, include_matched=True).collect()}
-    assert rows == {1: (5, 5, "matched"), 2: (7, 4, "over-count"), 4: (0, 3, "under-count")}
+    assert rows == {1: (5, 5, "matched"), 2: (7, 4, "over-count"), 4: (0, 3, "under-count"), 5: (9, 9, "matched")}
     unmatched = A.inventory_shipment_variance(stock, None, plan).collect()
     assert [r.warehouse_id for r in unmatched] == [2, 4]
 
@@ -503,3 +503,39 @@ def test_latest_ticket_status_by_time_then_id(spark, tiny_dir):
     got = {r.order_id: (r.ticket_count, r.has_open_ticket_flag, r.last_ticket_status)
            for r in A.orders_with_ticket_context(orders, tickets).collect()}
     assert got == {7: (3, True, "closed"), 8: (1, False, "in_progress")}
+
+
+def test_defect_rates_count_replays_and_older_versions_once(spark, scratch_dir):
+    """A replayed line, an order that was cancelled later, and a return with a second version."""
+    from datetime import date, datetime, timezone
+
+    from tillwright.sources.schemas import AUXILIARY_SCHEMAS, SOURCE_SCHEMAS, declared_schema
+
+    early, late = (datetime(2026, 1, day, tzinfo=timezone.utc) for day in (1, 9))
+    day = datetime(2026, 1, 1)
+    given = {
+        "ret_orders": [dict(id=1, status="Completed", order_date=day), dict(id=2, status="shipped", order_date=day), dict(id=2, status="cancelled", order_date=day, _fivetran_synced=late)],
+        "ret_order_items": [dict(id=1, order_id=1, product_id=7, quantity=4)] * 2 + [dict(id=2, order_id=2, product_id=7, quantity=50), dict(id=3, order_id=1, product_id=8, quantity=1)],
+        "ret_returns": [dict(id=1, order_id=1, product_id=7, quantity=1, return_reason="Defective", return_date=date(2026, 1, 5)),
+                        dict(id=2, order_id=1, product_id=8, quantity=1, return_reason="defective", return_date=date(2026, 1, 5)),
+                        dict(id=2, order_id=1, product_id=8, quantity=1, return_reason="Wrong Size", return_date=date(2026, 1, 5), _fivetran_synced=late),
+                        dict(id=3, order_id=99, product_id=7, quantity=9, return_reason="Defective", return_date=date(2026, 1, 5))],
+        "ret_products": [dict(id=7, name="Saw", vendor_id=3), dict(id=8, name="Nail")],
+        "ret_vendors": [dict(id=3, name="Sharp & Co")],
+    }
+    assert given.keys() <= SOURCE_SCHEMAS.keys() | AUXILIARY_SCHEMAS.keys()
+    for name, rows in given.items():
+        schema = declared_schema(name)
+        filled = [tuple({"_fivetran_synced": early, "ctid_fivetran_id": f"{row['id']}{row.get('_fivetran_synced')}", **row}.get(f.name) for f in schema.fields) for row in rows]
+        spark.createDataFrame(filled, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = sorted(map(tuple, jobs.product_defect_rates(spark, scratch_dir).collect()))
+    assert got == [(7, "Saw", 3, "Sharp & Co", 4, 1, 0.25, True), (8, "Nail", None, None, 1, 0, 0.0, False)]
+
+
+def test_mart_jobs_store_their_table_and_replace_it(spark, tiny_dir, scratch_dir):
+    import os
+
+    for _ in range(2):
+        returned = [jobs.dim_products(spark, tiny_dir, scratch_dir, "prod").count(), jobs.agg_customer_cohorts(spark, tiny_dir, scratch_dir, "prod").count()]
+    stored = [spark.read.parquet(f"{scratch_dir}/{path}").count() for path in ("prod_marts/dim_products", "prod_marketing/agg_customer_cohorts")]
+    assert stored == returned and sorted(os.listdir(scratch_dir)) == ["prod_marketing", "prod_marts"]

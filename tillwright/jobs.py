@@ -158,44 +158,58 @@ def int_product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Marts -------------------------------------------------------------------------
 
-def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored_mart(spark: SparkSession, source_dir: str, name: str, warehouse_dir: str | None, target: str) -> DataFrame:
+    """Build one mart, store it in the place of the previous one, and return the stored rows.
+
+    Without ``warehouse_dir`` it goes to a fresh folder below the cluster's
+    checkpoint folder.
+    """
+    from tillwright.plans.models import STORED_MARTS
+    from tillwright.sources.sinks import publish_table, read_table, shared_scratch
+
+    layer, root = dict(STORED_MARTS)[name], warehouse_dir or shared_scratch(spark)
+    publish_table(_wh(spark, source_dir).model(name), name, root, target, layer)
+    return read_table(spark, root, name, target, layer)
+
+
+def fct_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Order fact: every order row with line revenue, line count and units (0 without lines)."""
-    return _wh(spark, source_dir).fct_orders
+    return _stored_mart(spark, source_dir, "fct_orders", warehouse_dir, target)
 
 
-def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_order_items(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Line fact: enriched lines with their order's customer, dates and status."""
-    return _wh(spark, source_dir).fct_order_items
+    return _stored_mart(spark, source_dir, "fct_order_items", warehouse_dir, target)
 
 
-def fct_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_tickets(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Ticket fact with customer and, where present, order context."""
-    return _wh(spark, source_dir).fct_tickets
+    return _stored_mart(spark, source_dir, "fct_tickets", warehouse_dir, target)
 
 
-def fct_inventory_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_inventory_transactions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Stock movement fact with product and store context and in/out quantities."""
-    return _wh(spark, source_dir).fct_inventory_transactions
+    return _stored_mart(spark, source_dir, "fct_inventory_transactions", warehouse_dir, target)
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Customer dimension with order and support history, tier and activity."""
-    return _wh(spark, source_dir).dim_customers
+    return _stored_mart(spark, source_dir, "dim_customers", warehouse_dir, target)
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Product dimension with taxonomy, completed sales and reviews."""
-    return _wh(spark, source_dir).dim_products
+    return _stored_mart(spark, source_dir, "dim_products", warehouse_dir, target)
 
 
-def agg_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_daily_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Daily completed revenue with a trailing seven-row mean and a running total."""
-    return _wh(spark, source_dir).agg_daily_revenue
+    return _stored_mart(spark, source_dir, "agg_daily_revenue", warehouse_dir, target).orderBy(F.col("order_date").asc_nulls_last())
 
 
-def agg_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_monthly_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Monthly completed revenue with previous month and growth as published (revenue minus one)."""
-    return _wh(spark, source_dir).agg_monthly_revenue
+    return _stored_mart(spark, source_dir, "agg_monthly_revenue", warehouse_dir, target).orderBy(F.col("order_month").asc_nulls_last())
 
 
 def agg_monthly_revenue_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,14 +217,14 @@ def agg_monthly_revenue_intended(spark: SparkSession, source_dir: str) -> DataFr
     return _wh(spark, source_dir).agg_monthly_revenue_intended
 
 
-def agg_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_product_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Sold products ranked by revenue, units and rating, overall and within category."""
-    return _wh(spark, source_dir).agg_product_performance
+    return _stored_mart(spark, source_dir, "agg_product_performance", warehouse_dir, target).orderBy(F.col("revenue_rank").asc_nulls_last())
 
 
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Ordering customers with order velocity and 12-month projection as published."""
-    return _wh(spark, source_dir).customer_lifetime_value
+    return _stored_mart(spark, source_dir, "customer_lifetime_value", warehouse_dir, target)
 
 
 def customer_lifetime_value_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,9 +232,9 @@ def customer_lifetime_value_intended(spark: SparkSession, source_dir: str) -> Da
     return _wh(spark, source_dir).customer_lifetime_value_intended
 
 
-def order_margin_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_margin_analysis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Orders with discount amount, ratio and band, the ratio as published."""
-    return _wh(spark, source_dir).order_margin_analysis
+    return _stored_mart(spark, source_dir, "order_margin_analysis", warehouse_dir, target)
 
 
 def order_margin_analysis_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,14 +242,14 @@ def order_margin_analysis_intended(spark: SparkSession, source_dir: str) -> Data
     return _wh(spark, source_dir).order_margin_analysis_intended
 
 
-def agg_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_customer_cohorts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Buyer cohorts by first-order month, customer type and region."""
-    return _wh(spark, source_dir).agg_customer_cohorts
+    return _stored_mart(spark, source_dir, "agg_customer_cohorts", warehouse_dir, target)
 
 
-def agg_promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_promotion_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, target: str = "dev") -> DataFrame:
     """Promotion results as published: all-time totals of the promotion's category."""
-    return _wh(spark, source_dir).agg_promotion_performance
+    return _stored_mart(spark, source_dir, "agg_promotion_performance", warehouse_dir, target)
 
 
 def agg_promotion_performance_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -480,9 +494,8 @@ def product_defect_rates(spark: SparkSession, source_dir: str, as_of: date = DEF
 
     Returns of orders that no longer exist are left out, as their sales are.
     """
-    w = _wh(spark, source_dir)
-    returns = _current(spark, source_dir, "ret_returns").join(w.stg_orders.select("order_id"), "order_id", "left_semi")
-    return A.product_defect_rates(returns, w.fct_order_items, w.raw("ret_products"), read_source(spark, "ret_vendors", source_dir), as_of)
+    tables = (_current(spark, source_dir, name) for name in ("ret_returns", "ret_orders", "ret_order_items", "ret_products", "ret_vendors"))
+    return A.product_defect_rates(*tables, as_of)
 
 
 def returns_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -171,7 +171,10 @@ def inventory_shipment_variance(
         if product_id is not None:
             plan = plan.where(F.col("product_id") == F.lit(product_id))
         plan = plan.select(F.col("warehouse_id").alias("_pw"), F.col("product_id").alias("_pp"), "expected_quantity")
-        stock = stock.where(F.col("quantity_on_hand").isNotNull())
+        # A store may list an item twice; the plan holds for both rows together.
+        stock = stock.where(F.col("quantity_on_hand").isNotNull()).groupBy("warehouse_id", "product_id").agg(
+            *[F.min(name).alias(name) for name in ("warehouse_name", "warehouse_city", "product_name")], F.sum("quantity_on_hand").alias("quantity_on_hand")
+        )
         joined = stock.join(
             plan, (stock["warehouse_id"] == plan["_pw"]) & (stock["product_id"] == plan["_pp"]), "full_outer"
         )
@@ -237,53 +240,41 @@ def orders_with_ticket_context(int_orders_enriched: DataFrame, stg_tickets: Data
 
 def product_defect_rates(
     returns: DataFrame,
-    fct_order_items: DataFrame,
-    raw_products: DataFrame,
-    vendors: DataFrame | None,
+    orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    vendors: DataFrame,
     as_of: date,
     days: int = 365,
     high_rate: float = 0.2,
 ) -> DataFrame:
     """Defective returned units over units sold per product, with its vendor.
 
-    Both sides cover the trailing ``days`` up to ``as_of``; sales leave out
-    pending and cancelled orders.  A product is flagged when its rate is
-    above ``high_rate``.  ``vendors`` may be None, leaving vendor names null.  Each side is aggregated per product before the two
-    are joined.
+    Takes the five tables in their current state, so that replays and older
+    versions count once on neither side.  Both sides cover the trailing
+    ``days`` up to ``as_of``; sales leave out pending and cancelled orders,
+    and returns need an order that still exists.  A product is flagged when its
+    rate is above ``high_rate``.  Each side is aggregated per product before
+    the two are joined.
     """
     end = F.lit(as_of)
     start = F.date_sub(end, days)
-    sold = fct_order_items.where(
-        F.col("order_status").isNotNull()
-        & ~F.col("order_status").isin(*EXCLUDED_ORDER_STATUSES)
-        & (F.to_date("order_date") > start) & (F.to_date("order_date") <= end)
-    ).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    defective = returns.where(
-        not_deleted("_fivetran_deleted")
-        & (F.lower(F.trim("return_reason")) == "defective")
-        & (F.col("return_date") > start) & (F.col("return_date") <= end)
-    ).groupBy(F.col("product_id").alias("_r_pid")).agg(F.sum("quantity").alias("defective_units"))
-    products = raw_products.where(not_deleted("_fivetran_deleted")).select(
-        F.col("id").alias("_p_id"), F.col("name").alias("product_name"), "vendor_id",
-    )
-    if vendors is None:
-        # Without a vendor table only the vendor id is known.
-        vendors = raw_products.sparkSession.createDataFrame(
-            [], "id bigint, name string, _fivetran_deleted boolean"
-        )
-    v = vendors.where(not_deleted("_fivetran_deleted")).select(F.col("id").alias("_v_id"), F.col("name").alias("vendor_name"))
-    rates = sold.join(defective, sold["product_id"] == defective["_r_pid"], "full_outer").select(
-        F.coalesce("product_id", "_r_pid").alias("product_id"),
-        F.coalesce("units_sold", F.lit(0).cast("long")).alias("units_sold"),
-        F.coalesce("defective_units", F.lit(0).cast("long")).alias("defective_units"),
+    day = F.to_date("order_date")
+    placed = real_orders(orders).where((day > start) & (day <= end)).select(F.col("id").alias("order_id"))
+    sold = order_items.join(placed, "order_id", "left_semi").groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    defective = (
+        returns.where((F.lower(F.trim("return_reason")) == "defective") & (F.col("return_date") > start) & (F.col("return_date") <= end))
+        .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        .groupBy("product_id").agg(F.sum("quantity").alias("defective_units"))
     )
-    with_names = rates.join(products, rates["product_id"] == products["_p_id"], "left")
-    with_vendor = with_names.join(v, with_names["vendor_id"] == v["_v_id"], "left")
-    rate = safe_divide("defective_units", "units_sold")
-    return with_vendor.select(
+    units = {name: F.coalesce(name, F.lit(0)).alias(name) for name in ("units_sold", "defective_units")}
+    rates = sold.join(defective, "product_id", "full_outer").select("product_id", *units.values())
+    named = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "vendor_id")
+    makers = vendors.select(F.col("id").alias("vendor_id"), F.col("name").alias("vendor_name"))
+    rate = F.try_divide(F.col("defective_units").cast("double"), F.col("units_sold"))
+    return rates.join(named, "product_id", "left").join(makers, "vendor_id", "left").select(
         "product_id", "product_name", "vendor_id", "vendor_name", "units_sold", "defective_units",
-        F.when(F.col("units_sold") == 0, F.lit(None).cast("double")).otherwise(rate).alias("defect_rate"),
-        flag(rate > F.lit(high_rate)).alias("is_high_defect_rate"),
+        rate.alias("defect_rate"), flag(rate > F.lit(high_rate)).alias("is_high_defect_rate"),
     )
 
 
