@@ -306,3 +306,13 @@ def test_license_phrases(spark):
     words = re.findall(r"[a-z0-9]+", text.lower())
     assert row["n_words"] == len(words)
     assert [tuple(p) for p in row["phrases"]] == [(1, "mit"), (5, "mit"), (9, "cc-by-nc"), (12, "apache-2")]
+
+
+def test_ids_equal_the_files_own_tokenizer_for_any_white_space():
+    draw = random.Random(9)
+    tokenizer = packing.CachedTokenizer(tokenizer_file())
+    pieces = [*" \n\t\r\v\f\u00a0\u2003\u3000\u0085\u2028", " ", "\n", "a", "Word", "don't", "7", "42", "é", "...", "!?", "你好", "🙂", "<|endoftext|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 9))) for _ in range(20_000)]
+    own = [np.array(one.ids, np.uint32).tobytes() for one in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    wrong = [text for text, ids, expected in zip(texts, tokenizer.encode(texts), own, strict=True) if ids != expected]
+    assert not wrong, wrong[:5]

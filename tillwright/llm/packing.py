@@ -96,7 +96,7 @@ class CachedTokenizer:
             self.chunks.clear()
         # With a newline in front every chunk follows a newline or a space; its id is dropped again.
         parts = [
-            None if self.WHOLE.search(text) or any(token in text for token in self.special)
+            None if self.WHOLE.search("\n" + text) or any(token in text for token in self.special)
             else ("\n" + text).replace("\n", " \n").split(" ")[1:]
             for text in texts
         ]
