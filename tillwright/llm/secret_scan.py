@@ -51,6 +51,12 @@ def pattern_spans(data: bytes) -> list[Span]:
     return sorted(found)
 
 
+def secret_values(data: bytes) -> list[str]:
+    """The secrets among the patterns' matches; of an assignment only the value."""
+    text = data.decode()
+    return [(ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]) for start, kind, end in pattern_spans(data)]
+
+
 def _pairs(data: bytes) -> np.ndarray:
     """For each character the number of its transition from the one before."""
     codes = CODES[np.frombuffer(b"\n" + data, np.uint8)]
@@ -71,7 +77,7 @@ def train_string_models(docs: DataFrame, uniform_share: float = 0.5, other_case_
         totals = np.zeros((2, STATES * STATES), np.int64)
         for batch in parts(batches):
             texts = utf8(batch["text"])
-            secrets = b"\n".join(text.decode()[start:end].encode() for text in texts for start, _, end in pattern_spans(text))
+            secrets = "\n".join(value for text in texts for value in secret_values(text)).encode()
             totals[0] += np.bincount(_pairs(b"\n".join(texts)), minlength=STATES * STATES)
             totals[1] += np.bincount(_pairs(secrets), minlength=STATES * STATES)
         label, pair = np.nonzero(totals)
