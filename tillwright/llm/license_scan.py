@@ -4,8 +4,9 @@ A template is a set of words.  A text block holds it when the block has at
 least nine tenths of them.  Words are ordered by how many documents of the
 corpus have them, rarest first.  A block that lacks every word of a template's
 prefix (the rarest ones, one more than may be missing) cannot reach the
-threshold, so only texts with a prefix word are looked at.  Texts shorter than
-the required overlap are passed over; what is left is counted exactly.
+threshold, so only texts with a prefix word are looked at, and in them only the
+words near enough to one to share its block.  Where these are fewer than the
+required overlap, nothing is counted; what is left is counted exactly.
 """
 
 from __future__ import annotations
@@ -39,7 +40,13 @@ NOTICES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("creative-commons", "This work is licensed under a Creative Commons Attribution International License"),
-    ("proprietary", "All rights reserved"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("ofl", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
+    ("proprietary", "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential"),
 )
 
 # Lower case for A-Z; every other ASCII character but digits and a-z parts words.
@@ -88,13 +95,29 @@ def count_template_words(docs: DataFrame, notices: tuple[tuple[str, str], ...] =
     return {bytes(word): n for word, n in counts.collect()}
 
 
+def _near_prefix(words: list[bytes], template: Template) -> list[tuple[int, bytes]]:
+    """Positions of the template's words that lie within a block's length of a prefix word, the only ones a block can hold."""
+    near, end, before = [], -1, []
+    for i, word in enumerate(words):
+        if word not in template.words:
+            continue
+        if word in template.prefix:
+            near += [place for place in before if i - place[0] < template.span]
+            before, end = [], i + template.span
+        if i < end:
+            near.append((i, word))
+        else:
+            before.append((i, word))
+    return near
+
+
 def notice_blocks(words: list[bytes], template: Template) -> list[tuple[int, int, float]]:
     """``(start, end, containment)`` of all blocks that hold the template, in text order and without overlap.
 
     Fuller blocks are taken first, the first among equals; less full ones come
     from what is left, until no further block reaches the threshold.
     """
-    gaps = [[(i, word) for i, word in enumerate(words) if word in template.words]]
+    gaps = [places for places in [_near_prefix(words, template)] if len(places) >= template.needed]
     found = []
     for wanted in range(len(template.words), template.needed - 1, -1):
         left = []
