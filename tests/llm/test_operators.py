@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -189,42 +189,72 @@ def test_kneser_ney_chances_sum_to_one():
         assert np.exp(models.log_chances(ends_with, places)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_fluent_texts_score_above_shuffled_ones():
-    draw = random.Random(4)
-    fixed = PROSE.split()
+def encoded_lines(texts):
+    """A vocabulary of the texts' own words, and the texts in its cells."""
+    counts = Counter(word for text in texts for word in text.lower().split())
+    own = np.array([rank % pseudo_likelihood.GROUPS * pseudo_likelihood.GROUP_CELLS + rank // pseudo_likelihood.GROUPS for rank in range(len(counts))])
+    totals = np.zeros(pseudo_likelihood.CELLS)
+    totals[own] = [n for _, n in counts.most_common()]
+    vocabulary = pseudo_likelihood.Vocabulary({word: i for i, (word, _) in enumerate(counts.most_common())}, own, np.zeros(len(own)), totals)
+    cells, ends, *_ = pseudo_likelihood.encode(vocabulary, texts)
+    return totals, [cells[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
-    def fluent():
-        start = draw.randrange(len(fixed))
-        return (" ".join((fixed * 4)[start : start + 50])).encode()
 
-    words = {word.encode(): i for i, word in enumerate(sorted(set(fixed)), 1)}
-    line, starts, ends = pseudo_likelihood.token_line([fluent() for _ in range(300)], words)
-    network = pseudo_likelihood.new_network()
+def test_network_tells_fluent_from_shuffled_text():
+    draw = random.Random(2)
+    after = {word: draw.sample(PROSE.split(), 2) for word in PROSE.split()}
+
+    def fluent():
+        words = [draw.choice(PROSE.split())]
+        while len(words) < 50:
+            words.append(draw.choice(after[words[-1]]))
+        return " ".join(words).encode()
+
+    held = [fluent() for _ in range(40)]
+    shuffled = [b" ".join(draw.sample(text.split(), 50)) for text in held]
+    totals, lines = encoded_lines(held + shuffled + [fluent() for _ in range(3000)])
+    network = pseudo_likelihood.new_network(totals)
+    line, at, _ = pseudo_likelihood.joined_lines(lines[80:])
     for _ in range(4):
-        network = pseudo_likelihood.train_on(network, line, pseudo_likelihood._inner(starts, ends))
-    held = fluent()
-    shuffled = b" ".join(draw.sample(held.split(), 50))
-    (good, bad), sizes = pseudo_likelihood.log_likelihoods(network, words, [held, shuffled])
-    assert sizes.tolist() == [50, 50]
-    assert good > bad / 3
+        pseudo_likelihood.train_on(network, line, at)
+    sums, sizes = pseudo_likelihood.log_likelihoods(network, lines[:80])
+    assert sizes.tolist() == [50] * 80
+    assert (sums[:40] > sums[40:]).all() and sums[:40].mean() > 0.75 * sums[40:].mean()
+
+
+def test_network_survives_extreme_weights():
+    totals, lines = encoded_lines([b"one two three four", b"two one", b""])
+    network = pseudo_likelihood.new_network(totals)
+    for part in network.parts():
+        part *= 1e4
+    line, at, _ = pseudo_likelihood.joined_lines(lines)
+    pseudo_likelihood.train_on(network, line, at)
+    assert np.isfinite(network.flat()).all()
+    assert np.isfinite(pseudo_likelihood.log_likelihoods(network, lines)[0]).all()
 
 
 def test_every_word_counts_towards_fluency(spark):
-    common = [" ".join(f"c{i:03}" for i in range(pseudo_likelihood.COMMON_WORDS))] * 9
-    texts = [*common, "c001 house c002", "c001 mouse c002", *["house"] * 5, None]
+    common = [" ".join(f"c{i:04}" for i in range(pseudo_likelihood.COMMON_WORDS))] * 9
+    pairs = ["c0001 house c0002 garden", "c0001 garden c0002 house"]  # rare words that change places
+    texts = [*common, *pairs, *[pairs[0]] * 6, None]
     # With the second share, every word is joined with the table of counts.
-    for share in (pseudo_likelihood.FREQUENT_SHARE, 1.0):
-        rows = pseudo_likelihood.score_documents(documents(spark, texts), frequent_share=share).orderBy("doc_id").collect()
-        assert [row["n_words"] for row in rows[8:]] == [pseudo_likelihood.COMMON_WORDS, 3, 3, 1, 1, 1, 1, 1, 0]
-        assert rows[9]["log_likelihood"] - rows[10]["log_likelihood"] == pytest.approx(np.log(6))
+    found = [
+        pseudo_likelihood.score_documents(documents(spark, texts).coalesce(1), rounds=3, frequent_share=share).orderBy("doc_id").collect()
+        for share in (pseudo_likelihood.FREQUENT_SHARE, 1.0)
+    ]
+    for rows in found:
+        assert [row["n_words"] for row in rows[8:12]] == [pseudo_likelihood.COMMON_WORDS, 4, 4, 4]
+        assert rows[9]["log_likelihood"] > rows[10]["log_likelihood"]
         assert (rows[-1]["log_likelihood"], rows[-1]["mean_log_likelihood"]) == (0, None)
+    assert [row["log_likelihood"] for row in found[0]] == pytest.approx([row["log_likelihood"] for row in found[1]], abs=1e-3)
 
 
 def test_every_document_trains_the_network(spark):
-    for text in ("a b", "c d", "e f", "g h"):
-        docs = documents(spark, [text])
-        trained = pseudo_likelihood.train_network(docs, {word: i for i, word in enumerate(text.encode().split(), 1)}, rounds=1)
-        assert trained[2].any()
+    totals, _ = encoded_lines([b"a b c d e f g h"])
+    network = pseudo_likelihood.new_network(totals)
+    for cells in ([0, 64], [1, 5], [900, 2]):
+        encoded = spark.createDataFrame([(bytearray(np.array(cells, np.uint16).tobytes()),)], "cells binary")
+        assert (pseudo_likelihood.train_network(encoded, network).flat() != network.flat()).any()
 
 
 def test_quality_measures_and_ablations(spark):
