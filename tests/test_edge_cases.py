@@ -23,7 +23,7 @@ from tillwright.operators import profiling as P
 from tillwright.operators import quality as Q
 from tillwright.plans import incremental
 from tillwright.plans.models import Warehouse
-from tillwright.sources.month_table import MonthTable
+from tillwright.sources.batches import append_batch, current_rows
 from tillwright.sources.readers import read_source
 from tillwright.streaming.daily_revenue import STATIC_SOURCES, DailyRevenueStream
 
@@ -232,26 +232,50 @@ def test_merge_finds_orders_behind_a_later_product_load(spark, tiny_dir, scratch
     assert spark_rows(incremental.merge_fact(sources(whole=True), table)) == spark_rows(sources(whole=True).fct_orders)
 
 
-def test_months_stay_whole_when_a_write_is_stopped(spark, scratch_dir, monkeypatch):
+def test_a_batch_replaces_the_rows_of_its_keys_alone(spark, scratch_dir):
     def rows(*values):
-        return spark.createDataFrame(values, "id long, month string")
+        return spark.createDataFrame(values, "id long, value string")
+
+    def stored():
+        return sorted(map(tuple, current_rows(spark, path, "id").collect()), key=str)
+
+    path = f"{scratch_dir}/table"
+    append_batch(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")), path, "id")
+    changes = rows((1, "z"), (3, "e")), path, "id", rows((1, None), (2, None), (3, None))
+    for _ in range(2):  # as after a run that stopped once its rows were written
+        append_batch(*changes)
+        assert stored() == [(1, "z"), (3, "e"), (None, "d")]
+    append_batch(rows(), path, "id")
+    assert stored() == [(1, "z"), (3, "e"), (None, "d")]
+
+
+def test_a_merge_that_stopped_before_its_watermarks_is_run_again(spark, tiny_dir, scratch_dir, monkeypatch):
+    orders = read_source(spark, "ret_orders", tiny_dir)
+    half = orders.agg(F.percentile_approx("_fivetran_synced", 0.5)).first()[0]
+    table, whole = f"{scratch_dir}/fct_orders", Warehouse(spark, tiny_dir)
+    incremental.store_fact(Warehouse(spark, raw=lambda name: read_source(spark, name, tiny_dir).where(F.col("_fivetran_synced") <= F.lit(half))), table)
 
     def stop(*_):
         raise RuntimeError("stopped")
 
-    path = f"{scratch_dir}/table"
-    MonthTable(spark, path, "month").replace(rows((1, "2024-01"), (2, "2024-02"), (3, "none")), marks={"orders": 5})
     with monkeypatch.context() as patched:
-        patched.setattr(MonthTable, "_publish", stop)
+        patched.setattr(incremental, "record_watermarks", stop)
         with pytest.raises(RuntimeError):
-            MonthTable(spark, path, "month").replace(rows((9, "2024-02")), ["2024-02"], {"orders": 6})
-    table = MonthTable(spark, path, "month")
-    assert (sorted(map(tuple, table.read().collect())), table.marks) == ([(1, "2024-01"), (2, "2024-02"), (3, "none")], {"orders": 5})
-    table.replace(rows((9, "2024-02")), ["2024-02", "none"], {"orders": 6})
-    table = MonthTable(spark, path, "month")
-    assert (sorted(map(tuple, table.read().collect())), table.marks) == ([(1, "2024-01"), (9, "2024-02")], {"orders": 6})
-    assert [tuple(row) for row in table.read(["2024-01"]).collect()] == [(1, "2024-01")]
-    assert all("month=2024-01" in file for file in table.read(["2024-01"]).inputFiles())
+            incremental.merge_fact(whole, table)
+    assert spark_rows(incremental.merge_fact(whole, table)) == spark_rows(whole.fct_orders)
+
+
+def test_rollback_removes_one_load_and_nothing_on_a_second_run(spark, small_dir, scratch_dir):
+    once, again = f"{scratch_dir}/once", f"{scratch_dir}/again"
+    first = {row[0]: tuple(row)[1:] for row in jobs.demo_batch_rollback(spark, small_dir, "load_2025_11_03", once).collect()}
+    second = {row[0]: tuple(row)[1:] for row in jobs.demo_batch_rollback(spark, once, "load_2025_11_03", again).collect()}
+    assert sum(removed for removed, _ in first.values()) > 0
+    for name, (removed, left) in first.items():
+        before, after = (spark.read.parquet(f"{folder}/{name}.parquet") for folder in (small_dir, once))
+        kept = before.where("demo_batch_id IS DISTINCT FROM 'load_2025_11_03'")
+        assert (removed, left) == (before.count() - kept.count(), kept.count())
+        assert second[name] == (0, left)
+        assert spark_rows(after) == spark_rows(kept)
 
 
 def test_stream_starts_with_lines_only(spark, tiny_dir, scratch_dir):
@@ -260,9 +284,7 @@ def test_stream_starts_with_lines_only(spark, tiny_dir, scratch_dir):
     orders.limit(0).write.parquet(inbox["ret_orders"])
     items.write.parquet(inbox["ret_order_items"])
     static = {name: read_source(spark, name, tiny_dir) for name in STATIC_SOURCES}
-    stream = DailyRevenueStream(
-        spark, *inbox.values(), static, f"{scratch_dir}/out", f"{scratch_dir}/state", f"{scratch_dir}/progress"
-    )
+    stream = DailyRevenueStream(spark, *inbox.values(), static, f"{scratch_dir}/orders", f"{scratch_dir}/progress")
     stream.start().awaitTermination()
     orders.write.mode("append").parquet(inbox["ret_orders"])
     stream.start().awaitTermination()
@@ -406,10 +428,9 @@ def test_merge_that_empties_a_month_drops_it(spark, tiny_dir, scratch_dir):
 
     table = os.path.join(scratch_dir, "fct_orders")
     incremental.store_fact(Warehouse(spark, raw=before), table)
-    assert incremental.fact_table(spark, table).read(["1999-01"]).count() > 0
     merged = incremental.merge_fact(Warehouse(spark, raw=after), table)
     assert spark_rows(merged) == spark_rows(Warehouse(spark, raw=after).fct_orders)
-    assert incremental.fact_table(spark, table).read().where(F.col(incremental.MONTH_KEY) == "1999-01").count() == 0
+    assert merged.where("order_date < '2000-01-01'").count() == 0
 
 
 def test_snapshot_is_idempotent_and_drops_tombstoned_ids(spark, odd_dir):

@@ -537,6 +537,18 @@ def source_version_history(spark: SparkSession, source_dir: str, name: str = "re
     return version_history(spark.read.schema(source.schema).parquet(path))
 
 
+def demo_batch_rollback(spark: SparkSession, source_dir: str, batch_id: str = "load_2026_02_17", target_dir: str | None = None) -> DataFrame:
+    """Undo a tagged load: write the tagged tables without its rows, and count what went.
+
+    They go to ``target_dir``, by default a fresh folder below the cluster's
+    checkpoint folder.
+    """
+    from tillwright.plans.maintenance import rollback_batch
+    from tillwright.sources.sinks import shared_scratch
+
+    return rollback_batch(spark, source_dir, batch_id, target_dir or shared_scratch(spark))
+
+
 # Stores ----------------------------------------------------------------------
 
 def store_transfers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+# What makes a row break the rules that concern single rows of one model.
+NEGATIVE_STOCK = "quantity_on_hand < 0"
+UNPAID_COMPLETION = "order_status = 'completed' AND order_revenue <= 0"
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` seen in two or more rows, with their row counts."""
     return (
@@ -55,16 +60,14 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent
 
 def check_no_negative_inventory(int_inventory_status: DataFrame) -> DataFrame:
     """Stock rows with negative quantity on hand, with product and store names."""
-    return int_inventory_status.where(F.col("quantity_on_hand") < 0).select(
+    return int_inventory_status.where(NEGATIVE_STOCK).select(
         "inventory_id", "product_id", "warehouse_id", "product_name", "warehouse_name", "quantity_on_hand",
     )
 
 
 def check_positive_revenue(fct_orders: DataFrame) -> DataFrame:
     """Completed orders whose line revenue is zero or less (orders without lines have 0)."""
-    return fct_orders.where(
-        (F.col("order_status") == "completed") & (F.col("order_revenue") <= 0)
-    ).select("order_id", "order_status", "order_revenue")
+    return fct_orders.where(UNPAID_COMPLETION).select("order_id", "order_status", "order_revenue")
 
 
 def check_subtotal_reconciles(fct_orders: DataFrame, fct_order_items: DataFrame, tol: float | Decimal = 0.01) -> DataFrame:
@@ -111,6 +114,7 @@ class ModelRules:
     not_null: tuple[str, ...] = ()
     accepted: tuple[tuple[str, tuple], ...] = ()
     relationships: tuple[tuple[str, str, str, str], ...] = ()  # column, parent, parent column, severity
+    row_checks: tuple[tuple[str, str], ...] = ()  # name of the check, condition of the rows that break it
 
 
 DECLARED_RULES: tuple[ModelRules, ...] = (
@@ -163,7 +167,7 @@ DECLARED_RULES: tuple[ModelRules, ...] = (
     ModelRules("int_product_sales_summary", ("product_id",)),
     ModelRules("int_customer_cohorts", ("customer_id",)),
     ModelRules("int_customer_support_summary", ("customer_id",)),
-    ModelRules("int_inventory_status", ("inventory_id",), ("needs_reorder",)),
+    ModelRules("int_inventory_status", ("inventory_id",), ("needs_reorder",), row_checks=(("check_no_negative_inventory", NEGATIVE_STOCK),)),
     ModelRules("int_product_reviews_summary", ("product_id",)),
     ModelRules(
         "dim_customers", ("customer_id", "email"), ("customer_tier", "has_ever_ordered", "is_active"),
@@ -172,7 +176,7 @@ DECLARED_RULES: tuple[ModelRules, ...] = (
     ModelRules("dim_products", ("product_id", "sku"), (), (("price_tier", PRICE_TIERS),)),
     ModelRules(
         "fct_orders", ("order_id",), ("customer_id", "total_amount"), (("order_status", ORDER_STATUSES),),
-        (("customer_id", "dim_customers", "customer_id", "warn"),),
+        (("customer_id", "dim_customers", "customer_id", "warn"),), (("check_positive_revenue", UNPAID_COMPLETION),),
     ),
     ModelRules(
         "fct_order_items", ("order_item_id",), ("order_id", "line_revenue", "line_revenue_after_discount"), (),
@@ -218,9 +222,9 @@ def _rule_row(failures: DataFrame, model: str, column: str | None, check: str, s
     )
 
 
-def _stacked(counts: DataFrame, model: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def _stacked(counts: DataFrame, model: str, rules: Sequence[tuple[str | None, str]]) -> DataFrame:
     """Turn a one-row DataFrame with columns ``_r0, _r1, ...`` into one report row per rule."""
-    args = ", ".join(f"'{column}', '{check}', `_r{i}`" for i, (column, check) in enumerate(rules))
+    args = ", ".join(f"{f"'{column}'" if column else 'string(null)'}, '{check}', `_r{i}`" for i, (column, check) in enumerate(rules))
     return counts.selectExpr(f"stack({len(rules)}, {args}) as (column_name, check, failures)").select(
         F.lit(model).alias("model"),
         F.col("column_name").cast("string"),
@@ -231,7 +235,7 @@ def _stacked(counts: DataFrame, model: str, rules: Sequence[tuple[str, str]]) ->
 
 
 def _row_rules(df: DataFrame, r: ModelRules) -> DataFrame | None:
-    """Not-null and accepted-value rules of one model from a single pass over it.
+    """Not-null rules, accepted values and row checks of one model from a single pass over it.
 
     Not-null failures count rows; accepted-value failures count the distinct
     non-null values outside the list, as ``check_accepted_values`` reports them.
@@ -245,6 +249,9 @@ def _row_rules(df: DataFrame, r: ModelRules) -> DataFrame | None:
         bad = F.col(c).isNotNull() & ~F.col(c).isin(*values)
         measures.append(F.count_distinct(F.when(bad, F.col(c))).alias(f"_r{len(rules)}"))
         rules.append((c, "accepted_values"))
+    for check, broken in r.row_checks:
+        measures.append(F.count_if(F.expr(broken)).alias(f"_r{len(rules)}"))
+        rules.append((None, check))
     if not rules:
         return None
     return _stacked(df.agg(*measures), r.model, rules)
@@ -273,7 +280,7 @@ def _unique_rules(df: DataFrame, r: ModelRules) -> DataFrame | None:
 
 def rule_results(models: Callable[[str], DataFrame], rules: Sequence[ModelRules] = DECLARED_RULES) -> list[DataFrame]:
     """Report rows for every rule: per model one pass for unique keys, one for
-    not-null and accepted values, and one anti join per relationship."""
+    everything that concerns single rows, and one anti join per relationship."""
     parts: list[DataFrame] = []
     for r in rules:
         df = models(r.model)
@@ -283,8 +290,6 @@ def rule_results(models: Callable[[str], DataFrame], rules: Sequence[ModelRules]
         for column, parent, parent_column, severity in r.relationships:
             orphans = check_relationships(df, column, models(parent), parent_column)
             parts.append(_rule_row(orphans, r.model, column, "relationships", severity))
-    parts.append(_rule_row(check_no_negative_inventory(models("int_inventory_status")), "int_inventory_status", None, "check_no_negative_inventory", "error"))
-    parts.append(_rule_row(check_positive_revenue(models("fct_orders")), "fct_orders", None, "check_positive_revenue", "error"))
     parts.append(_rule_row(check_subtotal_reconciles(models("fct_orders"), models("fct_order_items")), "fct_orders", None, "check_subtotal_reconciles", "error"))
     return parts
 

@@ -1,55 +1,46 @@
 """Keeping the stored order fact current without rebuilding it.
 
-The fact is stored partitioned by the month of its order date
-(``fact_month``, ``yyyy-MM``; ``none`` without a date).  A merge finds the
-orders touched by rows synced after the last applied load time (the
-watermark): new or changed order rows, new or changed lines, and lines of
-products or taxonomy rows that changed, since those joins decide how often
-a line counts.  It recomputes those orders from the current sources with
-the same model code as a full build, and rewrites only the months that hold
-them, before or after.  The watermarks (one per source) become current
-together with the rows, so applied rows are never missed, re-applying them
-gives the same table, and a merge that was stopped is simply run again.
+A merge finds the orders touched by rows synced after the last applied load
+time (the watermark): new or changed order rows, new or changed lines, and
+lines of products or taxonomy rows that changed, since those joins decide how
+often a line counts.  It recomputes those orders from the current sources with
+the same model code as a full build and appends them; reading takes each
+order's latest rows.  The watermarks (one per source) are recorded after the
+rows.  A merge that was stopped is simply run again, and applying rows twice
+changes nothing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.plans.models import Warehouse
-from tillwright.sources.month_table import MonthTable
+from tillwright.sources.batches import append_batch, current_rows
 from tillwright.sources.sinks import ensure_checkpoint_dir
 
-MONTH_KEY = "fact_month"
 FACT_SOURCES = ("ret_orders", "ret_order_items", "ret_products", "ret_product_subcategories", "ret_product_categories")
 
 
-def month_key(order_month: Column | str) -> Column:
-    """Partition value of a month: ``yyyy-MM``, or ``none`` for a missing date."""
-    c = F.col(order_month) if isinstance(order_month, str) else order_month
-    return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("none"))
-
-
 def synced_through(warehouse: Warehouse) -> dict[str, int | None]:
     """The latest load time of each source of the fact, in microseconds."""
     parts = [warehouse.raw(s).agg(F.unix_micros(F.max("_fivetran_synced"))).select(F.lit(s), "*") for s in FACT_SOURCES]
     return dict(reduce(DataFrame.union, parts).collect())
 
 
-def fact_table(spark: SparkSession, table_path: str) -> MonthTable:
-    """The stored order fact; its marks are the watermarks."""
-    return MonthTable(spark, table_path, MONTH_KEY)
+def record_watermarks(warehouse: Warehouse, table_path: str, reached: dict[str, int | None]) -> None:
+    rows = warehouse.spark.createDataFrame(list(reached.items()), "source string, synced_through long")
+    rows.coalesce(1).write.mode("append").parquet(f"{table_path}/watermarks")
 
 
 def store_fact(warehouse: Warehouse, table_path: str) -> None:
-    """Store the order fact of the current sources and record their watermarks."""
+    """Store the order fact of the current sources at a new place and record their watermarks."""
     # Taken first: rows that load while the fact is built are applied by the next merge.
     reached = synced_through(warehouse)
-    fact = warehouse.fct_orders.withColumn(MONTH_KEY, month_key("order_month"))
-    fact_table(warehouse.spark, table_path).replace(fact, marks=reached)
+    append_batch(warehouse.fct_orders, f"{table_path}/rows", "order_id")
+    record_watermarks(warehouse, table_path, reached)
 
 
 def changed_order_ids(warehouse: Warehouse, watermarks: dict[str, int | None]) -> DataFrame:
@@ -92,17 +83,16 @@ def merge_fact(warehouse: Warehouse, table_path: str) -> DataFrame:
     """
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
-    table, reached = fact_table(spark, table_path), synced_through(warehouse)
-    changed = changed_order_ids(warehouse, table.marks).checkpoint()
+    reached = synced_through(warehouse)
+    applied = spark.read.parquet(f"{table_path}/watermarks").groupBy("source").agg(F.max("synced_through"))
+    changed = changed_order_ids(warehouse, dict(applied.collect())).checkpoint()
 
     def of_changed(name: str) -> DataFrame:
         rows, key = warehouse.raw(name), {"ret_orders": "id", "ret_order_items": "order_id"}.get(name)
         return rows.join(changed.withColumnRenamed("order_id", key), key, "left_semi").select(*rows.columns) if key else rows
 
     # The full-build model over the rows of the changed orders alone.
-    fresh = Warehouse(spark, raw=of_changed).fct_orders.withColumn(MONTH_KEY, month_key("order_month")).checkpoint()
-    old_months = table.read().join(changed, "order_id", "left_semi").select(MONTH_KEY)
-    touched = [row[0] for row in old_months.union(fresh.select(MONTH_KEY)).distinct().collect()]
-    kept = table.read(touched).join(changed, "order_id", "left_anti")
-    table.replace(kept.unionByName(fresh), touched, reached)
-    return table.read().drop(MONTH_KEY)
+    fresh = Warehouse(spark, raw=of_changed).fct_orders.checkpoint()
+    append_batch(fresh, f"{table_path}/rows", "order_id", changed)
+    record_watermarks(warehouse, table_path, reached)
+    return current_rows(spark, f"{table_path}/rows", "order_id")

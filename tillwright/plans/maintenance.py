@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.sources.month_table import MonthTable
+from tillwright.sources.readers import source_path
 from tillwright.sources.schemas import BATCH_TAGGED_SOURCES
 
 
@@ -41,34 +41,18 @@ def write_snapshot(raw: DataFrame, location: str, name: str) -> str:
     return path
 
 
-ROLLBACK_SCHEMA = "table_name string, rows_removed bigint, rows_left bigint"
-LOAD_MONTH = "load_month"
-
-
-def tagged_table(spark: SparkSession, tables_dir: str, name: str) -> MonthTable:
-    """A stored source split by load month, so that undoing a load rewrites only the months it reached."""
-    return MonthTable(spark, os.path.join(tables_dir, name), LOAD_MONTH)
-
-
-def store_tagged_table(raw: DataFrame, tables_dir: str, name: str) -> None:
-    """Store a source as ``rollback_batch`` takes it."""
-    tagged_table(raw.sparkSession, tables_dir, name).replace(raw.withColumn(LOAD_MONTH, F.date_format("_fivetran_synced", "yyyy-MM")))
-
-
-def rollback_batch(spark: SparkSession, tables_dir: str, batch_id: str, tables: tuple[str, ...] = BATCH_TAGGED_SOURCES) -> DataFrame:
-    """Remove the rows of one load from the stored tables, and count what went.
+def rollback_batch(spark: SparkSession, source_dir: str, batch_id: str, target_dir: str, tables: tuple[str, ...] = BATCH_TAGGED_SOURCES) -> DataFrame:
+    """Write the tables of ``source_dir`` to ``target_dir`` without the rows of one load, and count what went.
 
     Rows whose ``demo_batch_id`` equals ``batch_id`` exactly go; every other
-    row, untagged rows included, stays as it is.  Each table changes as a
-    whole, and a second run removes nothing.  Returns one row per table with
-    the rows removed and the rows left.
+    row, untagged rows included, stays as it is.  Rolling back the written
+    tables again removes nothing.  Returns one row per table with the rows
+    removed and the rows left, counted while it is written.
     """
     counts = []
     for name in tables:
-        table = tagged_table(spark, tables_dir, name)
-        tagged = F.col("demo_batch_id").eqNullSafe(F.lit(batch_id))
-        found = dict(table.read().where(tagged).groupBy(LOAD_MONTH).count().collect())
-        if found:
-            table.replace(table.read(found).where(~tagged), found)
-        counts.append((name, sum(found.values()), table.read().count()))
-    return spark.createDataFrame(counts, ROLLBACK_SCHEMA)
+        tagged, seen = F.col("demo_batch_id").eqNullSafe(F.lit(batch_id)), Observation(f"rollback of {name}")
+        rows = spark.read.parquet(source_path(source_dir, name)).observe(seen, F.count_if(tagged).alias("removed"), F.count_if(~tagged).alias("left"))
+        rows.where(~tagged).write.parquet(source_path(target_dir, name))
+        counts.append((name, seen.get["removed"], seen.get["left"]))
+    return spark.createDataFrame(counts, "table_name string, rows_removed long, rows_left long")

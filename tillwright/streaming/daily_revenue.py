@@ -9,54 +9,36 @@ micro-batch hands over only the orders whose state changed, with their
 complete current state, so a late line or a late order row (old date, late
 arrival) simply updates its order; no event-time watermark drops anything.
 
-Each micro-batch then:
-
-1. replaces the contributions of the changed orders (one row per order row,
-   with the order's line totals) in a table partitioned by order month.
-   An order's rows only accumulate, so the months holding its old rows are
-   among the months of its new ones, and only those month partitions are
-   read and rewritten;
-2. recomputes the days of those order rows from the same month partitions
-   with the batch model's daily rollup, and rewrites the affected months of
-   the stored result.
-
-Both writes are recomputed from the stored tables and the batch's state
-update, and each becomes current as a whole.  A batch retried after a stop
-writes the same rows again: nothing is lost or counted twice.  After all input is consumed the stored result equals the
-batch model over the same rows.
+Each micro-batch appends the changed orders (one row per order row, with the
+order's line totals).  Reading the result takes each order's latest rows and sums
+them per day as the batch model does.  A batch retried after a stop appends the
+same orders again, which replace themselves: nothing is lost or counted twice.
+After all input is consumed the result equals the batch model over the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwright.config import DEFAULT_PARAMS, Params
 from tillwright.operators import intermediate as I
 from tillwright.operators import staging as S
-from tillwright.sources.month_table import MonthTable
+from tillwright.sources.batches import append_batch, current_rows
 from tillwright.sources.readers import conform_source
 from tillwright.sources.schemas import declared_schema
-from tillwright.sources.sinks import ensure_checkpoint_dir
 
-MONTH = "revenue_month"
 STATIC_SOURCES = ("ret_products", "ret_product_subcategories", "ret_product_categories")
 TOTALS = ("order_revenue", "order_revenue_after_discount", "item_count", "total_quantity")
 
 
-def _month_key(c: str) -> F.Column:
-    return F.coalesce(F.date_format(F.col(c), "yyyy-MM"), F.lit("none"))
-
-
 class DailyRevenueStream:
-    """A restartable stream that maintains the daily revenue table at ``output_dir``.
+    """A restartable stream that keeps daily revenue current.
 
     ``static`` maps the product and taxonomy source names to their typed
-    DataFrames, read in batch as lookups.  ``state_dir`` holds the order
-    contributions table; ``checkpoint_dir`` the stream's progress and state.
+    DataFrames, read in batch as lookups.  ``orders_table`` is where the order
+    rows with their totals go; ``checkpoint_dir`` holds the stream's progress
+    and state.
     """
 
     def __init__(
@@ -65,19 +47,15 @@ class DailyRevenueStream:
         orders_dir: str,
         items_dir: str,
         static: dict[str, DataFrame],
-        output_dir: str,
-        state_dir: str,
+        orders_table: str,
         checkpoint_dir: str,
-        params: Params = DEFAULT_PARAMS,
     ):
         self.spark = spark
         self.orders_dir = orders_dir
         self.items_dir = items_dir
         self.static = static
-        self.output_dir = output_dir
-        self.contributions_dir = state_dir
+        self.orders_table = orders_table
         self.checkpoint_dir = checkpoint_dir
-        self.params = params
 
     # Reading and per-order state -------------------------------------------
     def _read(self, name: str, folder: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -109,38 +87,13 @@ class DailyRevenueStream:
         )
 
     def result(self) -> DataFrame:
-        """The stored daily revenue, in the model's column order."""
-        return MonthTable(self.spark, self.output_dir, MONTH).read().drop(MONTH)
+        """Daily revenue of everything consumed so far, in the model's column order."""
+        return I.daily_revenue_from_order_totals(current_rows(self.spark, self.orders_table, "order_id"))
 
-    # One micro-batch --------------------------------------------------------
     def process(self, updated: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        ensure_checkpoint_dir(spark)
+        """Append the orders that a micro-batch changed."""
         changed = updated.where(F.col("order_id").isNotNull())
-        fresh_rows = changed.select(F.explode("_order_rows").alias("_r"), *TOTALS).select("_r.*", *TOTALS).withColumn(
-            MONTH, _month_key("order_month")
-        ).checkpoint()
-        ids = changed.select(F.col("order_id").alias("_changed_id")).checkpoint()
-        months = [row[0] for row in fresh_rows.select(MONTH).distinct().collect()]
-        in_months = self._replace(
-            self.contributions_dir, fresh_rows,
-            lambda stored: stored.join(ids, stored["order_id"] == ids["_changed_id"], "left_anti"),
-            months,
-        )
-        days = fresh_rows.select(F.col("order_date").alias("_day")).distinct().checkpoint()
-        on_days = in_months.join(days, in_months["order_date"].eqNullSafe(days["_day"]), "left_semi")
-        daily = I.daily_revenue_from_order_totals(on_days.drop(MONTH)).withColumn(MONTH, _month_key("order_month"))
-        self._replace(
-            self.output_dir, daily,
-            lambda stored: stored.join(days, stored["order_date"].eqNullSafe(days["_day"]), "left_anti"),
-            months,
-        )
-
-    def _replace(self, path: str, fresh: DataFrame, keep: Callable[[DataFrame], DataFrame], months: list[str]) -> DataFrame:
-        """Make the ``months`` of the table at ``path`` the rows that ``keep`` retains and the ``fresh`` ones; returns them as stored."""
-        table = MonthTable(self.spark, path, MONTH)
-        table.replace(keep(table.read(months)).unionByName(fresh) if table.version else fresh, months)
-        return table.read(months)
+        append_batch(changed.select(F.explode("_order_rows").alias("_r"), *TOTALS).select("_r.*", *TOTALS), self.orders_table, "order_id")
 
     # Running ---------------------------------------------------------------
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
