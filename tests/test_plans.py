@@ -9,8 +9,12 @@ import pytest
 
 from tillwright import jobs
 from tillwright.operators.sql import reference_sql
+from tillwright.plans.models import STORED_MARTS, Warehouse
 
-PLANNED = sorted(n for n in reference_sql() if n not in ("replicated_source_snapshot", "inventory_shipment_variance"))
+# Jobs that return what they stored show no plan of their own; marts are planned as models.
+STORED = ("replicated_source_snapshot", "inventory_shipment_variance", "erase_deleted_customers", "overdue_tickets")
+PLANNED = sorted(n for n in reference_sql() if n not in STORED)
+MARTS = dict(STORED_MARTS)
 
 
 def physical_plan(df) -> str:
@@ -22,7 +26,7 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_and_no_cartesian_product(spark, tiny_dir, name):
-    plan = physical_plan(getattr(jobs, name)(spark, tiny_dir))
+    plan = physical_plan(Warehouse(spark, tiny_dir).model(name) if name in MARTS else getattr(jobs, name)(spark, tiny_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan
 
