@@ -112,6 +112,28 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     assert sorted((r["doc_id"] or 0, r["text"], r["n_dropped"]) for r in got) == [(0, f"{line}\nz", 0), (1, "x", 1), (1, "x", 1), (1, "y", 1), (9, line, 0)]
 
 
+def test_repeated_lines_equal_a_plain_count(spark):
+    draw = random.Random(7)
+    lines = [f"line {i} of the shared passages" for i in range(40)] + ["short", "", "  ", "Ünicode line of some length", "\tline 3 OF the shared passages "]
+    texts = [None if i % 40 == 0 else "\n".join([*draw.choices(lines, k=draw.randint(0, 4)), f"only in text {i} and nowhere else"]) for i in range(300)]
+    texts += [f"a text of its own, number {i}" for i in range(100)]
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)})
+
+    holders = defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    expected = []
+    for i, text in enumerate(texts):
+        before = (text or "").split("\n")
+        after = [x for x in before if len(key(x)) < 20 or len(holders[key(x)]) < 3 or max(holders[key(x)]) == i]
+        expected.append((i, None if text is None else "\n".join(after), len(before), len(before) - len(after)))
+    got = line_dedup.drop_repeated_lines(documents(spark, texts))
+    assert sorted(map(tuple, got.select("doc_id", "text", "n_lines", "n_dropped").collect())) == expected
+
+
 def test_a_full_line_filter_changes_nothing(spark):
     docs = documents(spark, [f"{SHARED}\nline number {i} of this text\n{'shared by some documents' if i % 3 else ''}" for i in range(200)])
     small, large = (sorted(map(tuple, line_dedup.drop_repeated_lines(docs, filter_bits=bits).collect())) for bits in (1 << 10, 1 << 20))

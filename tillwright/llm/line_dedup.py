@@ -6,8 +6,11 @@ tasks saw once each as seen twice.  Only lines in the merged second filter are
 shuffled, so lines that occur once never leave their task.  A filter may
 suspect too many lines, never too few: the suspected ones are counted exactly.
 
-The filters have a fixed size, a parameter.  When the corpus outgrows it, more
-lines are suspected and shuffled; the result stays the same.
+The filters have about four bits per line, up to 64 MB each.  When the corpus
+outgrows that, more lines are suspected and shuffled; the result stays the same.
+
+Texts stay where they are too, unless they lose a line: a bitmap of those
+documents, 8 MB at most, tells the others apart before the join.
 """
 
 from __future__ import annotations
@@ -23,11 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
-from tillwright.llm.text import utf8
+from tillwright.llm.text import parts, utf8
 from tillwright.sources.sinks import shared_scratch
 
 SEGMENTS = 128
 SALTS = 16
+BITS_PER_LINE = 4
+MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 20, 1 << 29
+DOCUMENT_BITS = 1 << 26
+
+
+def line_count(text: str) -> F.Column:
+    """Number of lines of a text column; a null or empty text is one empty line."""
+    filled = F.coalesce(text, F.lit(""))
+    return (F.length(filled) - F.length(F.replace(filled, F.lit("\n"))) + 1).cast("long")
+
+
+def filter_size(docs: DataFrame) -> int:
+    """Bits of the line filters: a power of two that grows with the number of lines, within the limits."""
+    lines = docs.agg(F.sum(line_count("text"))).first()[0] or 0
+    return min(max(1 << (BITS_PER_LINE * lines).bit_length(), MIN_FILTER_BITS), MAX_FILTER_BITS)
 
 
 def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
@@ -49,23 +67,32 @@ def _probes(keys: list[bytes], bits: int) -> np.ndarray:
     return (halves % np.uint64(bits)).astype(np.int64)
 
 
+def _set(bitmap: np.ndarray, at: np.ndarray) -> None:
+    np.bitwise_or.at(bitmap, at >> 3, _mask(at))
+
+
+def _mask(at: np.ndarray) -> np.ndarray:
+    """The bit of each position within its byte, highest first."""
+    return (128 >> (at & 7)).astype(np.uint8)
+
+
 def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
-    """Bytes, one per position, that tell which bits at least two documents set."""
-    per_segment = bits // SEGMENTS
+    """Bitmap of the positions that at least two documents set."""
+    per_segment = bits // SEGMENTS // 8
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
-        for batch in batches:
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+        for batch in parts(batches):
             keys = [key for text in utf8(batch["text"]) for key in line_keys(text, min_chars)]
             for probe in _probes(keys, bits).T if keys else ():
                 at, times = np.unique(probe, return_counts=True)
-                twice[at[once[at] | (times > 1)]] = True
-                once[at] = True
+                _set(twice, at[(once[at >> 3] & _mask(at) > 0) | (times > 1)])
+                _set(once, at)
         pack = zstandard.ZstdCompressor(level=1).compress
         for segment in range(SEGMENTS):
             part = slice(segment * per_segment, (segment + 1) * per_segment)
             if once[part].any():
-                row = {"segment": [segment]} | {n: [pack(np.packbits(x[part]).tobytes())] for n, x in (("once", once), ("twice", twice))}
+                row = {"segment": [segment], "once": [pack(once[part].tobytes())], "twice": [pack(twice[part].tobytes())]}
                 yield pa.RecordBatch.from_pydict(row)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +106,11 @@ def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarra
         for segment, (_, twice) in merged.items():
             yield pa.RecordBatch.from_pydict({"segment": [segment], "twice": [zstandard.compress(twice.tobytes(), 1)]})
 
-    parts = docs.select("text").mapInArrow(fill, "segment long, once binary, twice binary")
+    filled = docs.select("text").mapInArrow(fill, "segment long, once binary, twice binary")
     result = np.zeros(bits // 8, np.uint8)
-    for row in parts.repartition("segment").mapInArrow(merge, "segment long, twice binary").toLocalIterator():
-        start = row["segment"] * per_segment // 8
-        result[start : start + per_segment // 8] = np.frombuffer(zstandard.decompress(bytes(row["twice"])), np.uint8)
+    for row in filled.repartition("segment").mapInArrow(merge, "segment long, twice binary").toLocalIterator():
+        start = row["segment"] * per_segment
+        result[start : start + per_segment] = np.frombuffer(zstandard.decompress(bytes(row["twice"])), np.uint8)
     return result
 
 
@@ -92,7 +119,7 @@ def suspected_lines(docs: DataFrame, min_chars: int, bits: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(repeated_key_filter(docs, min_chars, bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             rows, keys, lines = [], [], []
             for row, text in enumerate(utf8(batch["text"])):
                 for key, numbers in line_keys(text, min_chars).items():
@@ -101,7 +128,7 @@ def suspected_lines(docs: DataFrame, min_chars: int, bits: int) -> DataFrame:
                     lines.append(numbers)
             if keys:
                 at = _probes(keys, bits)
-                seen = ((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1)
+                seen = (shared.value[at >> 3] & _mask(at) > 0).all(axis=1)
                 owners = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "version")}
                 found = pa.table(owners | {"key": pa.array(keys, pa.binary()), "lines": pa.array(lines, pa.list_(pa.int32()))})
                 yield from found.filter(pa.array(seen)).combine_chunks().to_batches()
@@ -120,7 +147,25 @@ def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([None if numbers is None else cut(text, numbers) for text, numbers in zip(texts, dropped, strict=True)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 26, keep: tuple[str, ...] = ()) -> DataFrame:
+def flag_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` with a column ``listed``: false only for documents that are not in ``listed``.
+
+    Both have ``doc_id`` and ``version``.  The broadcast bitmap has a fixed size;
+    a document may share its bit with a listed one.
+    """
+    position = F.pmod(F.xxhash64("doc_id", "version"), F.lit(DOCUMENT_BITS))
+    bucket, bit = F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
+    bitmaps = listed.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        docs.withColumns({"bucket": bucket, "bit": bit})
+        .join(F.broadcast(bitmaps), "bucket", "left")
+        .withColumn("listed", F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False)))
+        .drop("bucket", "bit", "bitmap")
+    )
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, text, n_lines, n_dropped`` and the ``keep`` columns: every document without the lines that others repeat.
 
     A key of at least ``min_chars`` characters found in at least ``min_docs``
@@ -130,30 +175,35 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     that loses every line has an empty text.  Rows that share a ``doc_id``
     count as documents of their own and keep their lines together; rows
     without one count too but lose nothing.  An empty table gives an empty
-    result; columns outside ``keep`` are ignored.
+    result; columns outside ``keep`` are ignored.  ``filter_bits`` sets the size
+    of the line filters, which otherwise follows the number of lines.
     """
-    if min_docs < 2 or filter_bits % (8 * SEGMENTS):
+    if min_docs < 2 or (filter_bits or 0) % (8 * SEGMENTS):
         raise ValueError(f"min_docs is at least 2 and filter_bits a multiple of {8 * SEGMENTS}")
     # The text's hash tells rows apart that share an id.
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"), *keep)
-    path = shared_scratch(docs.sparkSession)
-    suspected_lines(narrow, min_chars, filter_bits).write.parquet(path)
-    suspects = docs.sparkSession.read.parquet(path)
+    read, folder = docs.sparkSession.read, shared_scratch(docs.sparkSession)
+    suspected_lines(narrow, min_chars, filter_bits or filter_size(narrow)).write.parquet(f"{folder}/suspects")
+    suspects = read.parquet(f"{folder}/suspects")
     repeated = suspects.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
     # A line of a third of all documents is spread over SALTS tasks.
     salted = suspects.withColumn("salt", F.pmod("doc_id", F.lit(SALTS)))
     keepers = repeated.select("key", "keeper", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
-    dropped = (
+    (
         salted.join(keepers, ["key", "salt"])
         .where("doc_id != keeper")
         .groupBy("doc_id", "version")
         .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped"))
+        .write.parquet(f"{folder}/dropped")
     )
-    filled = F.coalesce("text", F.lit(""))
-    return narrow.join(dropped.hint("shuffle_hash"), ["doc_id", "version"], "left").select(
-        "doc_id",
-        F.coalesce(without_lines(F.when(F.col("dropped").isNotNull(), F.col("text")), "dropped"), "text").alias("text"),
-        (F.length(filled) - F.length(F.replace(filled, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        *keep,
-    )
+    dropped = read.parquet(f"{folder}/dropped")
+    flagged = flag_listed(narrow, dropped)
+    losing = flagged.where("listed").join(dropped.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    whole = flagged.where("NOT listed").withColumn("dropped", F.lit(None).cast("array<int>"))
+    shorter = F.coalesce(without_lines(F.when(F.col("dropped").isNotNull(), F.col("text")), "dropped"), "text")
+
+    def result(rows: DataFrame, text: F.Column) -> DataFrame:
+        n_dropped = F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")
+        return rows.select("doc_id", text.alias("text"), line_count("text").alias("n_lines"), n_dropped, *keep)
+
+    return result(losing, shorter).unionByName(result(whole, F.col("text")))
