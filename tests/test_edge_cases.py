@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tillwright import jobs
 from tillwright.functions import expressions as E
-from tillwright.functions.ranking import rank_values
+from tillwright.functions.ranking import with_ranks
 from tillwright.functions.windows import running_and_trailing
 from tillwright.operators import analyses as A
 from tillwright.operators import intermediate as I
@@ -195,11 +195,11 @@ def test_distributed_rank_equals_sql_rank(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice([None, 1, 2, 3]), rnd.choice([None] + list(range(30)))) for _ in range(400)]
     df = spark.createDataFrame(rows, "g int, v int").repartition(5)
-    for groups in ([], ["g"]):
-        spread = rank_values(df, "v", "r", groups)
-        window = Window.partitionBy(*groups).orderBy(F.col("v").desc_nulls_first())
-        brute = df.select(*groups, "v", F.rank().over(window).alias("r")).distinct()
-        assert spark_rows(spread) == spark_rows(brute)
+    rankings = {"r": ("v", ()), "r_in_g": ("v", ("g",)), "g_in_v": ("g", ("v",))}
+    brute = df
+    for name, (value, groups) in rankings.items():
+        brute = brute.withColumn(name, F.rank().over(Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_first())))
+    assert spark_rows(with_ranks(df, rankings)) == spark_rows(brute)
 
 
 def test_running_and_trailing_equal_plain_windows(spark):

@@ -32,7 +32,7 @@ from tillwright.functions.expressions import (
     round_half_away,
     safe_divide,
 )
-from tillwright.functions.ranking import rank_values
+from tillwright.functions.ranking import with_ranks
 from tillwright.functions.windows import running_and_trailing
 from tillwright.operators.intermediate import fixed_dimension, order_line_totals
 from tillwright.sources.sinks import ensure_checkpoint_dir
@@ -250,7 +250,7 @@ def agg_product_performance(int_product_sales_summary: DataFrame, int_product_re
     """Sold products ranked by revenue, units and rating, overall and within category.
 
     Ranks are descending, nulls first, with gaps after ties.  They are
-    computed by ``rank_values``, which range-partitions the values instead
+    computed by ``with_ranks``, which range-partitions the values instead
     of pulling a whole catalogue (or a whole category) into one task.  The
     grand total for the revenue share is a scalar subquery evaluated once.
     """
@@ -265,27 +265,18 @@ def agg_product_performance(int_product_sales_summary: DataFrame, int_product_re
         F.coalesce("positive_review_rate", F.lit(0.0)).alias("positive_review_rate"),
         F.coalesce("avg_rating", F.lit(0.0)).alias("_rating_key"),
     )
-    # The product rows are read by each rank and the total: store them once
+    # The product rows are read by the ranks and the total: store them once
     # in the checkpoint folder so the sales rollup behind them runs once.
     ensure_checkpoint_dir(joined.sparkSession)
     joined = joined.checkpoint()
     # One-row grand total, broadcast to every row (no driver round trip).
     grand_total = F.broadcast(joined.agg(F.sum("total_revenue").alias("_grand_total")))
-    # Each rank is a table over the distinct values, joined back null-safe.
-    ranked = joined
-    for value, name, groups in (
-        ("total_revenue", "revenue_rank", []),
-        ("total_units_sold", "volume_rank", []),
-        ("_rating_key", "rating_rank", []),
-        ("total_revenue", "revenue_rank_in_category", ["category_id"]),
-    ):
-        ranks = rank_values(joined, value, name, groups).select(
-            *[F.col(k).alias(f"_rk_{k}") for k in groups], F.col(value).alias("_rk_value"), name,
-        )
-        same = ranked[value].eqNullSafe(ranks["_rk_value"])
-        for k in groups:
-            same = same & ranked[k].eqNullSafe(ranks[f"_rk_{k}"])
-        ranked = ranked.join(ranks, same, "left").drop("_rk_value", *[f"_rk_{k}" for k in groups])
+    ranked = with_ranks(joined, {
+        "revenue_rank": ("total_revenue", ()),
+        "volume_rank": ("total_units_sold", ()),
+        "rating_rank": ("_rating_key", ()),
+        "revenue_rank_in_category": ("total_revenue", ("category_id",)),
+    })
     return ranked.crossJoin(grand_total).select(
         *s.columns, "total_reviews", "avg_rating", "positive_review_rate",
         "revenue_rank", "volume_rank", "rating_rank", "revenue_rank_in_category",
