@@ -140,6 +140,20 @@ def test_a_full_line_filter_changes_nothing(spark):
     assert small == large
 
 
+def test_line_dedup_reads_each_text_three_times_at_most(spark):
+    """Once for its lines, and once in each half of the result."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [f"{SHARED}\nonly in text {i} and nowhere else" for i in range(30)])
+    assert line_dedup.drop_repeated_lines(docs.mapInArrow(counted, docs.schema)).agg({"n_dropped": "sum"}).first()[0] == 29
+    assert read.value <= 3 * 30
+
+
 def test_sketches_estimate_containment():
     words = [f"w{i}" for i in range(9000)]
 

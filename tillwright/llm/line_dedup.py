@@ -1,10 +1,11 @@
 """Removal of lines that many documents repeat.
 
-Two Bloom filters over line keys tell keys seen once from keys seen at least
-twice.  Every task fills a pair for its own documents; merging keeps what two
-tasks saw once each as seen twice.  Only lines in the merged second filter are
-shuffled, so lines that occur once never leave their task.  A filter may
-suspect too many lines, never too few: the suspected ones are counted exactly.
+The texts are taken apart once; what follows reads the stored line keys.  Two
+Bloom filters over these tell keys seen once from keys seen at least twice.
+Every task fills a pair for its own lines; merging keeps what two tasks saw once
+each as seen twice.  Only lines in the merged second filter are shuffled.  A
+filter may suspect too many lines, never too few: the suspected ones are counted
+exactly.
 
 The filters have about four bits per line, up to 64 MB each.  When the corpus
 outgrows that, more lines are suspected and shuffled; the result stays the same.
@@ -34,17 +35,16 @@ SALTS = 16
 BITS_PER_LINE = 4
 MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 20, 1 << 29
 DOCUMENT_BITS = 1 << 26
+LINE_SCHEMA = "doc_id long, version long, key binary, lines array<int>"
 
 
 def line_count(text: str) -> F.Column:
     """Number of lines of a text column; a null or empty text is one empty line."""
-    filled = F.coalesce(text, F.lit(""))
-    return (F.length(filled) - F.length(F.replace(filled, F.lit("\n"))) + 1).cast("long")
+    return F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long")
 
 
-def filter_size(docs: DataFrame) -> int:
+def filter_size(lines: int) -> int:
     """Bits of the line filters: a power of two that grows with the number of lines, within the limits."""
-    lines = docs.agg(F.sum(line_count("text"))).first()[0] or 0
     return min(max(1 << (BITS_PER_LINE * lines).bit_length(), MIN_FILTER_BITS), MAX_FILTER_BITS)
 
 
@@ -61,9 +61,26 @@ def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
     return found
 
 
-def _probes(keys: list[bytes], bits: int) -> np.ndarray:
+def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, version, key, lines`` of every long enough line key of every document."""
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            rows, keys, lines = [], [], []
+            for row, text in enumerate(utf8(batch["text"])):
+                found = line_keys(text, min_chars)
+                rows += [row] * len(found)
+                keys += found.keys()
+                lines += found.values()
+            owners = {name: batch[name].take(pa.array(rows, pa.int64())) for name in ("doc_id", "version")}
+            yield pa.RecordBatch.from_pydict(owners | {"key": pa.array(keys, pa.binary()), "lines": pa.array(lines, pa.list_(pa.int32()))})
+
+    return docs.select("doc_id", "version", "text").mapInArrow(take_apart, LINE_SCHEMA)
+
+
+def _probes(keys: pa.Array, bits: int) -> np.ndarray:
     """The bit positions of each key, one row per key."""
-    halves = np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
+    halves = np.frombuffer(b"".join(keys.to_pylist()), np.uint64).reshape(-1, 2)
     return (halves % np.uint64(bits)).astype(np.int64)
 
 
@@ -76,15 +93,14 @@ def _mask(at: np.ndarray) -> np.ndarray:
     return (128 >> (at & 7)).astype(np.uint8)
 
 
-def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
-    """Bitmap of the positions that at least two documents set."""
+def repeated_key_filter(lines: DataFrame, bits: int) -> np.ndarray:
+    """Bitmap of the positions that at least two rows of ``lines`` set."""
     per_segment = bits // SEGMENTS // 8
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in parts(batches):
-            keys = [key for text in utf8(batch["text"]) for key in line_keys(text, min_chars)]
-            for probe in _probes(keys, bits).T if keys else ():
+        for batch in batches:
+            for probe in _probes(batch["key"], bits).T:
                 at, times = np.unique(probe, return_counts=True)
                 _set(twice, at[(once[at >> 3] & _mask(at) > 0) | (times > 1)])
                 _set(once, at)
@@ -106,7 +122,7 @@ def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarra
         for segment, (_, twice) in merged.items():
             yield pa.RecordBatch.from_pydict({"segment": [segment], "twice": [zstandard.compress(twice.tobytes(), 1)]})
 
-    filled = docs.select("text").mapInArrow(fill, "segment long, once binary, twice binary")
+    filled = lines.select("key").mapInArrow(fill, "segment long, once binary, twice binary")
     result = np.zeros(bits // 8, np.uint8)
     for row in filled.repartition("segment").mapInArrow(merge, "segment long, twice binary").toLocalIterator():
         start = row["segment"] * per_segment
@@ -114,26 +130,16 @@ def repeated_key_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarra
     return result
 
 
-def suspected_lines(docs: DataFrame, min_chars: int, bits: int) -> DataFrame:
-    """``doc_id, version, key, lines`` of the keys that the second filter holds."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_key_filter(docs, min_chars, bits))
+def suspected_lines(lines: DataFrame, bits: int) -> DataFrame:
+    """The rows of ``lines`` whose key the second filter holds."""
+    shared = lines.sparkSession.sparkContext.broadcast(repeated_key_filter(lines, bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
-            rows, keys, lines = [], [], []
-            for row, text in enumerate(utf8(batch["text"])):
-                for key, numbers in line_keys(text, min_chars).items():
-                    rows.append(row)
-                    keys.append(key)
-                    lines.append(numbers)
-            if keys:
-                at = _probes(keys, bits)
-                seen = (shared.value[at >> 3] & _mask(at) > 0).all(axis=1)
-                owners = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "version")}
-                found = pa.table(owners | {"key": pa.array(keys, pa.binary()), "lines": pa.array(lines, pa.list_(pa.int32()))})
-                yield from found.filter(pa.array(seen)).combine_chunks().to_batches()
+        for batch in batches:
+            at = _probes(batch["key"], bits)
+            yield batch.filter(pa.array((shared.value[at >> 3] & _mask(at) > 0).all(axis=1)))
 
-    return docs.select("doc_id", "version", "text").mapInArrow(pick, "doc_id long, version long, key binary, lines array<int>")
+    return lines.mapInArrow(pick, LINE_SCHEMA)
 
 
 @F.pandas_udf(StringType())
@@ -183,7 +189,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     # The text's hash tells rows apart that share an id.
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"), *keep)
     read, folder = docs.sparkSession.read, shared_scratch(docs.sparkSession)
-    suspected_lines(narrow, min_chars, filter_bits or filter_size(narrow)).write.parquet(f"{folder}/suspects")
+    document_lines(narrow, min_chars).write.parquet(f"{folder}/lines")
+    lines = read.parquet(f"{folder}/lines")
+    suspected_lines(lines, filter_bits or filter_size(lines.count())).write.parquet(f"{folder}/suspects")
     suspects = read.parquet(f"{folder}/suspects")
     repeated = suspects.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
     # A line of a third of all documents is spread over SALTS tasks.
