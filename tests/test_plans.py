@@ -9,6 +9,7 @@ import pytest
 
 from tillwright import jobs
 from tillwright.operators.sql import reference_sql
+from tillwright.plans.build import STORED_UPSTREAM
 from tillwright.plans.models import STORED_MARTS, Warehouse
 
 # Jobs that return what they stored show no plan of their own; marts are planned as models.
@@ -24,6 +25,14 @@ def physical_plan(df) -> str:
     return out.getvalue()
 
 
+@pytest.mark.parametrize("name", ["fct_orders", "int_customer_order_summary", "int_daily_revenue"])
+def test_order_models_read_the_stored_totals_without_a_join(spark, tiny_dir, name):
+    warehouse = Warehouse(spark, tiny_dir)
+    warehouse.use_stored("order_totals", spark.createDataFrame([], warehouse.order_totals.schema))
+    assert "order_totals" in STORED_UPSTREAM
+    assert "Join" not in physical_plan(warehouse.model(name))
+
+
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_and_no_cartesian_product(spark, tiny_dir, name):
     plan = physical_plan(Warehouse(spark, tiny_dir).model(name) if name in MARTS else getattr(jobs, name)(spark, tiny_dir))
