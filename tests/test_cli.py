@@ -8,6 +8,8 @@ import sys
 
 import pyarrow.parquet as pq
 
+from tillwright.sources.sinks import publish_table
+
 
 def test_cli_stores_a_job_result(tiny_dir, scratch_dir):
     out = os.path.join(scratch_dir, "orders_by_week")
@@ -21,3 +23,8 @@ def test_cli_stores_a_job_result(tiny_dir, scratch_dir):
     table = pq.read_table(out)
     assert table.column_names == ["order_week", "order_count", "gross_revenue", "distinct_customers"]
     assert table.num_rows > 0
+
+
+def test_stored_marts_are_compressed_with_zstd(spark, tmp_path):
+    path = publish_table(spark.range(3), "numbers", str(tmp_path))
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(path) if name.startswith("part-"))
