@@ -325,6 +325,17 @@ def test_sales_count_once_per_tier_row(spark, tiny_dir):
     assert got == {"budget": (12, D("24.00")), "premium": (6, D("12.00"))}
 
 
+def test_order_totals_count_a_line_once_per_catalogue_row(spark, tiny_dir):
+    """Every third product, and every fourth subcategory, is listed twice here."""
+    w = Warehouse(spark, tiny_dir)
+    products = w.stg_products.unionByName(w.stg_products.where("product_id % 3 = 0"))
+    subcategories = w.stg_product_subcategories.unionByName(w.stg_product_subcategories.where("subcategory_id % 4 = 0"))
+    enriched = I.int_order_items_enriched(w.stg_order_items, products, subcategories, w.stg_product_categories)
+    repeated = I.repeated_products(products, subcategories, w.stg_product_categories)
+    assert repeated.count() > 0
+    assert spark_rows(I.order_line_totals(I.counted_lines(w.stg_order_items, repeated))) == spark_rows(I.order_line_totals(enriched))
+
+
 def test_approx_unique_customers_within_five_percent(spark, small_dir):
     approx = {r.order_date: r.approx_unique_customers for r in jobs.approx_daily_unique_customers(spark, small_dir).collect()}
     exact = {r.order_date: r.unique_customers for r in jobs.int_daily_revenue(spark, small_dir).collect()}

@@ -52,6 +52,19 @@ def test_taxonomy_is_broadcast(spark, tiny_dir):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("name", ["fct_order_items", "int_product_sales_summary"])
+def test_product_names_are_not_shuffled_with_every_line(spark, tiny_dir, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        nodes = physical_plan(Warehouse(spark, tiny_dir).model(name)).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [node for node in nodes if ") Exchange\n" in node]
+    assert shuffled
+    assert not [node for node in shuffled if "product_name#" in node and "order_id#" in node]
+
+
 SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
